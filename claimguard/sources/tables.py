@@ -75,3 +75,16 @@ def distinct_claims(claims: DataFrame, *columns: str) -> DataFrame:
     """
     keep = list(dict.fromkeys([*S.CLAIM_KEY, *(columns or claims.columns)]))
     return claims.select(*keep).dropDuplicates(list(S.CLAIM_KEY))
+
+
+def stream_table(spark: SparkSession, path: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table `name` under `path` as a file stream with its declared schema.
+
+    The glob matches the table whether it is stored as one file or as a folder
+    of files; new files landing in a folder are picked up batch by batch.
+    """
+    reader = spark.readStream.schema(S.SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{path.rstrip('/')}/{name}.parquet*")
