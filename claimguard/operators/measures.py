@@ -19,7 +19,8 @@ from claimguard.operators.reports import customer_360, investigation_queue
 from claimguard.schema import FRAUD_SUSPECTED
 from claimguard.sources.tables import Tables, distinct_claims
 
-_SUSPECTED = F.col("status") == FRAUD_SUSPECTED
+def _suspected():
+    return F.col("status") == FRAUD_SUSPECTED
 
 MEASURE_COLUMNS = ("total_claims", "total_claimed_eur", "total_approved_eur", "fraud_cases",
                    "fraud_rate_pct", "payout_ratio_pct", "avg_claim_eur", "revenue_at_risk_eur")
@@ -31,9 +32,9 @@ def claim_measures(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count(F.lit(1)).alias("total_claims"),
         F.sum("claim_amount").alias("_claimed"),
         F.sum("approved_amount").alias("_approved"),
-        F.count_if(_SUSPECTED).alias("fraud_cases"),
+        F.count_if(_suspected()).alias("fraud_cases"),
         F.avg(F.col("claim_amount").cast("double")).alias("avg_claim_eur"),
-        F.sum(F.when(_SUSPECTED, F.col("claim_amount"))).alias("_at_risk"),
+        F.sum(F.when(_suspected(), F.col("claim_amount"))).alias("_at_risk"),
     ]
     grouped = claims.groupBy(*by).agg(*aggs) if by else claims.agg(*aggs)
     return grouped.select(
@@ -108,7 +109,7 @@ def last_month_fraud(t: Tables) -> DataFrame:
     start = F.add_months(F.trunc(latest, "month"), -1)
     end = F.trunc(latest, "month")
     count = claims.agg(F.count_if(
-        _SUSPECTED & (F.col("claim_date") >= start) & (F.col("claim_date") < end))).scalar()
+        _suspected() & (F.col("claim_date") >= start) & (F.col("claim_date") < end))).scalar()
     return t.spark.range(1).select(month_label(start).alias("month"),
                                    F.coalesce(count, F.lit(0)).cast("bigint").alias("fraud_cases"))
 
@@ -117,7 +118,7 @@ def headline_figures(t: Tables) -> DataFrame:
     """Claim count, suspected claims and share, confirmed fraud and the top risk score."""
     claims = distinct_claims(t.claims, "status").agg(
         F.count(F.lit(1)).alias("total_claims"),
-        F.count_if(_SUSPECTED).alias("fraud_suspected"),
+        F.count_if(_suspected()).alias("fraud_suspected"),
         F.min(F.year("claim_date")).alias("first_year"),
         F.max(F.year("claim_date")).alias("last_year"),
     )

@@ -24,7 +24,8 @@ from claimguard.operators.analytics import flag_stats
 from claimguard.schema import FRAUD_SUSPECTED, POLICY_TYPES
 from claimguard.sources.tables import Tables, distinct_claims
 
-_SUSPECTED = F.col("status") == FRAUD_SUSPECTED
+def _suspected():
+    return F.col("status") == FRAUD_SUSPECTED
 
 
 def _dashboard_columns(df: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def executive_dashboard(t: Tables, corrected: bool = False, approx: bool = False
         F.count(F.lit(1)).alias("_rows"),
         F.sum("claim_amount").alias("_claimed"),
         F.sum("approved_amount").alias("_payout"),
-        F.count_if(_SUSPECTED).alias("_fraud"),
+        F.count_if(_suspected()).alias("_fraud"),
     )
     joined = active.join(per_policy, "policy_id", "left")
     if corrected:
@@ -100,7 +101,7 @@ def investigation_queue(t: Tables, as_of: dt.date | str | None = None) -> DataFr
     """
     as_of_col = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     claims = distinct_claims(t.claims, "policy_id", "adjuster_id", "claim_type",
-                             "claim_amount", "status").where(_SUSPECTED)
+                             "claim_amount", "status").where(_suspected())
     policies = t.policies.select("policy_id", "customer_id", "policy_type", "coverage_amount")
     customers = t.customers.select("customer_id", F.col("full_name").alias("customer_name"),
                                    "city")
@@ -135,7 +136,7 @@ def customer_360(t: Tables, corrected: bool = False) -> DataFrame:
         F.sum("_w").alias("_rows"),
         F.sum(F.col("claim_amount") * F.col("_w")).alias("_claimed"),
         F.sum(F.col("approved_amount") * F.col("_w")).alias("_approved"),
-        F.sum(F.when(_SUSPECTED, F.col("_w")).otherwise(0)).alias("_fraud"),
+        F.sum(F.when(_suspected(), F.col("_w")).otherwise(0)).alias("_fraud"),
         F.max("flag_score_max").alias("_top"),
     )
     policies = t.policies.select("policy_id", "customer_id", "premium_amount")
@@ -194,7 +195,7 @@ def claims_summary(t: Tables, start: dt.date | str, end: dt.date | str,
         F.count(F.lit(1)).alias("total_claims"),
         F.sum("claim_amount").alias("_claimed"),
         F.sum("approved_amount").alias("_approved"),
-        F.count_if(_SUSPECTED).alias("fraud_count"),
+        F.count_if(_suspected()).alias("fraud_count"),
     )
     return grouped.select(
         "policy_type", "claim_type",

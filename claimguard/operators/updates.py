@@ -23,7 +23,7 @@ _STATE = ("status", "approved_amount", "resolution_date")
 
 def distinct_updates(updates: DataFrame) -> DataFrame:
     """Update rows with exact copies removed (rows equal in claim_id and seq are copies)."""
-    return updates.dropDuplicates(list(UPDATE_KEY))
+    return updates.distinct()
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

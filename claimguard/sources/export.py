@@ -28,19 +28,21 @@ EXPORT_SCHEMA = T.StructType([
 ])
 
 
+# Text formats keep timestamps to the microsecond; CSV also keeps text exactly:
+# edge spaces stay, and values may span lines.
+_TEXT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_CSV_OPTIONS = {**_TEXT_OPTIONS, "header": "true", "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
+_OPTIONS = {"csv": _CSV_OPTIONS, "json": _TEXT_OPTIONS, "parquet": {}}
+
+
 def write_dataset(df: DataFrame, location: str, fmt: str) -> None:
-    writer = df.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(location)
+    df.write.mode("overwrite").format(fmt).options(**_OPTIONS[fmt]).save(location)
 
 
 def read_dataset(spark: SparkSession, location: str, fmt: str, schema: T.StructType) -> DataFrame:
     """Read a published dataset back with the schema it was written with."""
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    return reader.load(location)
+    return spark.read.schema(schema).format(fmt).options(**_OPTIONS[fmt]).load(location)
 
 
 def report_datasets(t: Tables, as_of) -> dict[str, Callable[[], DataFrame]]:

@@ -68,13 +68,13 @@ def load_tables(spark: SparkSession, path: str) -> Tables:
 def distinct_claims(claims: DataFrame, *columns: str) -> DataFrame:
     """Claims rows with exact copies removed, keeping only `columns` (all if none).
 
-    A claims row is identified by (claim_id, claim_date): rows equal in those
-    are copies of one row, so de-duplicating on the key is equivalent to a full
-    row distinct while hashing two columns instead of eleven. Partial
-    aggregation drops most copies before the shuffle.
+    The identity (claim_id, claim_date) is always kept, and rows equal in it
+    are copies of one row, so a distinct over the projected columns equals
+    projecting the distinct rows while hashing only the columns a report
+    reads. Partial aggregation drops most copies before the shuffle.
     """
     keep = list(dict.fromkeys([*S.CLAIM_KEY, *(columns or claims.columns)]))
-    return claims.select(*keep).dropDuplicates(list(S.CLAIM_KEY))
+    return claims.select(*keep).distinct()
 
 
 def stream_table(spark: SparkSession, path: str, name: str,
