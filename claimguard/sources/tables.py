@@ -82,9 +82,10 @@ def stream_table(spark: SparkSession, path: str, name: str,
     """Read table `name` under `path` as a file stream with its declared schema.
 
     The glob matches the table whether it is stored as one file or as a folder
-    of files; new files landing in a folder are picked up batch by batch.
+    of files; new files landing anywhere under the folder are picked up batch
+    by batch.
     """
-    reader = spark.readStream.schema(S.SCHEMAS[name])
+    reader = spark.readStream.schema(S.SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{path.rstrip('/')}/{name}.parquet*")
