@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimguard.functions.exprs import cents, exact_round_ratio, month_label, sql_round_ratio
 from claimguard.operators.ranking import ntile_by, rank_by
+from claimguard.session import ensure_checkpoint_dir
 from claimguard.sources.tables import Tables, distinct_claims
 
 
@@ -38,6 +39,11 @@ def _customer_claims(t: Tables, *claim_cols: str) -> DataFrame:
 
 
 def _leaderboard(t: Tables, per_customer: DataFrame) -> DataFrame:
+    # The per-customer totals feed the grand total, the distinct scores and the
+    # ranked rows; computing the four-table join once and reading it three
+    # times is cheaper than re-running it for each.
+    ensure_checkpoint_dir(t.spark)
+    per_customer = per_customer.checkpoint(eager=True)
     grand = per_customer.agg(F.sum("total_claimed")).scalar()
     with_share = per_customer.withColumn("_grand", grand)
     ranked = rank_by(with_share, "total_risk_score", "risk_rank", descending=True)

@@ -3,8 +3,8 @@
 Parquet files carry no constraints, so NOT NULL, value lists, lengths, keys
 and foreign keys are checked as set operations over whole tables. Every check
 returns one row per violation as (table_name, record_id, rule, column_name);
-`record_id` is the row's first column. Each table is scanned once per check,
-with all of its columns tested in the same pass.
+`record_id` is the row's first column. The null and domain checks of a table
+test all of its columns in one scan.
 """
 
 from __future__ import annotations
@@ -18,16 +18,38 @@ from claimguard.sources.tables import Tables, distinct_claims
 VIOLATION_COLUMNS = ("table_name", "record_id", "rule", "column_name")
 
 
-def _explode_failures(df: DataFrame, table: str, rule: str,
-                      tests: dict[str, Column]) -> DataFrame:
-    """One row per (row, column) whose test holds, from one scan of `df`."""
-    failed = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in tests.items()]))
-    return df.select(
-        F.lit(table).alias("table_name"),
-        F.col(S.RECORD_ID[table]).alias("record_id"),
-        F.lit(rule).alias("rule"),
-        F.explode(failed).alias("column_name"),
-    )
+def _tests(table: str, rules: tuple[str, ...]) -> list[tuple[str, str, Column]]:
+    """(rule, column, failing condition) for every column check of one table."""
+    tests = []
+    if "not_null" in rules:
+        tests += [("not_null", c, F.col(c).isNull()) for c in S.REQUIRED.get(table, ())]
+    if "domain" in rules:
+        for (tbl, col), values in S.ENUMS.items():
+            if tbl == table:
+                allowed = [v.lower() for v in values]
+                tests.append(("domain", col, ~F.lower(F.col(col)).isin(allowed)))
+        for (tbl, col), limit in S.MAX_LENGTHS.items():
+            if tbl == table:
+                tests.append(("domain", col, F.char_length(F.col(col)) > limit))
+    return tests
+
+
+def _column_failures(t: Tables, rules: tuple[str, ...]) -> DataFrame:
+    """One row per (row, failing column check), one scan per table for all its checks."""
+    frames = []
+    for table in S.STORED_TABLES:
+        tests = _tests(table, rules)
+        if not tests:
+            continue
+        failed = F.array_compact(F.array(*[
+            F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+            for rule, col, cond in tests]))
+        frames.append(getattr(t, table).select(
+            F.lit(table).alias("table_name"),
+            F.col(S.RECORD_ID[table]).alias("record_id"),
+            F.explode(failed).alias("_f"),
+        ).select("table_name", "record_id", "_f.rule", "_f.column_name"))
+    return _union(frames)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -39,25 +61,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def check_not_null(t: Tables) -> DataFrame:
     """Every null in a column the schema declares required."""
-    frames = []
-    for table, cols in S.REQUIRED.items():
-        df = getattr(t, table)
-        frames.append(_explode_failures(df, table, "not_null",
-                                        {c: F.col(c).isNull() for c in cols}))
-    return _union(frames).distinct()
+    return _column_failures(t, ("not_null",)).distinct()
 
 
 def check_domains(t: Tables) -> DataFrame:
     """Values outside their value lists (ignoring case) or longer than declared; null passes."""
-    tests: dict[str, dict[str, Column]] = {}
-    for (table, col), values in S.ENUMS.items():
-        allowed = [v.lower() for v in values]
-        tests.setdefault(table, {})[col] = ~F.lower(F.col(col)).isin(allowed)
-    for (table, col), limit in S.MAX_LENGTHS.items():
-        tests.setdefault(table, {})[col] = F.char_length(F.col(col)) > limit
-    frames = [_explode_failures(getattr(t, table), table, "domain", cols)
-              for table, cols in tests.items()]
-    return _union(frames).distinct()
+    return _column_failures(t, ("domain",)).distinct()
 
 
 _SINGLE_KEYS = {
@@ -80,6 +89,10 @@ def check_unique(t: Tables) -> DataFrame:
     Duplicate detection is an aggregate per key value (partial aggregation,
     no skew). Emails collide when equal after case folding and accent removal.
     """
+    return _duplicates(t).distinct()
+
+
+def _duplicates(t: Tables) -> DataFrame:
     frames = []
     for table, key in _SINGLE_KEYS.items():
         df = getattr(t, table)
@@ -103,11 +116,15 @@ def check_unique(t: Tables) -> DataFrame:
         emails.join(shared, "_email").select(
             F.lit("customers").alias("table_name"), F.col("customer_id").alias("record_id"),
             F.lit("unique").alias("rule"), F.lit("email").alias("column_name"), "rows"))
-    return _union(frames).distinct()
+    return _union(frames)
 
 
 def check_foreign_keys(t: Tables) -> DataFrame:
     """Rows that point at a parent that does not exist; a null adjuster passes."""
+    return _orphans(t).distinct()
+
+
+def _orphans(t: Tables) -> DataFrame:
     customers = t.customers.select("customer_id").where(F.col("customer_id").isNotNull())
     policies = t.policies.select("policy_id").where(F.col("policy_id").isNotNull())
     adjusters = t.adjusters.select("adjuster_id").where(F.col("adjuster_id").isNotNull())
@@ -123,17 +140,20 @@ def check_foreign_keys(t: Tables) -> DataFrame:
         adjusters, "adjuster_id", "left_anti").select(
         F.lit("claims").alias("table_name"), F.col("claim_id").alias("record_id"),
         F.lit("foreign_key").alias("rule"), F.lit("adjuster_id").alias("column_name"))
-    return orphan_policies.unionByName(orphan_claims).unionByName(unknown_adjuster).distinct()
+    return orphan_policies.unionByName(orphan_claims).unionByName(unknown_adjuster)
 
 
 def integrity_report(t: Tables) -> DataFrame:
-    """Every violation of the four checks in one table, with a row count per violation."""
+    """Every violation of the four checks in one table, with a row count per violation.
+
+    Null and domain checks share one scan per table; repeated violations are
+    removed once, at the end, in a single shuffle of the (small) violation list.
+    """
     one = F.lit(1).cast("bigint").alias("rows")
-    return (check_not_null(t).select(*VIOLATION_COLUMNS, one)
-            .unionByName(check_domains(t).select(*VIOLATION_COLUMNS, one))
-            .unionByName(check_unique(t).select(*VIOLATION_COLUMNS,
-                                                F.col("rows").cast("bigint")))
-            .unionByName(check_foreign_keys(t).select(*VIOLATION_COLUMNS, one))
+    return (_column_failures(t, ("not_null", "domain")).select(*VIOLATION_COLUMNS, one)
+            .unionByName(_duplicates(t).select(*VIOLATION_COLUMNS,
+                                               F.col("rows").cast("bigint")))
+            .unionByName(_orphans(t).select(*VIOLATION_COLUMNS, one))
             .distinct())
 
 

@@ -23,11 +23,13 @@ def _parallelism(df: DataFrame) -> int:
 
 
 def exclusive_prefix_sum(df: DataFrame, order: Sequence[Column], weight: str,
-                         out: str, partitions: int | None = None) -> DataFrame:
+                         out: str, partitions: int | None = None,
+                         total: str | None = None) -> DataFrame:
     """Add `out`: the sum of `weight` over every row strictly before it in `order`.
 
     `order` must be a total order (add a unique tie-break) for the result to be
-    deterministic.
+    deterministic. With `total`, also add the sum of `weight` over all rows,
+    taken from the per-range totals rather than another pass over `df`.
     """
     n = partitions or _parallelism(df)
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
@@ -42,10 +44,13 @@ def exclusive_prefix_sum(df: DataFrame, order: Sequence[Column], weight: str,
     totals = ranged.groupBy("_range").agg(F.sum(weight).alias("_total"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_range")
-            .withColumn(out, F.col("_offset") + F.col("_local"))
-            .drop("_range", "_local", "_offset"))
+        "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_total").over(Window.partitionBy()).alias("_all"))
+    result = (local.join(F.broadcast(offsets), "_range")
+              .withColumn(out, F.col("_offset") + F.col("_local")))
+    if total:
+        result = result.withColumnRenamed("_all", total)
+    return result.drop("_range", "_local", "_offset", "_all")
 
 
 def rank_by(df: DataFrame, value: str, out: str, descending: bool = True,
@@ -78,11 +83,13 @@ def row_number_by(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame
 def ntile_by(df: DataFrame, order: Sequence[Column], tiles: int, out: str) -> DataFrame:
     """NTILE(tiles) over a total `order`: consecutive tiles whose sizes differ by
     at most one, earlier tiles taking the extra rows."""
-    numbered = row_number_by(df, order, "_rn")
-    total = df.agg(F.count(F.lit(1))).scalar()
+    numbered = exclusive_prefix_sum(df.withColumn("_one", F.lit(1).cast("bigint")), order,
+                                    "_one", "_before", total="_n").withColumn(
+        "_rn", F.col("_before") + 1)
+    total = F.col("_n")
     q = F.floor(total / tiles)
     r = total - q * tiles
     big = r * (q + 1)
     tile = (F.when(F.col("_rn") <= big, F.floor((F.col("_rn") - 1) / (q + 1)) + 1)
             .otherwise(r + F.floor((F.col("_rn") - big - 1) / q) + 1))
-    return numbered.withColumn(out, tile.cast("int")).drop("_rn")
+    return numbered.withColumn(out, tile.cast("int")).drop("_rn", "_n", "_one", "_before")

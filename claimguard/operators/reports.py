@@ -45,14 +45,17 @@ def _dashboard_columns(df: DataFrame) -> DataFrame:
 
 
 def executive_dashboard(t: Tables, corrected: bool = False, approx: bool = False,
-                        rsd: float = 0.005) -> DataFrame:
+                        rsd: float = 0.0066) -> DataFrame:
     """Headline figures by policy type over Active policies.
 
     Claims are first reduced per policy (rows, sums, suspected count); the
     Active policies are then joined to that one-row-per-policy table and summed
     by type. Distinct claim ids per type come from a separate (type, claim_id)
-    reduction. `approx=True` estimates both distinct counts with HyperLogLog++
-    (relative standard deviation `rsd`), which needs no second reduction.
+    reduction. `approx=True` estimates the distinct claim count with
+    HyperLogLog++ instead, merging fixed-size sketches rather than shuffling
+    every (type, claim_id) pair; the default relative standard deviation puts
+    a 2% error beyond three standard deviations. Policy ids are unique, so the
+    policy count is exact either way.
     """
     claims = distinct_claims(t.claims, "policy_id", "claim_amount", "approved_amount", "status")
     active = t.policies.where(F.col("status") == "Active").select(
@@ -78,10 +81,6 @@ def executive_dashboard(t: Tables, corrected: bool = False, approx: bool = False
     typed_claims = claims.select("policy_id", "claim_id").join(
         active.select("policy_id", "policy_type"), "policy_id")
     if approx:
-        by_type = by_type.drop("active_policies").join(
-            active.groupBy("policy_type").agg(
-                F.approx_count_distinct("policy_id", rsd).alias("active_policies")),
-            "policy_type")
         counts = typed_claims.groupBy("policy_type").agg(
             F.approx_count_distinct("claim_id", rsd).alias("total_claims"))
     else:
