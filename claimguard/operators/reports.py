@@ -45,17 +45,18 @@ def _dashboard_columns(df: DataFrame) -> DataFrame:
 
 
 def executive_dashboard(t: Tables, corrected: bool = False, approx: bool = False,
-                        rsd: float = 0.0066) -> DataFrame:
+                        lg_k: int = 16) -> DataFrame:
     """Headline figures by policy type over Active policies.
 
     Claims are first reduced per policy (rows, sums, suspected count); the
     Active policies are then joined to that one-row-per-policy table and summed
     by type. Distinct claim ids per type come from a separate (type, claim_id)
-    reduction. `approx=True` estimates the distinct claim count with
-    HyperLogLog++ instead, merging fixed-size sketches rather than shuffling
-    every (type, claim_id) pair; the default relative standard deviation puts
-    a 2% error beyond three standard deviations. Policy ids are unique, so the
-    policy count is exact either way.
+    reduction. `approx=True` estimates the distinct claim count with a
+    HyperLogLog sketch instead, merging fixed-size sketches rather than
+    shuffling every (type, claim_id) pair. With 2^lg_k buckets the relative
+    standard error is about 1.04 / 2^(lg_k/2), 0.4% at the default, so a 2%
+    error lies beyond four standard deviations; small counts stay exact in the
+    sketch's sparse mode. Policy ids are unique, so the policy count is exact.
     """
     claims = distinct_claims(t.claims, "policy_id", "claim_amount", "approved_amount", "status")
     active = t.policies.where(F.col("status") == "Active").select(
@@ -82,7 +83,7 @@ def executive_dashboard(t: Tables, corrected: bool = False, approx: bool = False
         active.select("policy_id", "policy_type"), "policy_id")
     if approx:
         counts = typed_claims.groupBy("policy_type").agg(
-            F.approx_count_distinct("claim_id", rsd).alias("total_claims"))
+            F.hll_sketch_estimate(F.hll_sketch_agg("claim_id", lg_k)).alias("total_claims"))
     else:
         counts = typed_claims.groupBy("policy_type").agg(
             F.countDistinct("claim_id").alias("total_claims"))

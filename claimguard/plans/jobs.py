@@ -61,9 +61,11 @@ def stage(df: DataFrame, location: str) -> DataFrame:
 def record_run(spark: SparkSession, store: str, job: str, run_id: str,
                run_at: dt.datetime | str, location: str) -> None:
     """Register a finished run; the manifest row is the run's commit point."""
-    row = spark.createDataFrame(
-        [(job, run_id, dt.datetime.fromisoformat(str(run_at)), location)], MANIFEST_SCHEMA)
-    write_table(row.coalesce(1), f"{store}/_manifest", mode="append")
+    row = spark.range(1).select(
+        F.lit(job).alias("job"), F.lit(run_id).alias("run_id"),
+        F.lit(str(run_at)).cast("timestamp_ntz").alias("run_at"),
+        F.lit(location).alias("location"))
+    write_table(row, f"{store}/_manifest", mode="append")
 
 
 def completed_runs(spark: SparkSession, store: str, job: str) -> DataFrame:
