@@ -192,6 +192,30 @@ def cross_filter(t: Tables, customers: Column | None = None, policies: Column |
     return Tables.of(t.spark, customers=cust, policies=pol, claims=clm)
 
 
+def link_queue_and_profiles(queue: DataFrame, profiles: DataFrame, t: Tables,
+                            queue_filter: Column | None = None,
+                            profile_filter: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Narrow the investigation queue and the customer profiles by each other.
+
+    The two views are linked by customer id (names are not unique): a queue
+    row belongs to the customer of its claim's policy. A filter on either side
+    keeps the rows of the other side that share a customer.
+    """
+    if queue_filter is not None:
+        queue = queue.where(queue_filter)
+    if profile_filter is not None:
+        profiles = profiles.where(profile_filter)
+    owners = (distinct_claims(t.claims, "policy_id").select("claim_id", "claim_date", "policy_id")
+              .join(t.policies.select("policy_id", "customer_id"), "policy_id")
+              .drop("policy_id"))
+    keyed = queue.join(owners, ["claim_id", "claim_date"])
+    if profile_filter is not None:
+        keyed = keyed.join(profiles.select("customer_id"), "customer_id", "left_semi")
+    if queue_filter is not None:
+        profiles = profiles.join(keyed.select("customer_id"), "customer_id", "left_semi")
+    return keyed.drop("customer_id"), profiles
+
+
 def cross_filter_records(t: Tables, state: str = "Norvalen") -> DataFrame:
     """The kept records when customers are filtered by state (trimmed, any case)."""
     kept = cross_filter(t, customers=F.lower(F.trim(F.col("state"))) == state.strip().lower())

@@ -160,6 +160,37 @@ def audit_rows(changed: DataFrame, existing_log: DataFrame, now: dt.datetime | s
     )
 
 
+def audit_status_changes(before: DataFrame, after: DataFrame, existing_log: DataFrame,
+                         now: dt.datetime | str,
+                         changed_by: str = S.DEFAULT_CHANGED_BY) -> DataFrame:
+    """Audit rows for the claims rows whose status differs between two snapshots.
+
+    Rows are matched on (claim_id, claim_date); a change to or from a null
+    status is not a change, and amount-only changes are not audited. The old
+    value records the status and approved amount before, the new value adds
+    the resolution date after.
+    """
+    old = distinct_claims(before, "status", "approved_amount").select(
+        *S.CLAIM_KEY, F.col("status").alias("_old_status"),
+        F.col("approved_amount").alias("_old_approved"))
+    new = distinct_claims(after, "status", "approved_amount", "resolution_date")
+    rows = new.join(old, list(S.CLAIM_KEY)).where(
+        F.col("_old_status").isNotNull() & F.col("status").isNotNull()
+        & (F.col("_old_status") != F.col("status")))
+    base = existing_log.agg(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
+    numbered = row_number_by(rows, [F.col("claim_id").asc(), F.col("claim_date").asc()], "_n")
+    return numbered.select(
+        (base + F.col("_n")).cast("bigint").alias("log_id"),
+        F.lit("claims").alias("table_name"),
+        F.col("claim_id").alias("record_id"),
+        F.lit("UPDATE").alias("action"),
+        status_json("_old_status", "_old_approved").alias("old_value"),
+        status_json("status", "approved_amount", "resolution_date").alias("new_value"),
+        F.lit(changed_by).alias("changed_by"),
+        _as_ts(now).alias("changed_at"),
+    )
+
+
 @dataclass
 class FraudRun:
     """The outputs of one fraud run, to be published together."""

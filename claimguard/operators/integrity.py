@@ -182,13 +182,19 @@ def restrict_delete(t: Tables) -> DataFrame:
     return customers.unionByName(policies).withColumn("deletable", F.col("children") == 0)
 
 
-def admit_claims(submissions: DataFrame, policies: DataFrame) -> DataFrame:
+class AdmissionError(ValueError):
+    """Raised by a strict admission when any incoming claim is rejected."""
+
+
+def admit_claims(submissions: DataFrame, policies: DataFrame, strict: bool = False) -> DataFrame:
     """The admission rule on each incoming claim row.
 
     A claim on a policy whose status is Expired or Cancelled (any case) is
     rejected with the model's message; every other row, including rows whose
     policy is unknown or has no status, is accepted. Only the policy status is
-    read. One output row per input row, repeats included.
+    read. One output row per input row, repeats included. `strict=True` raises
+    AdmissionError with the first rejection's message instead, as a statement
+    that must admit all of its rows or none would.
     """
     status = F.lower(F.col("_policy_status"))
     pol = policies.select("policy_id", F.col("status").alias("_policy_status"))
@@ -196,10 +202,15 @@ def admit_claims(submissions: DataFrame, policies: DataFrame) -> DataFrame:
         pol, "policy_id", "left")
     message = (F.when(status == "expired", F.lit(S.EXPIRED_POLICY_MESSAGE))
                .when(status == "cancelled", F.lit(S.CANCELLED_POLICY_MESSAGE)))
-    return joined.select(
+    decided = joined.select(
         "claim_id", "received_at", "policy_id",
         F.when(message.isNull(), "accepted").otherwise("rejected").alias("decision"),
         message.alias("message"))
+    if strict:
+        first = decided.where(F.col("decision") == "rejected").select("message").first()
+        if first is not None:
+            raise AdmissionError(first["message"])
+    return decided
 
 
 # Reference SQL (DuckDB) for the checks.

@@ -93,3 +93,15 @@ def ntile_by(df: DataFrame, order: Sequence[Column], tiles: int, out: str) -> Da
     tile = (F.when(F.col("_rn") <= big, F.floor((F.col("_rn") - 1) / (q + 1)) + 1)
             .otherwise(r + F.floor((F.col("_rn") - big - 1) / q) + 1))
     return numbered.withColumn(out, tile.cast("int")).drop("_rn", "_n", "_one", "_before")
+
+
+def assign_ids(rows: DataFrame, existing: DataFrame, id_col: str,
+               order: Sequence[Column]) -> DataFrame:
+    """Give `rows` new ids in `id_col`, consecutive above the largest id in `existing`.
+
+    Ids follow the total `order`; numbering runs in parallel ranges, and the
+    current maximum is a one-row scalar.
+    """
+    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
+    numbered = row_number_by(rows, order, "_n")
+    return numbered.withColumn(id_col, (base + F.col("_n")).cast("bigint")).drop("_n")

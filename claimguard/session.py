@@ -10,14 +10,6 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found.rsplit("/", 1)[0] if found.count("/") > 3 else found
-    return spark.conf.get(_CHECKPOINT_KEY, None)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure reliable checkpoints have a folder and return it.
 

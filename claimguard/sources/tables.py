@@ -89,3 +89,38 @@ def stream_table(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{path.rstrip('/')}/{name}.parquet*")
+
+
+# Column defaults of the model, applied when an appended row omits the column.
+def _defaults(now) -> dict[tuple[str, str], object]:
+    return {
+        ("customers", "created_at"): now,
+        ("policies", "status"): S.DEFAULT_POLICY_STATUS,
+        ("policies", "created_at"): now,
+        ("adjusters", "is_active"): True,
+        ("claims", "approved_amount"): 0,
+        ("claims", "status"): S.DEFAULT_CLAIM_STATUS,
+        ("fraud_flags", "flagged_at"): now,
+        ("fraud_flags", "review_outcome"): S.DEFAULT_REVIEW_OUTCOME,
+        ("audit_log", "changed_by"): S.DEFAULT_CHANGED_BY,
+        ("audit_log", "changed_at"): now,
+    }
+
+
+def with_defaults(name: str, rows: DataFrame, now) -> DataFrame:
+    """Rows for table `name` in its declared column order, omitted columns defaulted.
+
+    A column the rows do not carry takes the model's default (or null when it
+    has none); a column they carry keeps its values, an explicit null included.
+    `now` fills the creation and change times.
+    """
+    from pyspark.sql import functions as F
+    defaults = _defaults(now)
+    cols = []
+    for field in S.SCHEMAS[name].fields:
+        if field.name in rows.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            value = defaults.get((name, field.name))
+            cols.append(F.lit(value).cast(field.dataType).alias(field.name))
+    return rows.select(*cols)

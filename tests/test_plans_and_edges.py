@@ -159,3 +159,56 @@ def test_fan_out_and_empty_sides(spark):
     fixed = {r["customer_id"]: r for r in R.customer_360(t, corrected=True).collect()}
     assert fixed[1]["lifetime_claimed_eur"] == 1500 and fixed[1]["lifetime_premiums_eur"] == 150
     assert fixed[1]["fraud_flags_count"] == 1
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    from claimguard.sources.tables import with_defaults
+    rows = spark.createDataFrame([(1, 10, None)], "claim_id long, policy_id long, status string")
+    row = with_defaults("claims", rows, "2025-01-05 02:00:00").first()
+    assert row["status"] is None  # an explicit null stays null
+    assert row["approved_amount"] == 0 and row["resolution_date"] is None
+    flag_row = with_defaults("fraud_flags", spark.createDataFrame([(5, 1)], "flag_id long, claim_id long"),
+                             "2025-01-05 02:00:00").first()
+    assert flag_row["review_outcome"] == "Under Review"
+    assert flag_row["flagged_at"] == dt.datetime(2025, 1, 5, 2, 0)
+
+
+def test_assign_ids_above_current_maximum(spark):
+    from claimguard.operators.ranking import assign_ids
+    existing = spark.createDataFrame([(7,), (3,)], "flag_id long")
+    rows = spark.createDataFrame([(30,), (10,), (20,)], "claim_id long")
+    got = [(r["claim_id"], r["flag_id"]) for r in
+           assign_ids(rows, existing, "flag_id", [F.col("claim_id")]).orderBy("claim_id").collect()]
+    assert got == [(10, 8), (20, 9), (30, 10)]
+
+
+def test_snapshot_audit_and_strict_admission(spark):
+    before = tables(spark, [customer(1)], [policy(1, 1), policy(2, 1, status="Expired")],
+                    [claim(1, 1, status="Pending"), claim(2, 1, status=None),
+                     claim(3, 1, status="Approved", approved=10)])
+    after = tables(spark, claims=[claim(1, 1, status="Fraud Suspected"),
+                                  claim(2, 1, status="Rejected"),
+                                  claim(3, 1, status="Approved", approved=99)])
+    audit = FR.audit_status_changes(before.claims, after.claims, before.audit_log,
+                                    "2025-01-05 02:00:00").collect()
+    assert [(r["record_id"], r["log_id"]) for r in audit] == [(1, 1)]
+    assert '"status":"Pending"' in audit[0]["old_value"]
+    # A made-up submission on the expired policy.
+    subs = spark.createDataFrame(
+        [(9, 2, None, dt.date(2024, 1, 1), dt.date(2024, 1, 2), None, "Theft", None, "web", TS)],
+        before.claim_submissions.schema)
+    with pytest.raises(IG.AdmissionError, match="expired policy"):
+        IG.admit_claims(subs, before.policies, strict=True)
+
+
+def test_queue_and_profiles_narrow_each_other(spark):
+    t = tables(spark, [customer(1), customer(2)], [policy(10, 1), policy(20, 2)],
+               [claim(1, 10, status="Fraud Suspected"), claim(2, 20, status="Fraud Suspected")],
+               flags=[flag(1, 1, 90), flag(2, 2, 50)])
+    queue, profiles = R.investigation_queue(t, "2025-01-01"), R.customer_360(t)
+    q, p = D.link_queue_and_profiles(queue, profiles, t, queue_filter=F.col("risk_score") >= 80)
+    assert [r["claim_id"] for r in q.collect()] == [1]
+    assert [r["customer_id"] for r in p.collect()] == [1]
+    q, p = D.link_queue_and_profiles(queue, profiles, t,
+                                     profile_filter=F.col("customer_id") == 2)
+    assert [r["claim_id"] for r in q.collect()] == [2]
