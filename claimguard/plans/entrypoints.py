@@ -16,6 +16,7 @@ from claimguard.operators import dashboard as D
 from claimguard.operators import fraud as FR
 from claimguard.operators import integrity as IG
 from claimguard.operators import measures as M
+from claimguard.operators import operations as O
 from claimguard.operators import reports as R
 from claimguard.plans import dashboard as PD
 from claimguard.plans import jobs as J
@@ -244,6 +245,20 @@ def claim_updates_apply(spark: SparkSession, path: str) -> DataFrame:
     return J.claim_updates_apply(spark, load_tables(spark, path), work_dir(spark, "updates"))
 
 
+# Operational reports.
+
+def adjuster_backlog(spark: SparkSession, path: str) -> DataFrame:
+    return O.adjuster_backlog(load_tables(spark, path), AS_OF)
+
+
+def fraud_rule_hit_rates(spark: SparkSession, path: str) -> DataFrame:
+    return O.fraud_rule_hit_rates(load_tables(spark, path))
+
+
+def policy_claim_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return O.policy_claim_gaps(load_tables(spark, path))
+
+
 # Storage: year buckets, intake and exports.
 
 def claims_history_load(spark: SparkSession, path: str) -> DataFrame:

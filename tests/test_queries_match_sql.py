@@ -14,6 +14,7 @@ from claimguard.operators import fraud as FR
 from claimguard.operators import intake as IN
 from claimguard.operators import integrity as IG
 from claimguard.operators import measures as M
+from claimguard.operators import operations as O
 from claimguard.operators import reports as R
 from claimguard.operators import updates as UP
 from claimguard.sources import buckets as B
@@ -85,6 +86,9 @@ CASES = {
     "claims_intake": (lambda t: IN.admit_submissions(t.claim_submissions, t.policies,
                                                      t.adjusters).select(*IN.DECISION_COLUMNS),
                       IN.CLAIMS_INTAKE_SQL),
+    "adjuster_backlog": (lambda t: O.adjuster_backlog(t, AS_OF), O.ADJUSTER_BACKLOG_SQL),
+    "fraud_rule_hit_rates": (O.fraud_rule_hit_rates, O.FRAUD_RULE_HIT_RATES_SQL),
+    "policy_claim_gaps": (O.policy_claim_gaps, O.POLICY_CLAIM_GAPS_SQL),
     "claims_history_buckets": (
         lambda t: B.bucket_summary(t.claims.withColumn("bucket", B.bucket_of("claim_date"))),
         B.CLAIMS_HISTORY_LOAD_SQL),
