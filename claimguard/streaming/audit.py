@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,6 +106,9 @@ def start_audit_stream(spark: SparkSession, updates: DataFrame, claims: DataFram
     with the batch id in the high bits and the row's position in the low bits.
     """
     base = audit_log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+    # The per-claim function runs in Python workers; shipping this module's code
+    # with it means executors need no installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     keyed = updates.join(claim_seeds(claims), "claim_id")
     audited = keyed.groupBy("claim_id").applyInPandasWithState(
         _recompute, _EMITTED, _HISTORY_STATE, "update", GroupStateTimeout.NoTimeout)
