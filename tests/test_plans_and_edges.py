@@ -212,3 +212,22 @@ def test_queue_and_profiles_narrow_each_other(spark):
     q, p = D.link_queue_and_profiles(queue, profiles, t,
                                      profile_filter=F.col("customer_id") == 2)
     assert [r["claim_id"] for r in q.collect()] == [2]
+
+
+def test_measures_under_grouping_and_filters(spark):
+    from claimguard.operators.measures import kpi_measures_by_type, measures
+    t = load_tables(spark, data_dir("sf0.001"))
+    by_type = measures(t, ["total_claims", "fraud_rate_pct"], by=["policy_type"])
+    full = kpi_measures_by_type(t).groupBy("policy_type").agg(
+        F.sum("total_claims").alias("n"), F.sum("fraud_cases").alias("f"))
+    got = {r["policy_type"]: r for r in by_type.collect()}
+    for r in full.collect():
+        assert got[r["policy_type"]]["total_claims"] == r["n"]
+        assert abs(got[r["policy_type"]]["fraud_rate_pct"] - 100.0 * r["f"] / r["n"]) < 1e-9
+    auto = measures(t, ["total_claims"], filters=F.col("policy_type") == "Auto").first()
+    assert auto["total_claims"] == got["Auto"]["total_claims"]
+    empty = measures(t, ["total_claims", "fraud_rate_pct", "payout_ratio_pct"],
+                     filters=F.col("claim_amount") < 0).first()
+    assert (empty["total_claims"], empty["fraud_rate_pct"], empty["payout_ratio_pct"]) == (0, 0.0, 0.0)
+    with pytest.raises(ValueError):
+        measures(t, ["no_such_measure"])
