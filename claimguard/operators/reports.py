@@ -97,7 +97,10 @@ def investigation_queue(t: Tables, as_of: dt.date | str | None = None) -> DataFr
 
     One row per flag, or one row with null flag columns for an unflagged
     claim. `days_open` counts from the claim date to `as_of` (today if none).
-    Adjusters are a fixed, small roster and are broadcast.
+    Adjusters are a fixed, small roster and are broadcast. Rows are listed by
+    risk score, highest first; the claim and flag ids break ties so that the
+    range partitioning behind the sort can split a large block of equal (or
+    null) scores instead of handing it to one task.
     """
     as_of_col = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     claims = distinct_claims(t.claims, "policy_id", "adjuster_id", "claim_type",
@@ -116,7 +119,8 @@ def investigation_queue(t: Tables, as_of: dt.date | str | None = None) -> DataFr
         "coverage_amount", "claim_type", "claim_amount", "risk_score", "flag_reason",
         "review_outcome", "assigned_adjuster",
         F.datediff(as_of_col, F.col("claim_date")).cast("int").alias("days_open"),
-    ).orderBy(F.col("risk_score").desc_nulls_last())
+    ).orderBy(F.col("risk_score").desc_nulls_last(), "claim_id", "claim_date",
+              F.col("flag_id").asc_nulls_last())
 
 
 def customer_360(t: Tables, corrected: bool = False) -> DataFrame:
