@@ -7,7 +7,6 @@ raises instead of silently changing a result.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +53,6 @@ class Tables:
         """A bundle made from DataFrames already in hand."""
         return cls(spark, None, dict(frames))
 
-    def has(self, name: str) -> bool:
-        if name in self._frames:
-            return True
-        return self.path is not None and os.path.exists(f"{self.path}/{name}.parquet")
-
 
 def load_tables(spark: SparkSession, path: str) -> Tables:
     """Typed, lazy scans of every table in folder `path`."""
