@@ -101,13 +101,17 @@ def _duplicates(t: Tables) -> DataFrame:
             .where(F.col("rows") > 1)
             .select(F.lit(table).alias("table_name"), F.col(key).alias("record_id"),
                     F.lit("unique").alias("rule"), F.lit(key).alias("column_name"), "rows"))
-    claims = t.claims.where(F.col("claim_id").isNotNull())
-    for keys in (["claim_id", "claim_date"], ["claim_id"]):
+    # Both claim keys come from one aggregate: rows per (claim_id, claim_date),
+    # then summed per claim_id, so the large table is read and shuffled once.
+    per_key = t.claims.where(F.col("claim_id").isNotNull()).groupBy(
+        "claim_id", "claim_date").agg(F.count(F.lit(1)).alias("rows"))
+    per_id = per_key.groupBy("claim_id").agg(F.sum("rows").alias("rows"))
+    for keys, counted in ((["claim_id", "claim_date"], per_key), (["claim_id"], per_id)):
         frames.append(
-            claims.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+            counted.where(F.col("rows") > 1)
             .select(F.lit("claims").alias("table_name"), F.col("claim_id").alias("record_id"),
                     F.lit("unique").alias("rule"), F.lit(",".join(keys)).alias("column_name"),
-                    "rows"))
+                    F.col("rows").cast("bigint")))
     emails = t.customers.where(F.col("email").isNotNull()).select(
         "customer_id", email_key("email").alias("_email"))
     shared = emails.groupBy("_email").agg(F.count(F.lit(1)).alias("rows")).where(
@@ -143,17 +147,57 @@ def _orphans(t: Tables) -> DataFrame:
     return orphan_policies.unionByName(orphan_claims).unionByName(unknown_adjuster)
 
 
+def _found(parent: DataFrame, key: str, flag: str) -> DataFrame:
+    """The distinct non-null keys of a parent table, marked as found."""
+    return parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn(
+        flag, F.lit(True))
+
+
+def _row_checks(t: Tables) -> DataFrame:
+    """Not-null, domain and foreign-key violations, one pass over each table.
+
+    Each child row is left-joined to the distinct keys of its parents, then
+    every column check of the row (including "no parent found") is evaluated
+    together and exploded into violation rows.
+    """
+    frames = []
+    for table in S.STORED_TABLES:
+        df = getattr(t, table)
+        tests = _tests(table, ("not_null", "domain"))
+        if table == "policies":
+            df = df.join(_found(t.customers, "customer_id", "_customer_found"),
+                         "customer_id", "left")
+            tests.append(("foreign_key", "customer_id", F.col("_customer_found").isNull()))
+        if table == "claims":
+            df = (df.join(_found(t.policies, "policy_id", "_policy_found"), "policy_id", "left")
+                  .join(F.broadcast(_found(t.adjusters, "adjuster_id", "_adjuster_found")),
+                        "adjuster_id", "left"))
+            tests.append(("foreign_key", "policy_id", F.col("_policy_found").isNull()))
+            tests.append(("foreign_key", "adjuster_id", F.col("adjuster_id").isNotNull()
+                          & F.col("_adjuster_found").isNull()))
+        failed = F.array_compact(F.array(*[
+            F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+            for rule, col, cond in tests]))
+        frames.append(df.select(
+            F.lit(table).alias("table_name"),
+            F.col(S.RECORD_ID[table]).alias("record_id"),
+            F.explode(failed).alias("_f"),
+        ).select("table_name", "record_id", "_f.rule", "_f.column_name"))
+    return _union(frames)
+
+
 def integrity_report(t: Tables) -> DataFrame:
     """Every violation of the four checks in one table, with a row count per violation.
 
-    Null and domain checks share one scan per table; repeated violations are
-    removed once, at the end, in a single shuffle of the (small) violation list.
+    Per-row checks (nulls, value lists, lengths, missing parents) take one pass
+    over each table; key duplicates take one aggregate per key. Repeated
+    violations are removed once, at the end, in a single shuffle of the
+    (small) violation list.
     """
     one = F.lit(1).cast("bigint").alias("rows")
-    return (_column_failures(t, ("not_null", "domain")).select(*VIOLATION_COLUMNS, one)
+    return (_row_checks(t).select(*VIOLATION_COLUMNS, one)
             .unionByName(_duplicates(t).select(*VIOLATION_COLUMNS,
                                                F.col("rows").cast("bigint")))
-            .unionByName(_orphans(t).select(*VIOLATION_COLUMNS, one))
             .distinct())
 
 
