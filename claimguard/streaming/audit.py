@@ -1,91 +1,28 @@
 """Auditing claim status changes as updates stream in.
 
-Updates may arrive in any order. The stream is keyed by claim_id and keeps,
-as state per claim, the claim's update history (a short list: one entry per
-seq). When a batch brings updates for a claim, the claim's audit rows are
-recomputed from its whole history in seq order, seeded from the claims
-snapshot, and written under the batch id. At read time a claim's audit rows
-come from the latest batch that touched it, so a late update with a lower
-seq reshapes its neighbours and the final result equals one pass in seq
-order. A batch only reads and writes the claims it touches; no log is
-rescanned.
+Updates may arrive in any order. The stream is a streaming aggregation keyed by
+claim_id whose state is the claim's update history (the list of its updates,
+plus the claim's status before the first update). In update mode, each batch
+emits the full history of every claim it touched; the claim's audit rows are
+then re-derived from that history in seq order with array functions, and
+written under the batch id. At read time a claim's audit rows come from the
+latest batch that touched it, so a late update with a lower seq reshapes its
+neighbours and the final result equals one pass in seq order.
+
+Everything runs in the JVM: the history lives in Spark's state store, and a
+batch reads and writes only the claims it touches; no log is rescanned.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimguard.operators import updates as UP
+from claimguard.operators.fraud import status_json
 from claimguard.sources.tables import distinct_claims
 
-_HISTORY_STATE = T.StructType([T.StructField("history", T.StringType())])
-
-_EMITTED = T.StructType([
-    T.StructField("record_id", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("old_value", T.StringType()),
-    T.StructField("new_value", T.StringType()),
-    T.StructField("changed_by", T.StringType()),
-    T.StructField("changed_at", T.TimestampNTZType()),
-    T.StructField("touched", T.BooleanType()),
-])
-
-
-def _money(value) -> str:
-    return "null" if value is None or pd.isna(value) else str(value)
-
-
-def _text(value) -> str:
-    return "null" if value is None or (not isinstance(value, str) and pd.isna(value)) \
-        else json.dumps(value)
-
-
-def _date(value) -> str:
-    if value is None or (not isinstance(value, dt.date) and pd.isna(value)):
-        return "null"
-    return json.dumps(str(value)[:10])
-
-
-def _recompute(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a claim's new updates into its history and re-derive its audit rows."""
-    claim_id = int(key[0])
-    history = json.loads(state.get[0]) if state.exists else {"seed": None, "steps": {}}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if history["seed"] is None:
-                history["seed"] = [row.seed_status, _money(row.seed_approved)]
-            history["steps"][str(int(row.seq))] = [
-                row.status, _money(row.approved_amount), _date(row.resolution_date),
-                row.changed_by, None if pd.isna(row.changed_at) else str(row.changed_at)]
-    state.update((json.dumps(history),))
-    prev_status, prev_approved = history["seed"]
-    out = []
-    for seq in sorted(history["steps"], key=int):
-        status, approved, resolution, changed_by, changed_at = history["steps"][seq]
-        if prev_status is not None and status is not None and prev_status != status:
-            out.append((claim_id, int(seq),
-                        f'{{"status":{_text(prev_status)},"approved_amount":{prev_approved}}}',
-                        f'{{"status":{_text(status)},"approved_amount":{approved},'
-                        f'"resolution_date":{resolution}}}',
-                        changed_by, None if changed_at is None else pd.Timestamp(changed_at),
-                        True))
-        prev_status, prev_approved = status, approved
-    # A marker row says the claim was touched, even when it now has no audit rows.
-    out.append((claim_id, None, None, None, None, None, True))
-    yield pd.DataFrame(out, columns=_EMITTED.fieldNames())
-
 
 def claim_seeds(claims: DataFrame) -> DataFrame:
     """Each claim's state before its first update: the row with the later claim_date."""
@@ -96,37 +33,69 @@ def claim_seeds(claims: DataFrame) -> DataFrame:
         F.col("_s.approved_amount").alias("seed_approved"))
 
 
+def histories(updates: DataFrame, claims: DataFrame) -> DataFrame:
+    """The streaming per-claim history: seed values and the list of all its updates.
+
+    Updates of claims absent from `claims` are dropped by the stream-static join.
+    """
+    keyed = updates.join(claim_seeds(claims), "claim_id")
+    step = F.struct("seq", "status", "approved_amount", "resolution_date", "changed_by",
+                    "changed_at")
+    return keyed.groupBy("claim_id").agg(
+        F.max(F.struct("seed_status", "seed_approved")).alias("seed"),
+        F.collect_list(step).alias("steps"))
+
+
+def audit_rows_from_histories(touched: DataFrame) -> DataFrame:
+    """Audit rows (without log_id) re-derived from full claim histories.
+
+    Steps are de-duplicated (a re-delivered update is an exact copy) and sorted
+    by seq, the struct's first field; each step's previous state is the step
+    before it, or the seed for the first.
+    """
+    steps = F.array_sort(F.array_distinct("steps"))
+    with_prev = F.transform(steps, lambda x, i: F.struct(
+        x["seq"].alias("seq"),
+        F.when(i == 0, F.col("seed.seed_status"))
+        .otherwise(F.get(steps, i - 1)["status"]).alias("prev_status"),
+        F.when(i == 0, F.col("seed.seed_approved"))
+        .otherwise(F.get(steps, i - 1)["approved_amount"]).alias("prev_approved"),
+        x["status"].alias("status"), x["approved_amount"].alias("approved_amount"),
+        x["resolution_date"].alias("resolution_date"), x["changed_by"].alias("changed_by"),
+        x["changed_at"].alias("changed_at")))
+    changes = F.filter(with_prev, lambda r: r["prev_status"].isNotNull()
+                       & r["status"].isNotNull() & (r["prev_status"] != r["status"]))
+    rows = touched.select(F.col("claim_id").alias("record_id"),
+                          F.explode(changes).alias("r")).select("record_id", "r.*")
+    return rows.select(
+        F.lit("claims").alias("table_name"), "record_id", "seq", F.lit("UPDATE").alias("action"),
+        status_json("prev_status", "prev_approved").alias("old_value"),
+        status_json("status", "approved_amount", "resolution_date").alias("new_value"),
+        "changed_by", "changed_at")
+
+
 def start_audit_stream(spark: SparkSession, updates: DataFrame, claims: DataFrame,
                        audit_log: DataFrame, store: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start auditing a stream of claim updates into `store`.
 
-    Updates of claims absent from `claims` are dropped by the stream-static
-    join. Log ids are new and distinct: above the largest existing log_id,
-    with the batch id in the high bits and the row's position in the low bits.
+    Log ids are new and distinct: above the largest existing log_id, with the
+    batch id in the high bits and the row's position in the low bits.
     """
     base = audit_log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
-    # The per-claim function runs in Python workers; shipping this module's code
-    # with it means executors need no installed copy of the package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    keyed = updates.join(claim_seeds(claims), "claim_id")
-    audited = keyed.groupBy("claim_id").applyInPandasWithState(
-        _recompute, _EMITTED, _HISTORY_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{store}/_emitted/batch_id={batch_id}"
+        staged = f"{store}/_histories/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(staged)
-        emitted = spark.read.schema(_EMITTED).parquet(staged)
-        (emitted.select(F.col("record_id").alias("claim_id")).distinct()
-         .write.mode("overwrite").parquet(f"{store}/audit_touched/batch_id={batch_id}"))
-        rows = emitted.where(F.col("seq").isNotNull()).select(
-            F.lit("claims").alias("table_name"), "record_id", "seq",
-            F.lit("UPDATE").alias("action"), "old_value", "new_value", "changed_by",
-            "changed_at")
-        numbered = UP.number_audit_rows(rows, base + 1 + (batch_id << 32))
+        touched = spark.read.schema(batch.schema).parquet(staged)
+        (touched.select("claim_id").write.mode("overwrite")
+         .parquet(f"{store}/audit_touched/batch_id={batch_id}"))
+        numbered = UP.number_audit_rows(audit_rows_from_histories(touched),
+                                        base + 1 + (batch_id << 32))
         numbered.write.mode("overwrite").parquet(f"{store}/audit/batch_id={batch_id}")
 
-    writer = (audited.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (histories(updates, claims).writeStream.outputMode("update")
+              .foreachBatch(write_batch)
               .option("checkpointLocation", f"{store}/_checkpoints/audit"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
