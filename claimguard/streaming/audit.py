@@ -33,12 +33,12 @@ def claim_seeds(claims: DataFrame) -> DataFrame:
         F.col("_s.approved_amount").alias("seed_approved"))
 
 
-def histories(updates: DataFrame, claims: DataFrame) -> DataFrame:
+def histories(updates: DataFrame, seeds: DataFrame) -> DataFrame:
     """The streaming per-claim history: seed values and the list of all its updates.
 
-    Updates of claims absent from `claims` are dropped by the stream-static join.
+    Updates of claims absent from `seeds` are dropped by the stream-static join.
     """
-    keyed = updates.join(claim_seeds(claims), "claim_id")
+    keyed = updates.join(seeds, "claim_id")
     step = F.struct("seq", "status", "approved_amount", "resolution_date", "changed_by",
                     "changed_at")
     return keyed.groupBy("claim_id").agg(
@@ -83,6 +83,12 @@ def start_audit_stream(spark: SparkSession, updates: DataFrame, claims: DataFram
     batch id in the high bits and the row's position in the low bits.
     """
     base = audit_log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+    # The seeds are computed once per start and read by every micro-batch, so a
+    # batch does not re-aggregate the whole claims snapshot.
+    seeds_dir = f"{store}/_seeds"
+    seeds = claim_seeds(claims)
+    seeds.write.mode("overwrite").parquet(seeds_dir)
+    seeds = spark.read.schema(seeds.schema).parquet(seeds_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staged = f"{store}/_histories/batch_id={batch_id}"
@@ -94,7 +100,7 @@ def start_audit_stream(spark: SparkSession, updates: DataFrame, claims: DataFram
                                         base + 1 + (batch_id << 32))
         numbered.write.mode("overwrite").parquet(f"{store}/audit/batch_id={batch_id}")
 
-    writer = (histories(updates, claims).writeStream.outputMode("update")
+    writer = (histories(updates, seeds).writeStream.outputMode("update")
               .foreachBatch(write_batch)
               .option("checkpointLocation", f"{store}/_checkpoints/audit"))
     writer = writer.trigger(availableNow=True) if available_now else writer
