@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def test_intake_reasons_in_order(spark):
     ts = dt.datetime(2024, 3, 1, 9, 0)
     sub = lambda cid, pid, adj=None, amount=10, ctype=" theft ", when=ts: (
         cid, pid, adj, dt.date(2024, 2, 1), dt.date(2024, 2, 2),
-        None if amount is None else __import__("decimal").Decimal(amount), ctype, None, "web",
+        None if amount is None else Decimal(amount), ctype, None, "web",
         when)
     t = tables(spark, [customer(1)],
                [policy(1, 1), policy(2, 1, status="expired"), policy(3, 1, status="Cancelled"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimguard.operators import fraud as FR
@@ -18,8 +19,7 @@ from conftest import data_dir
 
 def _land(df, folder, name, chunk_col, chunks, order):
     """Write `df` as one file per chunk of `chunk_col`, landing chunks in `order`."""
-    bounded = df.withColumn("_chunk", F.ntile(chunks).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(chunk_col)))
+    bounded = df.withColumn("_chunk", F.ntile(chunks).over(Window.orderBy(chunk_col)))
     target = os.path.join(folder, f"{name}.parquet")
     for i, k in enumerate(order):
         part = bounded.where(F.col("_chunk") == k + 1).drop("_chunk").coalesce(1)
