@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimguard import schema as S
-from claimguard.operators.ranking import row_number_by
+from claimguard.operators.ranking import row_number_by, row_number_within
 from claimguard.sources.tables import Tables, distinct_claims
 
 
@@ -220,8 +220,8 @@ def audit_history(audit_log: DataFrame, table: str = "claims",
                   record_id: int | None = None) -> DataFrame:
     """A record's recorded changes in time order, with the old and new values read out.
 
-    Numbering runs per record, so the window partitions by record_id; a single
-    record's history is small.
+    Changes are numbered per record by (changed_at, log_id) from one global
+    numbering, so a record with a very large history is not handled by one task.
     """
     old = F.from_json("old_value", "status string, approved_amount decimal(12,2)")
     new = F.from_json("new_value",
@@ -229,10 +229,11 @@ def audit_history(audit_log: DataFrame, table: str = "claims",
     rows = audit_log.where(F.col("table_name") == table)
     if record_id is not None:
         rows = rows.where(F.col("record_id") == record_id)
-    order = Window.partitionBy("record_id").orderBy("changed_at", "log_id")
+    rows = row_number_within(rows, ["record_id"],
+                             [F.col("changed_at").asc_nulls_first(), F.col("log_id").asc()],
+                             "change_no")
     return rows.select(
-        "log_id", "record_id",
-        F.row_number().over(order).cast("int").alias("change_no"),
+        "log_id", "record_id", "change_no",
         "action",
         old["status"].alias("old_status"),
         old["approved_amount"].alias("old_approved_amount"),

@@ -105,3 +105,48 @@ def assign_ids(rows: DataFrame, existing: DataFrame, id_col: str,
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     numbered = row_number_by(rows, order, "_n")
     return numbered.withColumn(id_col, (base + F.col("_n")).cast("bigint")).drop("_n")
+
+
+def lag_by(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+           values: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """LAG of `values` within each `group`, ordered by `order`, with no per-group task.
+
+    Rows get one global row number over (group, order); a row's predecessor is
+    the row numbered one less when it belongs to the same group. The lookup is
+    an equi-join on unique row numbers, so however large one group is, its rows
+    spread evenly over the cluster. `order` must make the order total.
+    """
+    numbered = row_number_by(df, [*[F.col(g).asc_nulls_first() for g in group], *order],
+                             "_rn")
+    previous = numbered.select(
+        (F.col("_rn") + 1).alias("_rn"),
+        *[F.col(g).alias(f"_prev_group_{g}") for g in group],
+        *[F.col(v).alias(f"_prev_value_{v}") for v in values])
+    joined = numbered.join(previous, "_rn", "left")
+    same = None
+    for g in group:
+        cond = F.col(g).eqNullSafe(F.col(f"_prev_group_{g}"))
+        same = cond if same is None else same & cond
+    return joined.select(
+        *df.columns,
+        *[F.when(same, F.col(f"_prev_value_{v}")).alias(f"{prefix}{v}") for v in values])
+
+
+def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                      out: str) -> DataFrame:
+    """ROW_NUMBER within each `group`, with no per-group task.
+
+    The global row number over (group, order) minus the first number of the
+    group; the per-group first number is a partial aggregate joined back.
+    """
+    numbered = row_number_by(df, [*[F.col(g).asc_nulls_first() for g in group], *order],
+                             "_rn")
+    first = numbered.groupBy(*group).agg(F.min("_rn").alias("_first")).select(
+        *[F.col(g).alias(f"_first_{g}") for g in group], "_first")
+    cond = None
+    for g in group:
+        c = F.col(g).eqNullSafe(F.col(f"_first_{g}"))
+        cond = c if cond is None else cond & c
+    joined = numbered.join(first, cond)
+    return joined.withColumn(out, (F.col("_rn") - F.col("_first") + 1).cast("int")).drop(
+        "_rn", "_first", *[f"_first_{g}" for g in group])

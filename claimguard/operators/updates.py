@@ -8,11 +8,11 @@ applying updates yields a new claims snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimguard.operators.fraud import status_json
-from claimguard.operators.ranking import row_number_by
+from claimguard.operators.ranking import lag_by, row_number_by
 from claimguard.sources.tables import distinct_claims
 
 UPDATE_KEY = ("claim_id", "seq")
@@ -61,7 +61,7 @@ def update_audit_rows(claims: DataFrame, updates: DataFrame) -> DataFrame:
 
     The state before a claim's first update is its claims row (the later
     claim_date when the id has two). Only claims that have updates are seeded,
-    and each claim's history is ordered by seq in its own window partition.
+    and each claim's history is ordered by seq.
     Columns are those of AUDIT_COLUMNS without log_id.
     """
     ups = distinct_updates(updates)
@@ -76,11 +76,13 @@ def update_audit_rows(claims: DataFrame, updates: DataFrame) -> DataFrame:
     steps = ups.join(seeds.select("claim_id"), "claim_id", "left_semi").select(
         "claim_id", "seq", *_STATE, "changed_by", "changed_at", F.lit(1).alias("_order"))
     history = seeds.unionByName(steps)
-    order = Window.partitionBy("claim_id").orderBy("_order", "seq")
-    history = history.withColumns({
-        "_prev_status": F.lag("status").over(order),
-        "_prev_approved": F.lag("approved_amount").over(order),
-    })
+    # A claim's steps are taken in seq order after its seed; the predecessor
+    # lookup runs on global row numbers, so a claim with very many updates is
+    # still spread over many tasks.
+    history = lag_by(history, ["claim_id"],
+                     [F.col("_order").asc(), F.col("seq").asc_nulls_first()],
+                     ["status", "approved_amount"], prefix="_prev_")
+    history = history.withColumnRenamed("_prev_approved_amount", "_prev_approved")
     changes = history.where(
         (F.col("_order") == 1) & F.col("_prev_status").isNotNull() & F.col("status").isNotNull()
         & (F.col("_prev_status") != F.col("status")))

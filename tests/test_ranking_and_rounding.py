@@ -64,3 +64,19 @@ def test_risk_tier_boundaries(spark):
                                "s decimal(5,2)")
     tiers = [r["t"] for r in df.select(risk_tier("s").alias("t")).collect()]
     assert tiers == ["LOW", "LOW", "MEDIUM", "MEDIUM", "HIGH", "HIGH", "CRITICAL", "CRITICAL"]
+
+
+def test_lag_and_numbering_within_groups_match_windows(spark):
+    from claimguard.operators.ranking import lag_by, row_number_within
+    rng = random.Random(5)
+    # One group holds a third of the rows; one group key is null.
+    rows = [(0 if i % 3 == 0 else (None if i % 17 == 0 else rng.randint(1, 40)), i,
+             rng.choice(["a", "b", None])) for i in range(1500)]
+    df = spark.createDataFrame(rows, "g long, seq long, v string")
+    w = Window.partitionBy("g").orderBy("seq")
+    want = df.select("g", "seq", "v", F.lag("v").over(w).alias("prev_v"),
+                     F.row_number().over(w).alias("n"))
+    lagged = lag_by(df, ["g"], [F.col("seq").asc()], ["v"])
+    numbered = row_number_within(df, ["g"], [F.col("seq").asc()], "n")
+    got = lagged.join(numbered.select("seq", "n"), "seq").select("g", "seq", "v", "prev_v", "n")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
