@@ -108,13 +108,15 @@ def assign_ids(rows: DataFrame, existing: DataFrame, id_col: str,
 
 
 def lag_by(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-           values: Sequence[str], prefix: str = "prev_") -> DataFrame:
+           values: Sequence[str], prefix: str = "prev_",
+           number: str | None = None) -> DataFrame:
     """LAG of `values` within each `group`, ordered by `order`, with no per-group task.
 
     Rows get one global row number over (group, order); a row's predecessor is
     the row numbered one less when it belongs to the same group. The lookup is
     an equi-join on unique row numbers, so however large one group is, its rows
-    spread evenly over the cluster. `order` must make the order total.
+    spread evenly over the cluster. `order` must make the order total. With
+    `number`, the global row number is kept in that column.
     """
     numbered = row_number_by(df, [*[F.col(g).asc_nulls_first() for g in group], *order],
                              "_rn")
@@ -127,8 +129,9 @@ def lag_by(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     for g in group:
         cond = F.col(g).eqNullSafe(F.col(f"_prev_group_{g}"))
         same = cond if same is None else same & cond
+    kept = [F.col("_rn").alias(number)] if number else []
     return joined.select(
-        *df.columns,
+        *df.columns, *kept,
         *[F.when(same, F.col(f"_prev_value_{v}")).alias(f"{prefix}{v}") for v in values])
 
 

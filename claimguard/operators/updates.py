@@ -62,7 +62,9 @@ def update_audit_rows(claims: DataFrame, updates: DataFrame) -> DataFrame:
     The state before a claim's first update is its claims row (the later
     claim_date when the id has two). Only claims that have updates are seeded,
     and each claim's history is ordered by seq.
-    Columns are those of AUDIT_COLUMNS without log_id.
+    Columns are those of AUDIT_COLUMNS without log_id, plus `_position`: the
+    update's place in the (claim_id, seq) order of the whole history, distinct
+    per row.
     """
     ups = distinct_updates(updates)
     touched = ups.select("claim_id").distinct()
@@ -81,7 +83,7 @@ def update_audit_rows(claims: DataFrame, updates: DataFrame) -> DataFrame:
     # still spread over many tasks.
     history = lag_by(history, ["claim_id"],
                      [F.col("_order").asc(), F.col("seq").asc_nulls_first()],
-                     ["status", "approved_amount"], prefix="_prev_")
+                     ["status", "approved_amount"], prefix="_prev_", number="_position")
     history = history.withColumnRenamed("_prev_approved_amount", "_prev_approved")
     changes = history.where(
         (F.col("_order") == 1) & F.col("_prev_status").isNotNull() & F.col("status").isNotNull()
@@ -93,7 +95,7 @@ def update_audit_rows(claims: DataFrame, updates: DataFrame) -> DataFrame:
         F.lit("UPDATE").alias("action"),
         status_json("_prev_status", "_prev_approved").alias("old_value"),
         status_json("status", "approved_amount", "resolution_date").alias("new_value"),
-        "changed_by", "changed_at",
+        "changed_by", "changed_at", "_position",
     )
 
 
@@ -105,9 +107,15 @@ def number_audit_rows(rows: DataFrame, first_log_id: int | F.Column) -> DataFram
 
 
 def claim_update_audit(claims: DataFrame, updates: DataFrame, audit_log: DataFrame) -> DataFrame:
-    """Audit rows for the update feed, numbered above the largest existing log_id."""
+    """Audit rows for the update feed, with new log ids above the largest existing one.
+
+    The ids come from the rows' positions in the ordered history, so they are
+    distinct and follow (claim_id, seq) without a second numbering pass.
+    """
     base = audit_log.agg(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
-    return number_audit_rows(update_audit_rows(claims, updates), base + 1)
+    rows = update_audit_rows(claims, updates)
+    return rows.select((base + F.col("_position")).cast("bigint").alias("log_id"),
+                       *[c for c in AUDIT_COLUMNS if c != "log_id"])
 
 
 # Reference SQL (DuckDB).
