@@ -114,3 +114,42 @@ def audit_state(spark: SparkSession, store: str) -> DataFrame:
     rows = spark.read.parquet(f"{store}/audit")
     keep = latest.select(F.col("claim_id").alias("record_id"), "batch_id")
     return rows.join(keep, ["record_id", "batch_id"]).select(*UP.AUDIT_COLUMNS)
+
+
+def _json_text(value: str) -> str:
+    return f"coalesce(to_json({value})::VARCHAR, 'null')"
+
+
+def _json_number(value: str) -> str:
+    return f"coalesce(CAST({value} AS VARCHAR), 'null')"
+
+
+# Reference SQL (DuckDB) for the audit rows after one pass over the whole feed,
+# with JSON text as Spark writes it and log ids numbered in (record_id, seq) order.
+CLAIM_AUDIT_STREAM_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM claims),
+u AS (SELECT DISTINCT * FROM claim_updates),
+s AS (SELECT * FROM (SELECT claim_id, status, approved_amount,
+                            row_number() OVER (PARTITION BY claim_id ORDER BY claim_date DESC) AS rn
+                     FROM c) WHERE rn = 1),
+h AS (SELECT claim_id, NULL::BIGINT AS seq, status, approved_amount,
+             NULL::DATE AS resolution_date, NULL::VARCHAR AS changed_by,
+             NULL::TIMESTAMP AS changed_at, 0 AS o
+      FROM s WHERE claim_id IN (SELECT claim_id FROM u)
+      UNION ALL
+      SELECT claim_id, seq, status, approved_amount, resolution_date, changed_by, changed_at, 1
+      FROM u WHERE claim_id IN (SELECT claim_id FROM s)),
+w AS (SELECT *, lag(status) OVER o AS ps, lag(approved_amount) OVER o AS pa
+      FROM h WINDOW o AS (PARTITION BY claim_id ORDER BY o, seq)),
+a AS (SELECT * FROM w WHERE o = 1 AND ps IS NOT NULL AND status IS NOT NULL AND ps <> status)
+SELECT CAST((SELECT coalesce(max(log_id), 0) FROM audit_log)
+            + row_number() OVER (ORDER BY claim_id, seq) AS BIGINT) AS log_id,
+       'claims' AS table_name, claim_id AS record_id, seq, 'UPDATE' AS action,
+       '{{"status":' || {_json_text('ps')} || ',"approved_amount":' || {_json_number('pa')}
+         || '}}' AS old_value,
+       '{{"status":' || {_json_text('status')} || ',"approved_amount":'
+         || {_json_number('approved_amount')} || ',"resolution_date":'
+         || coalesce('"' || CAST(resolution_date AS VARCHAR) || '"', 'null') || '}}' AS new_value,
+       changed_by, changed_at
+FROM a
+"""

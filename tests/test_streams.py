@@ -99,3 +99,13 @@ def test_fraud_stream_flags_the_same_claims_as_one_run(spark, scratch):
     rule_points = {r.reason: r.points for r in FR.DEFAULT_RULES}
     for row in got.select("flag_reason", "risk_score").distinct().collect():
         assert sum(rule_points[x] for x in row["flag_reason"].split("; ")) == row["risk_score"]
+
+
+def test_audit_stream_in_one_batch_matches_sql(spark, scratch):
+    from oracle import assert_same_rows
+    folder = data_dir("odd")
+    t = load_tables(spark, folder)
+    store = os.path.join(scratch, "store")
+    SA.start_audit_stream(spark, stream_table(spark, folder, "claim_updates"), t.claims,
+                          t.audit_log, store).awaitTermination()
+    assert_same_rows(SA.audit_state(spark, store), SA.CLAIM_AUDIT_STREAM_SQL, folder)
