@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from claimguard.operators import dashboard as D
 from claimguard.operators import measures as M
-from claimguard.operators.reports import customer_360, executive_dashboard, investigation_queue
+from claimguard.operators.reports import (
+    CUSTOMER_360_SQL, EXECUTIVE_DASHBOARD_SQL, INVESTIGATION_QUEUE_SQL, customer_360,
+    executive_dashboard, investigation_queue,
+)
 from claimguard.sources.export import publish_datasets
 from claimguard.sources.tables import Tables
 
@@ -92,3 +95,40 @@ def view_catalog(spark: SparkSession, t: Tables, as_of="2025-01-01") -> DataFram
     sql = " UNION ALL ".join(
         f"SELECT '{n}' AS view_name, count(*) AS rows FROM {n}" for n in names)
     return spark.sql(sql)
+
+
+def _count_rows_sql(datasets: list[tuple[str, str]], label: str, extra: str = "") -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS {label}, (SELECT count(*) FROM {source} x) AS rows{extra}"
+        for name, source in datasets)
+
+
+# Reference SQL (DuckDB): rows of every view the analysts' catalog names.
+VIEW_CATALOG_SQL = _count_rows_sql(
+    [(n, n) for n in ("customers", "policies", "adjusters", "claims", "fraud_flags",
+                      "audit_log")]
+    + [("executive_dashboard", f"({EXECUTIVE_DASHBOARD_SQL})"),
+       ("investigation_queue", f"({INVESTIGATION_QUEUE_SQL})"),
+       ("customer_360", f"({CUSTOMER_360_SQL})")],
+    "view_name")
+
+# Reference SQL (DuckDB): rows of every dataset the dashboard refresh publishes.
+DASHBOARD_REFRESH_SQL = _count_rows_sql(
+    [("customer_360", f"({CUSTOMER_360_SQL})"),
+     ("investigation_queue", f"({INVESTIGATION_QUEUE_SQL})"),
+     ("executive_dashboard", f"({EXECUTIVE_DASHBOARD_SQL})"),
+     ("kpi_cards", f"({D.KPI_CARDS_SQL})"),
+     ("policy_type_overview", f"({D.POLICY_TYPE_OVERVIEW_SQL})"),
+     ("fraud_rate_by_policy_type", f"({D.FRAUD_RATE_BY_POLICY_TYPE_SQL})"),
+     ("queue_with_bands", f"({D.QUEUE_WITH_BANDS_SQL})"),
+     ("high_risk_queue", f"(SELECT * FROM ({INVESTIGATION_QUEUE_SQL}) q WHERE risk_score >= 80)"),
+     ("risk_gauge", f"({D.RISK_GAUGE_SQL})"),
+     ("risk_tier_breakdown", f"({D.RISK_TIER_BREAKDOWN_SQL})"),
+     ("claims_vs_risk_points", f"({D.CLAIMS_VS_RISK_POINTS_SQL})"),
+     ("top_customers", f"({D.TOP_CUSTOMERS_SQL})"),
+     ("customer_detail", f"({D.CUSTOMER_DETAIL_SQL})"),
+     ("monthly_claim_counts", f"({D.MONTHLY_CLAIM_COUNTS_SQL})"),
+     ("claimed_vs_approved", f"({D.CLAIMED_VS_APPROVED_SQL})"),
+     ("claims_by_type_month", f"({D.CLAIMS_BY_TYPE_MONTH_SQL})"),
+     ("kpi_measures_by_type", f"({M.KPI_MEASURES_BY_TYPE_SQL})")],
+    "dataset", ", 'parquet' AS format")

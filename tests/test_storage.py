@@ -117,3 +117,14 @@ def test_restrict_delete_on_small_tables(spark):
            for r in restrict_delete(t).collect()}
     assert got == {("customers", 1): (2, False), ("customers", 2): (0, True),
                    ("policies", 10): (2, False), ("policies", 11): (0, True)}
+
+
+def test_dashboard_refresh_and_view_catalog_match_sql(spark, scratch):
+    from claimguard.plans import dashboard as PD
+    from oracle import assert_same_rows
+    folder = data_dir("sf0.001")
+    t = load_tables(spark, folder)
+    assert_same_rows(PD.dashboard_refresh(spark, t, scratch), PD.DASHBOARD_REFRESH_SQL, folder)
+    assert_same_rows(PD.view_catalog(spark, t), PD.VIEW_CATALOG_SQL, folder)
+    profile = spark.read.parquet(f"{scratch}/base/customer_360")
+    assert spark.sql("SELECT count(*) AS n FROM customer_360").first()["n"] == profile.count()
