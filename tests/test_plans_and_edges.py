@@ -231,3 +231,32 @@ def test_measures_under_grouping_and_filters(spark):
     assert (empty["total_claims"], empty["fraud_rate_pct"], empty["payout_ratio_pct"]) == (0, 0.0, 0.0)
     with pytest.raises(ValueError):
         measures(t, ["no_such_measure"])
+
+
+def test_range_ends_empty_types_zero_coverage_and_gaps(spark):
+    from claimguard.operators import measures as M
+    t = tables(spark, [customer(1)],
+               [policy(1, 1, ptype="Auto", coverage=0), policy(2, 1, ptype="Life", premium=70),
+                policy(3, 1, ptype="Home", coverage=1000)],
+               [claim(1, 1, dt.date(2023, 1, 1), 10), claim(2, 1, dt.date(2024, 12, 31), 20),
+                claim(3, 1, dt.date(2022, 12, 31), 40), claim(4, 3, dt.date(2023, 5, 5), 500,
+                                                             status="Fraud Suspected")])
+    summary = {(r["policy_type"], r["claim_type"]): r["total_claims"]
+               for r in R.claims_summary(t, "2023-01-01", "2024-12-31").collect()}
+    assert summary == {("Auto", "Theft"): 2, ("Home", "Theft"): 1}
+    dash = {r["policy_type"]: r for r in R.executive_dashboard(t).collect()}
+    life = dash["Life"]
+    assert (life["total_claims"], life["total_claimed_eur"], life["payout_ratio_pct"],
+            life["fraud_rate_pct"], life["total_premiums_eur"]) == (0, None, None, None, 70)
+    quart = {r["policy_id"]: r for r in A.policy_risk_quartiles(t).collect()}
+    assert quart[1]["claim_to_coverage_pct"] is None and quart[1]["risk_quartile"] == 3
+    assert quart[3]["risk_quartile"] == 1 and quart[3]["claim_to_coverage_pct"] == 50
+    trend = [(r["month"], r["rolling_3m_claim_count"]) for r in
+             A.monthly_trend(t).orderBy("month").collect()]
+    assert [m for m, _ in trend] == ["2022-12", "2023-01", "2023-05", "2024-12"]
+    assert [float(c) for _, c in trend] == [1.0, 1.0, 1.0, 1.0]
+    empty = tables(spark)
+    assert [tuple(r) for r in M.last_month_fraud(empty).collect()] == [(None, 0)]
+    kpi = M.kpi_measures(empty).first()
+    assert (kpi["total_claims"], kpi["fraud_rate_pct"], kpi["payout_ratio_pct"],
+            kpi["avg_claim_eur"], kpi["revenue_at_risk_eur"]) == (0, 0.0, 0.0, None, None)
