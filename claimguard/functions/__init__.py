@@ -1 +1 @@
-"""Column-expression helpers: exact rounding, bands, month labels and JSON values."""
+"""Column-expression helpers: exact half-up rounding, month labels, risk tiers and enum order."""

@@ -50,11 +50,6 @@ def sql_round_ratio(num: str, den: str, places: int, precision: int, factor: int
             f" AS DECIMAL(38,0)) * {unit} AS DECIMAL({precision},{places})) END)")
 
 
-def round_money(col: str, precision: int = 22) -> Column:
-    """A money sum kept at cents in a decimal of the given precision."""
-    return F.col(col).cast(f"decimal({precision},2)")
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as double, 0 when the divisor is 0 or null (a dashboard DIVIDE)."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
@@ -70,20 +65,6 @@ def enum_position(col: str | Column, values: Sequence[str]) -> Column:
     return F.array_position(F.array(*[F.lit(v) for v in values]), col)
 
 
-def canonical_enum(col: str | Column, values: Sequence[str]) -> Column:
-    """The declared spelling of a value matched ignoring case and edge white space.
-
-    Values that match no entry keep their given text.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    key = F.lower(F.trim(c))
-    out = None
-    for v in values:
-        cond = key == F.lit(v.lower())
-        out = F.when(cond, F.lit(v)) if out is None else out.when(cond, F.lit(v))
-    return out.otherwise(c)
-
-
 def risk_tier(score: str | Column) -> Column:
     """Customer risk tier from the highest flag score; LOW also when there is none."""
     s = F.col(score) if isinstance(score, str) else score
