@@ -74,14 +74,15 @@ def completed_runs(spark: SparkSession, store: str, job: str) -> DataFrame:
             .where(F.col("job") == job).orderBy(F.col("run_at").desc(), F.col("run_id").desc()))
 
 
-def claims_history_load(spark: SparkSession, claims: DataFrame, store: str) -> DataFrame:
+def claims_history_load(spark: SparkSession, claims: DataFrame, store: str,
+                        buckets: B.Buckets = B.YEAR_BUCKETS) -> DataFrame:
     """Load the claim history into claim-year buckets; returns rows per bucket.
 
     History rows are kept as stored (repeats included) and skip admission.
     The summary is read from the written table.
     """
     location = f"{store}/claims"
-    B.write_bucketed_claims(claims, location, mode="overwrite")
+    B.write_bucketed_claims(claims, location, mode="overwrite", buckets=buckets)
     return B.bucket_summary(B.read_bucketed_claims(spark, location))
 
 

@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 from claimguard import schema as S
 
 # Claim-year buckets: (first year, last year, name); None leaves a side open.
-YEAR_BUCKETS: tuple[tuple[int | None, int | None, str], ...] = (
+Buckets = tuple[tuple[int | None, int | None, str], ...]
+
+YEAR_BUCKETS: Buckets = (
     (None, 2021, "p2021"),
     (2022, 2022, "p2022"),
     (2023, 2023, "p2023"),
@@ -30,11 +32,23 @@ YEAR_BUCKETS: tuple[tuple[int | None, int | None, str], ...] = (
 BUCKETED_CLAIMS = T.StructType(S.CLAIMS.fields + [T.StructField("bucket", T.StringType())])
 
 
-def bucket_of(date: str | Column) -> Column:
+def year_buckets(bounds: list[int]) -> Buckets:
+    """Buckets for ascending year bounds: before the first, one per year, and the rest.
+
+    `year_buckets([2022, 2023, 2024, 2025])` gives the model's default layout.
+    """
+    first, last = bounds[0], bounds[-1]
+    out = [(None, first - 1, f"p{first - 1}")]
+    out += [(y, y, f"p{y}") for y in bounds[:-1]]
+    out.append((last, None, "pFuture"))
+    return tuple(out)
+
+
+def bucket_of(date: str | Column, buckets: Buckets = YEAR_BUCKETS) -> Column:
     """The claim-year bucket of a date."""
     year = F.year(date)
     out = None
-    for low, high, name in YEAR_BUCKETS:
+    for low, high, name in buckets:
         cond = F.lit(True)
         if low is not None:
             cond = cond & (year >= low)
@@ -44,18 +58,20 @@ def bucket_of(date: str | Column) -> Column:
     return out
 
 
-def buckets_for_range(start: dt.date | str, end: dt.date | str) -> list[str]:
+def buckets_for_range(start: dt.date | str, end: dt.date | str,
+                      buckets: Buckets = YEAR_BUCKETS) -> list[str]:
     """Names of the buckets whose years intersect [start, end]."""
     first = dt.date.fromisoformat(str(start)).year
     last = dt.date.fromisoformat(str(end)).year
     names = []
-    for low, high, name in YEAR_BUCKETS:
+    for low, high, name in buckets:
         if (high is None or first <= high) and (low is None or last >= low):
             names.append(name)
     return names
 
 
-def write_bucketed_claims(claims: DataFrame, location: str, mode: str = "append") -> None:
+def write_bucketed_claims(claims: DataFrame, location: str, mode: str = "append",
+                          buckets: Buckets = YEAR_BUCKETS) -> None:
     """Write claims rows partitioned by claim-year bucket.
 
     Rows are range-partitioned on (claim_date, claim_id), so each task writes a
@@ -63,7 +79,7 @@ def write_bucketed_claims(claims: DataFrame, location: str, mode: str = "append"
     across tasks; each file is sorted by claim date for row-group skipping.
     """
     (claims.select(*S.CLAIMS.fieldNames())
-     .withColumn("bucket", bucket_of("claim_date"))
+     .withColumn("bucket", bucket_of("claim_date", buckets))
      .repartitionByRange("claim_date", "claim_id")
      .sortWithinPartitions("claim_date", "claim_id")
      .write.mode(mode).partitionBy("bucket").parquet(location))
@@ -75,10 +91,10 @@ def read_bucketed_claims(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_claims_range(spark: SparkSession, location: str, start: dt.date | str,
-                      end: dt.date | str) -> DataFrame:
+                      end: dt.date | str, buckets: Buckets = YEAR_BUCKETS) -> DataFrame:
     """Claims rows with claim_date in [start, end], opening only the matching buckets."""
     rows = read_bucketed_claims(spark, location).where(
-        F.col("bucket").isin(buckets_for_range(start, end))
+        F.col("bucket").isin(buckets_for_range(start, end, buckets))
         & F.col("claim_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     return rows.select(*S.CLAIMS.fieldNames())
 

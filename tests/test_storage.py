@@ -25,6 +25,11 @@ def test_bucket_boundaries(spark):
     assert B.buckets_for_range("2023-03-01", "2023-05-31") == ["p2023"]
     assert B.buckets_for_range("2021-06-01", "2022-02-01") == ["p2021", "p2022"]
     assert B.buckets_for_range("2024-12-31", "2026-01-01") == ["p2024", "pFuture"]
+    assert B.year_buckets([2022, 2023, 2024, 2025]) == B.YEAR_BUCKETS
+    older = B.year_buckets([1997, 1998, 1999, 2000])
+    got = [r["b"] for r in df.select(B.bucket_of("d", older).alias("b")).collect()]
+    assert got[:3] == ["pFuture", "pFuture", "pFuture"]
+    assert B.buckets_for_range("1996-01-01", "1997-06-01", older) == ["p1996", "p1997"]
 
 
 def test_history_load_keeps_every_row_and_range_read_prunes(spark, scratch):
