@@ -100,10 +100,21 @@ FLAG_COLUMNS = ("flag_id", "claim_id", "claim_date", "flag_reason", "risk_score"
                 "reviewed_by", "review_outcome")
 
 
-def new_flags(scored: DataFrame, existing_flags: DataFrame, now: dt.datetime | str) -> DataFrame:
-    """One flag per flagged candidate, with new ids above the largest existing flag_id."""
+def _largest(ids: DataFrame | int, column: str) -> Column | int:
+    """The largest existing id: given directly, or the max over a table (0 if empty)."""
+    if isinstance(ids, int):
+        return ids
+    return ids.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
+
+
+def new_flags(scored: DataFrame, existing_flags: DataFrame | int,
+              now: dt.datetime | str) -> DataFrame:
+    """One flag per flagged candidate, with new ids above the largest existing flag_id.
+
+    `existing_flags` is the flag table, or its largest flag_id when known.
+    """
     flagged = scored.where(F.col("flagged"))
-    base = existing_flags.agg(F.coalesce(F.max("flag_id"), F.lit(0))).scalar()
+    base = _largest(existing_flags, "flag_id")
     numbered = row_number_by(flagged, [F.col("claim_id").asc(), F.col("claim_date").asc()],
                              "_n")
     return numbered.select(
@@ -137,16 +148,17 @@ def mark_suspected(claims: DataFrame, flags: DataFrame) -> DataFrame:
     ).drop("_hit")
 
 
-def audit_rows(changed: DataFrame, existing_log: DataFrame, now: dt.datetime | str,
+def audit_rows(changed: DataFrame, existing_log: DataFrame | int, now: dt.datetime | str,
                changed_by: str = S.DEFAULT_CHANGED_BY) -> DataFrame:
     """Audit records for rows whose status changed from one non-null value to another.
 
     `changed` has the new row plus `_old_status`; approved amount and
-    resolution date are unchanged by a status-only update.
+    resolution date are unchanged by a status-only update. `existing_log` is
+    the audit table, or its largest log_id when known.
     """
     rows = changed.where(F.col("_old_status").isNotNull() & F.col("status").isNotNull()
                          & (F.col("_old_status") != F.col("status")))
-    base = existing_log.agg(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
+    base = _largest(existing_log, "log_id")
     numbered = row_number_by(rows, [F.col("claim_id").asc(), F.col("claim_date").asc()], "_n")
     return numbered.select(
         (base + F.col("_n")).cast("bigint").alias("log_id"),

@@ -104,25 +104,38 @@ def claims_intake(spark: SparkSession, t: Tables, store: str,
 
 def fraud_check_run(spark: SparkSession, t: Tables, store: str,
                     now: dt.datetime | str, run_id: str | None = None,
-                    job: str = "fraud_check_run") -> DataFrame:
+                    job: str = "fraud_check_run", largest_ids: tuple[int, int] | None = None,
+                    ) -> DataFrame:
     """The weekly fraud run, published as one run.
 
     Writes the new flags, a new claims snapshot with flagged claims marked
     Fraud Suspected, the audit rows of the status changes and a completion row;
     the manifest entry written last makes the run visible. Returns the new
-    flags (with claim_date) read from the run.
+    flags (with claim_date) read from the run. The summary also records the
+    largest flag and log ids so far; a caller that knows them passes
+    `largest_ids` instead of having the flag and audit tables scanned.
     """
     run_id = run_id or new_run_id(now)
     run_dir = f"{store}/fraud_runs/run={run_id}"
+    if largest_ids is None:
+        largest_ids = (
+            t.fraud_flags.agg(F.coalesce(F.max("flag_id"), F.lit(0))).first()[0],
+            t.audit_log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0])
+    max_flag, max_log = largest_ids
     scored = FR.score(FR.scoring_candidates(t.claims, t.policies))
-    flags = stage(FR.new_flags(scored, t.fraud_flags, now), f"{run_dir}/new_flags")
+    flags = stage(FR.new_flags(scored, max_flag, now), f"{run_dir}/new_flags")
     marked = stage(FR.mark_suspected(distinct_claims(t.claims), flags), f"{run_dir}/_marked")
     B.write_bucketed_claims(marked.select(*S.CLAIMS.fieldNames()), f"{run_dir}/claims",
                             mode="overwrite")
     write_table(flags.select(*S.FRAUD_FLAGS.fieldNames()), f"{run_dir}/fraud_flags")
-    write_table(FR.audit_rows(marked, t.audit_log, now), f"{run_dir}/audit_log")
-    summary = flags.agg(F.count(F.lit(1)).cast("bigint").alias("flagged")).select(
-        F.lit(str(now)).cast("timestamp_ntz").alias("run_at"), "flagged")
+    audit = stage(FR.audit_rows(marked, max_log, now), f"{run_dir}/audit_log")
+    counts = flags.agg(F.count(F.lit(1)).cast("bigint").alias("flagged"),
+                       F.max("flag_id").alias("_f"))
+    summary = counts.select(
+        F.lit(str(now)).cast("timestamp_ntz").alias("run_at"), "flagged",
+        F.coalesce(F.col("_f"), F.lit(max_flag)).cast("bigint").alias("max_flag_id"),
+        F.coalesce(audit.agg(F.max("log_id")).scalar(), F.lit(max_log)).cast("bigint")
+        .alias("max_log_id"))
     write_table(summary, f"{run_dir}/summary")
     record_run(spark, store, job, run_id, now, run_dir)
     return flags.select(*FR.FLAG_COLUMNS)

@@ -40,7 +40,8 @@ def start_fraud_stream(spark: SparkSession, claims: DataFrame, t: Tables, store:
     """Start incremental fraud runs; `t` supplies policies and the starting flags and audit log.
 
     The manifest lists one row per finished run (never per claim), so reading
-    it on the driver stays small.
+    it on the driver stays small; the first run takes its id bases from `t`,
+    later runs from the previous run's summary.
     """
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         run_id = f"batch-{batch_id:012d}"
@@ -48,23 +49,21 @@ def start_fraud_stream(spark: SparkSession, claims: DataFrame, t: Tables, store:
         if any(r["run_id"] == run_id for r in runs):
             return
         arrived = distinct_claims(batch)
-        flags, audit = t.fraud_flags, t.audit_log
+        largest = None
         if runs:
             latest = runs[0]["location"]
             stored = B.read_bucketed_claims(spark, f"{latest}/claims").select(
                 *S.CLAIMS.fieldNames())
             arrived = arrived.join(stored.select(*S.CLAIM_KEY), list(S.CLAIM_KEY), "left_anti")
             claims_now = stored.unionByName(arrived)
-            for r in runs:
-                flags = flags.unionByName(
-                    spark.read.schema(S.FRAUD_FLAGS).parquet(f"{r['location']}/fraud_flags"))
-                audit = audit.unionByName(
-                    spark.read.schema(S.AUDIT_LOG).parquet(f"{r['location']}/audit_log"))
+            # The latest run's summary carries the largest ids so far, so no
+            # earlier run's flags or audit rows are read again.
+            summary = spark.read.parquet(f"{latest}/summary").first()
+            largest = (summary["max_flag_id"], summary["max_log_id"])
         else:
             claims_now = arrived
-        state = (t.with_table("claims", claims_now).with_table("fraud_flags", flags)
-                 .with_table("audit_log", audit))
-        J.fraud_check_run(spark, state, store, now, run_id=run_id, job=JOB)
+        J.fraud_check_run(spark, t.with_table("claims", claims_now), store, now,
+                          run_id=run_id, job=JOB, largest_ids=largest)
 
     writer = (claims.writeStream.foreachBatch(run_batch)
               .option("checkpointLocation", f"{store}/_checkpoints/fraud"))
