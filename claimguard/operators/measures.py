@@ -9,7 +9,6 @@ as a dashboard DIVIDE does.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -52,33 +51,28 @@ def claim_measures(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def measures(t: Tables, names: Sequence[str] = MEASURE_COLUMNS, by: Sequence[str] = (),
-             filters: Column | None = None) -> DataFrame:
+             filters: Column | None = None, policy_filters: Column | None = None) -> DataFrame:
     """Named claim measures under any grouping and filter, as a dashboard visual asks.
 
-    Grouping and filter columns may come from claims or from their policy
-    (policy_type, policy status and so on); claims are joined to their policy
-    only when a policy column is used. All requested measures share one
-    aggregate.
+    `filters` applies to claims columns and `policy_filters` to the claim's
+    policy; `by` may name columns of either. Claims are joined to their policy
+    (claims of unknown policies drop out) only when a policy column is grouped
+    on or filtered. All requested measures share one aggregate.
     """
     unknown = [n for n in names if n not in MEASURE_COLUMNS]
     if unknown:
         raise ValueError(f"unknown measures: {unknown}")
     claims = _measure_claims(t)
-    policy_cols = [c for c in t.policies.columns if c not in claims.columns]
-    wanted = set(by) | (set() if filters is None else set(_referenced(filters)))
-    used = [c for c in policy_cols if c in wanted]
-    if used:
-        claims = claims.join(t.policies.select("policy_id", *used), "policy_id")
+    policy_by = [c for c in by if c not in claims.columns]
+    if policy_by or policy_filters is not None:
+        policies = t.policies if policy_filters is None else t.policies.where(policy_filters)
+        extra = [c for c in policies.columns if c not in claims.columns]
+        claims = claims.join(policies.select("policy_id", *extra), "policy_id")
     if filters is not None:
         claims = claims.where(filters)
     return claim_measures(claims, by).select(*by, *names)
 
 
-def _referenced(condition: Column) -> list[str]:
-    """Column names a filter mentions, read from its SQL text."""
-    return re.findall(r"[A-Za-z_][A-Za-z0-9_]*", str(condition))
-
-
 def _measure_claims(t: Tables) -> DataFrame:
     return distinct_claims(t.claims, "policy_id", "claim_type", "claim_amount",
                            "approved_amount", "status")

@@ -224,7 +224,7 @@ def test_measures_under_grouping_and_filters(spark):
     for r in full.collect():
         assert got[r["policy_type"]]["total_claims"] == r["n"]
         assert abs(got[r["policy_type"]]["fraud_rate_pct"] - 100.0 * r["f"] / r["n"]) < 1e-9
-    auto = measures(t, ["total_claims"], filters=F.col("policy_type") == "Auto").first()
+    auto = measures(t, ["total_claims"], policy_filters=F.col("policy_type") == "Auto").first()
     assert auto["total_claims"] == got["Auto"]["total_claims"]
     empty = measures(t, ["total_claims", "fraud_rate_pct", "payout_ratio_pct"],
                      filters=F.col("claim_amount") < 0).first()
