@@ -50,7 +50,7 @@ def exclusive_prefix_sum(df: DataFrame, order: Sequence[Column], weight: str,
               .withColumn(out, F.col("_offset") + F.col("_local")))
     if total:
         result = result.withColumnRenamed("_all", total)
-    return result.drop("_range", "_local", "_offset", "_all")
+    return result.drop(*[c for c in ("_range", "_local", "_offset", "_all") if c != total])
 
 
 def rank_by(df: DataFrame, value: str, out: str, descending: bool = True,
@@ -59,7 +59,9 @@ def rank_by(df: DataFrame, value: str, out: str, descending: bool = True,
 
     Rows are first reduced to one row per distinct value with its row count
     (partial aggregation, no skew), ranks are computed over the distinct values
-    in parallel ranges, and joined back on the value. Ties are never broken.
+    in parallel ranges, and joined back on the value. Rows with a null value,
+    often the largest group, take the rank after the last value directly
+    instead of meeting the join on one key. Ties are never broken.
     """
     key = F.col(value)
     sort = key.desc_nulls_last() if descending else key.asc_nulls_last()
@@ -69,8 +71,11 @@ def rank_by(df: DataFrame, value: str, out: str, descending: bool = True,
     ranked = exclusive_prefix_sum(values, [sort], "_rows", "_before")
     ranked = ranked.select(F.col(value).alias("_value"),
                            (F.col("_before") + 1).cast("int").alias(out))
-    return (df.join(ranked, df[value].eqNullSafe(ranked["_value"]), "inner")
-            .drop("_value"))
+    null_rank = ranked.where(F.col("_value").isNull()).agg(F.max(out)).scalar()
+    known = df.where(key.isNotNull()).join(
+        ranked.where(F.col("_value").isNotNull()), key == F.col("_value")).drop("_value")
+    missing = df.where(key.isNull()).withColumn(out, null_rank.cast("int"))
+    return known.unionByName(missing)
 
 
 def row_number_by(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
