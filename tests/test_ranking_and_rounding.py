@@ -80,3 +80,28 @@ def test_lag_and_numbering_within_groups_match_windows(spark):
     numbered = row_number_within(df, ["g"], [F.col("seq").asc()], "n")
     got = lagged.join(numbered.select("seq", "n"), "seq").select("g", "seq", "v", "prev_v", "n")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    import os
+    from claimguard.operators import analytics as A
+    from claimguard.operators import fraud as FR
+    from claimguard.sources.tables import load_tables
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    builds = {
+        "leaderboard": lambda t: A.risk_leaderboard(t),
+        "quartiles": lambda t: A.policy_risk_quartiles(t),
+        "velocity": lambda t: A.claim_velocity(t),
+        "flags": lambda t: FR.fraud_check(t, "2025-01-05 02:00:00").flags,
+    }
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
+    try:
+        for partitions in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            t = load_tables(spark, folder)
+            results[partitions] = {name: sorted(map(tuple, build(t).collect()), key=repr)
+                                   for name, build in builds.items()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results["3"] == results["13"]
