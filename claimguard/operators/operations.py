@@ -6,6 +6,8 @@
   how the flags naming it were reviewed, to tune points and the threshold.
 * `policy_claim_gaps`: claims dated outside their policy's term and other
   impossible date orders, as a data-quality list beside the integrity checks.
+* `repeat_claimants`: customers whose claims, across all their policies,
+  follow each other closely: a customer-level form of claim velocity.
 
 All three aggregate with partial aggregation first; the hot intake adjuster
 and the hot policy never meet a join as many rows.
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from claimguard import schema as S
 from claimguard.functions.exprs import exact_round_ratio, sql_round_ratio
 from claimguard.operators.fraud import DEFAULT_RULES, score_claims
+from claimguard.operators.ranking import lag_by
 from claimguard.sources.tables import Tables, distinct_claims
 
 # Age bands of an open claim, in days since its claim date: (label, first day, last day).
@@ -126,6 +129,32 @@ def policy_claim_gaps(t: Tables) -> DataFrame:
         F.col("_i.days_off").cast("int").alias("days_off"))
 
 
+def repeat_claimants(t: Tables, within_days: int = 30) -> DataFrame:
+    """Per customer with claims: claims, how many came within `within_days` of the
+    customer's previous claim (any policy), the shortest gap and the last claim date.
+
+    A customer's claims are ordered by (claim_date, claim_id); the previous
+    claim comes from `lag_by`, so the fleet customer's many claims are not one
+    task.
+    """
+    claims = distinct_claims(t.claims, "policy_id").join(
+        t.policies.select("policy_id", "customer_id"), "policy_id").join(
+        t.customers.select("customer_id"), "customer_id")
+    ordered = lag_by(claims, ["customer_id"],
+                     [F.col("claim_date").asc(), F.col("claim_id").asc()], ["claim_date"])
+    gap = F.datediff("claim_date", "prev_claim_date")
+    per_customer = ordered.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count_if(gap <= within_days).alias("close_repeats"),
+        F.min(gap).alias("shortest_gap_days"),
+        F.max("claim_date").alias("last_claim_date"))
+    names = t.customers.select("customer_id", "full_name")
+    return per_customer.join(names, "customer_id").select(
+        "customer_id", "full_name", F.col("claims").cast("bigint"),
+        F.col("close_repeats").cast("bigint"), F.col("shortest_gap_days").cast("int"),
+        "last_claim_date")
+
+
 ADJUSTER_BACKLOG_SQL = """
 WITH c AS (SELECT DISTINCT * FROM claims),
 o AS (SELECT *, DATE '2025-01-01' - claim_date AS age FROM c
@@ -185,3 +214,18 @@ SELECT r.rule, CAST(r.points AS INTEGER) AS points, r.reason,
          AS confirmed_rate_pct
 FROM rules r JOIN f USING (rule)
 """
+
+REPEAT_CLAIMANTS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM claims),
+j AS (SELECT p.customer_id, c.claim_id, c.claim_date,
+             lag(c.claim_date) OVER (PARTITION BY p.customer_id
+                                     ORDER BY c.claim_date, c.claim_id) AS prev_date
+      FROM c JOIN policies p ON p.policy_id = c.policy_id
+      JOIN customers cu ON cu.customer_id = p.customer_id)
+SELECT j.customer_id, cu.full_name, count(*) AS claims,
+       count(*) FILTER (WHERE claim_date - prev_date <= 30) AS close_repeats,
+       CAST(min(claim_date - prev_date) AS INTEGER) AS shortest_gap_days,
+       max(claim_date) AS last_claim_date
+FROM j JOIN customers cu ON cu.customer_id = j.customer_id
+GROUP BY j.customer_id, cu.full_name
+"""

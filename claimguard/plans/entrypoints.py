@@ -259,6 +259,10 @@ def policy_claim_gaps(spark: SparkSession, path: str) -> DataFrame:
     return O.policy_claim_gaps(load_tables(spark, path))
 
 
+def repeat_claimants(spark: SparkSession, path: str) -> DataFrame:
+    return O.repeat_claimants(load_tables(spark, path), 30)
+
+
 # Storage: year buckets, intake and exports.
 
 def claims_history_load(spark: SparkSession, path: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pytest
 from claimguard.operators import analytics as A
 from claimguard.operators import fraud as FR
 from claimguard.operators import integrity as IG
+from claimguard.operators import operations as O
 from claimguard.operators import reports as R
 from claimguard.sources.tables import load_tables
 from fixtures import adjuster, claim, customer, flag, policy, tables
@@ -61,6 +62,7 @@ CASES = {
     "executive_dashboard": (lambda t: R.executive_dashboard(t), R.EXECUTIVE_DASHBOARD_SQL),
     "score_claims": (lambda t: FR.score_claims(t), FR.SCORE_CLAIMS_SQL),
     "check_unique": (IG.check_unique, IG.CHECK_UNIQUE_SQL),
+    "repeat_claimants": (lambda t: O.repeat_claimants(t, 30), O.REPEAT_CLAIMANTS_SQL),
 }
 
 
