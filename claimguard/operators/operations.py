@@ -8,6 +8,8 @@
   impossible date orders, as a data-quality list beside the integrity checks.
 * `repeat_claimants`: customers whose claims, across all their policies,
   follow each other closely: a customer-level form of claim velocity.
+* `adjuster_workload_balance`: each adjuster's caseload against the median of
+  adjusters with the same specialization, to plan reassignment.
 
 All three aggregate with partial aggregation first; the hot intake adjuster
 and the hot policy never meet a join as many rows.
@@ -155,6 +157,31 @@ def repeat_claimants(t: Tables, within_days: int = 30) -> DataFrame:
         "last_claim_date")
 
 
+def adjuster_workload_balance(t: Tables, overload_ratio: float = 1.5) -> DataFrame:
+    """Each adjuster's cases against the median caseload of their specialization.
+
+    Cases are distinct claims rows with the adjuster's id (partial aggregation
+    absorbs the intake pool); idle adjusters count 0 and take part in the
+    median. The median runs over the adjuster roster, which is small and fixed,
+    per specialization (a null specialization is its own group).
+    """
+    cases = distinct_claims(t.claims, "adjuster_id").where(
+        F.col("adjuster_id").isNotNull()).groupBy("adjuster_id").agg(
+        F.count(F.lit(1)).alias("_cases"))
+    roster = t.adjusters.select("adjuster_id", F.col("full_name").alias("adjuster_name"),
+                                "specialization")
+    loads = roster.join(cases, "adjuster_id", "left").withColumn(
+        "cases", F.coalesce("_cases", F.lit(0)).cast("bigint"))
+    medians = loads.groupBy(F.col("specialization").alias("_spec")).agg(
+        F.median(F.col("cases").cast("double")).alias("specialization_median"))
+    out = loads.join(medians, F.col("specialization").eqNullSafe(F.col("_spec")))
+    ratio = F.try_divide(F.col("cases").cast("double"), F.col("specialization_median"))
+    return out.select(
+        "adjuster_id", "adjuster_name", "specialization", "cases",
+        F.col("specialization_median").cast("double"), ratio.alias("load_ratio"),
+        (ratio > overload_ratio).alias("overloaded"))
+
+
 ADJUSTER_BACKLOG_SQL = """
 WITH c AS (SELECT DISTINCT * FROM claims),
 o AS (SELECT *, DATE '2025-01-01' - claim_date AS age FROM c
@@ -229,3 +256,19 @@ SELECT j.customer_id, cu.full_name, count(*) AS claims,
 FROM j JOIN customers cu ON cu.customer_id = j.customer_id
 GROUP BY j.customer_id, cu.full_name
 """
+
+ADJUSTER_WORKLOAD_BALANCE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM claims),
+n AS (SELECT adjuster_id, count(*) AS cases FROM c WHERE adjuster_id IS NOT NULL GROUP BY 1),
+l AS (SELECT a.adjuster_id, a.full_name AS adjuster_name, a.specialization,
+             coalesce(n.cases, 0) AS cases
+      FROM adjusters a LEFT JOIN n ON n.adjuster_id = a.adjuster_id),
+m AS (SELECT specialization, median(CAST(cases AS DOUBLE)) AS specialization_median
+      FROM l GROUP BY specialization)
+SELECT l.adjuster_id, l.adjuster_name, l.specialization, l.cases, m.specialization_median,
+       CASE WHEN m.specialization_median = 0 THEN NULL
+            ELSE l.cases / m.specialization_median END AS load_ratio,
+       CASE WHEN m.specialization_median = 0 THEN NULL
+            ELSE l.cases / m.specialization_median > 1.5 END AS overloaded
+FROM l JOIN m ON l.specialization IS NOT DISTINCT FROM m.specialization
+"""

@@ -259,6 +259,10 @@ def policy_claim_gaps(spark: SparkSession, path: str) -> DataFrame:
     return O.policy_claim_gaps(load_tables(spark, path))
 
 
+def adjuster_workload_balance(spark: SparkSession, path: str) -> DataFrame:
+    return O.adjuster_workload_balance(load_tables(spark, path), 1.5)
+
+
 def repeat_claimants(spark: SparkSession, path: str) -> DataFrame:
     return O.repeat_claimants(load_tables(spark, path), 30)
 

@@ -90,6 +90,8 @@ CASES = {
     "fraud_rule_hit_rates": (O.fraud_rule_hit_rates, O.FRAUD_RULE_HIT_RATES_SQL),
     "policy_claim_gaps": (O.policy_claim_gaps, O.POLICY_CLAIM_GAPS_SQL),
     "repeat_claimants": (lambda t: O.repeat_claimants(t, 30), O.REPEAT_CLAIMANTS_SQL),
+    "adjuster_workload_balance": (lambda t: O.adjuster_workload_balance(t, 1.5),
+                                  O.ADJUSTER_WORKLOAD_BALANCE_SQL),
     "claims_history_buckets": (
         lambda t: B.bucket_summary(t.claims.withColumn("bucket", B.bucket_of("claim_date"))),
         B.CLAIMS_HISTORY_LOAD_SQL),
