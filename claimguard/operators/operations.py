@@ -11,8 +11,9 @@
 * `adjuster_workload_balance`: each adjuster's caseload against the median of
   adjusters with the same specialization, to plan reassignment.
 
-All three aggregate with partial aggregation first; the hot intake adjuster
-and the hot policy never meet a join as many rows.
+Each aggregates with partial aggregation first, so the hot intake adjuster
+and the hot policy never meet a join as many rows; per-customer ordering goes
+through global row numbers rather than a per-customer task.
 """
 
 from __future__ import annotations
