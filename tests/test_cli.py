@@ -17,3 +17,16 @@ def test_report_and_job_commands(spark, scratch):
     store = os.path.join(scratch, "store")
     assert cli.main(["integrity", "--tables", folder, "--store", store]) == 0
     assert J.completed_runs(spark, store, "integrity_report").count() == 1
+
+
+def test_export_and_history_commands(spark, scratch):
+    from claimguard.sources import buckets as B
+    from claimguard.sources import export as X
+    folder = data_dir("sf0.001")
+    out = os.path.join(scratch, "export")
+    assert cli.main(["export", "--tables", folder, "--out", out, "--format", "csv"]) == 0
+    assert {r["format"] for r in X.published_rows(spark, out).collect()} == {"csv"}
+    store = os.path.join(scratch, "store")
+    assert cli.main(["history-load", "--tables", folder, "--store", store]) == 0
+    assert B.read_bucketed_claims(spark, f"{store}/claims").count() == spark.read.parquet(
+        os.path.join(folder, "claims.parquet")).count()
