@@ -20,7 +20,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Documents that the classifier, trained on the table `labels`, finds good."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").selectExpr(
         "doc_id", "quality AS label")
-    weights = quality_classifier.train(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
+    weights = quality_classifier.train(docs, labels)
     return docs.where(quality_classifier.score(docs["text"], weights, spark) >= 0.5)
 
 
