@@ -40,3 +40,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = after
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
+
+
+def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For nodes (node, id): (node, component_id), the smallest id of the nodes reachable by links.
+
+    Nodes are distinct bigints; each reaches itself. A null id gives way to others.
+    """
+    rooted = nodes.join(connected_components(links), "node", "left").select(
+        "node", "id", F.coalesce("root", "node").alias("root"))
+    return rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root"
+                       ).select("node", "component_id")

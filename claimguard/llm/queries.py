@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimguard.llm import (bpe, mixing, personal_data, quality_classifier, quality_rules, simhash)
+from claimguard.llm import (bpe, embeddings, mixing, personal_data, quality_classifier,
+                            quality_rules, simhash, token_counts, warc)
+from claimguard.session import work_dir
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -84,3 +86,29 @@ def document_rules(spark: SparkSession, path: str) -> DataFrame:
     return quality_rules.judge(_table(spark, path, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", F.col("host").alias("source"), "host_kept")
+
+
+def archived_pages(spark: SparkSession, path: str) -> DataFrame:
+    """All pages, written to web archives and read back through their index."""
+    pages = _table(spark, path, "pages")
+    folder = work_dir(spark, "archives")
+    directory = warc.write(pages, folder)
+    wanted = pages.select(warc.sort_key(F.col("url")).alias("key"),
+                          F.coalesce("page_id", F.lit(warc.NO_ID)).alias("id"))
+    return warc.read(directory, folder, wanted).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Each vector's links to others at a cosine of 0.9 or more, and its group."""
+    return embeddings.near_duplicates(_table(spark, path, "embeddings"), least=0.9)
+
+
+def line_token_counts(spark: SparkSession, path: str, ranks: str | None = None) -> DataFrame:
+    """The tokens of every line of every document, one row a line.
+
+    `ranks` is the path of a rank file, byte_bpe_50k.tiktoken in the folder that
+    TOKENIZER_DIR names if not given.
+    """
+    return token_counts.by_line(_table(spark, path, "documents"), token_counts.read_ranks(
+        ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimguard.llm.components import connected_components
+from claimguard.llm.components import smallest_reachable
 from claimguard.llm.storage import saved
 
 SEED = 42
@@ -199,12 +199,10 @@ def group_near_duplicates(prints: DataFrame, distance: int) -> DataFrame:
     Equal fingerprints count as one, so copies cost nothing however many there are.
     Null doc_ids give way to others; a group of nulls alone has a null component_id.
     """
-    classes = saved(prints.groupBy("f").agg(F.min("doc_id").alias("first")), "fingerprints")
-    roots = connected_components(linked_fingerprints(classes.select("f"), distance))
-    rooted = classes.join(roots.withColumnRenamed("node", "f"), "f", "left").select(
-        "f", "first", F.coalesce("root", "f").alias("root"))
-    return rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root"
-                       ).select("f", "component_id")
+    classes = saved(prints.groupBy("f").agg(F.min("doc_id").alias("id")), "fingerprints")
+    links = linked_fingerprints(classes.select("f"), distance)
+    return smallest_reachable(classes.withColumnRenamed("f", "node"), links).withColumnRenamed(
+        "node", "f")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
