@@ -13,7 +13,6 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Pieces of text whose ids a worker remembers, and characters encoded at once.
-REMEMBERED = 600_000
-CHUNK = 16_000_000
+REMEMBERED = 400_000
+CHUNK = 8_000_000
 
 #: In a row of symbols: between two words, and where the right half of a merged pair was.
 GAP, GONE = -1, -2
@@ -51,6 +50,7 @@ class Codec:
         self.end = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self.tokens = {i: t for t, i in [*vocab.items(), *self.special.items()]}
+        # Ids are kept as the bytes of 32-bit integers, which take little room and join fast.
         letters = _byte_letters()
         self.inner = np.array([vocab[c] for c in letters])
         self.last = np.array([vocab[c + self.end] for c in letters])
@@ -61,8 +61,8 @@ class Codec:
         self.keys = keys[self.by_key]
         self.split = regex.compile("(" + "|".join(
             regex.escape(s) for s in sorted(self.special, key=len, reverse=True)) + ")")
-        self.known: dict[str, list[int]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, -1 for those that never merge."""
@@ -70,7 +70,7 @@ class Codec:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((self.keys[at] == keys) & (left >= 0), self.by_key[at], -1)
 
-    def merge(self, words: list[str]) -> list[list[int]]:
+    def merge(self, words: list[str]) -> list[bytes]:
         """The ids of each word, by one pass over the ranks for all the words."""
         if not words:
             return []
@@ -114,8 +114,8 @@ class Codec:
             index(np.concatenate((ahead[ahead >= 0], at)))
 
         left_over = symbols >= 0
-        ends = np.cumsum(left_over)[breaks].tolist()
-        ids = symbols[left_over].tolist()
+        ends = (4 * np.cumsum(left_over)[breaks]).tolist()
+        ids = symbols[left_over].astype(np.int32).tobytes()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     @staticmethod
@@ -138,7 +138,7 @@ class Codec:
             return [p for p in _SPACE.split(plain) if p]
         return plain.split()
 
-    def encode(self, texts: Iterable[str | None]) -> list[list[int]]:
+    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for a null or empty one."""
         split = [self._pieces(t or "") for t in texts]
         known, words = self.known, self.words
@@ -149,15 +149,15 @@ class Codec:
         parts = {p: [p] if p.isalpha() else _WORD.findall(p) for p in new}
         fresh = sorted({w for found in parts.values() for w in found}.difference(words))
         words.update(zip(fresh, self.merge(fresh)))
-        known.update((s, [i]) for s, i in self.special.items())
-        known.update((p, words[found[0]] if len(found) == 1 else [
-            i for w in found for i in words[w]]) for p, found in parts.items())
-        return [list(chain.from_iterable(map(known.__getitem__, pieces))) for pieces in split]
+        known.update((s, np.int32(i).tobytes()) for s, i in self.special.items())
+        known.update((p, b"".join(map(words.__getitem__, found)))
+                     for p, found in parts.items())
+        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype=np.int32)
+                for pieces in split]
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens of `ids`, one space between them."""
-        tokens = self.tokens
-        return " ".join([tokens[i] for i in ids])
+        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -190,26 +190,35 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
+def _batch(schema: T.StructType, part: pa.RecordBatch, **new: pa.Array) -> pa.RecordBatch:
+    names = schema.names
+    return pa.RecordBatch.from_arrays([new[n] if n in new else part[n] for n in names], names)
+
+
+def encode(docs: DataFrame, vocabulary: str, decoded: bool = False) -> DataFrame:
     """Add `ids`, the token ids of the whole `text`, in place of any column of that name.
 
-    `vocabulary` is the content of the tokenizer file (see `read_vocabulary`).
+    `vocabulary` is the content of the tokenizer file (see `read_vocabulary`). With
+    `decoded`, also add what the ids stand for, as `decode` does.
     """
-    schema = _with_columns(docs, [T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
+    new = [T.StructField("ids", T.ArrayType(T.IntegerType(), False))]
+    schema = _with_columns(docs, new + [T.StructField("decoded", T.StringType())] * decoded)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encoded(batches):
         codec = _worker_codec(shared.value)
         for part in (p for batch in batches for p in _slices(batch, "text")):
-            ids = pa.array(codec.encode(part["text"].to_pylist()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [ids if name == "ids" else part[name] for name in schema.names], schema.names)
+            found = codec.encode(part["text"].to_pylist())
+            ids = pa.ListArray.from_arrays(
+                np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
+            back = {"decoded": pa.array(map(codec.decode, found), pa.string())} if decoded else {}
+            yield _batch(schema, part, ids=ids, **back)
 
     return docs.mapInArrow(encoded, schema)
 
 
 def decode(rows: DataFrame, vocabulary: str) -> DataFrame:
-    """Add `decoded`, the text that `ids` stand for, in place of any column of that name."""
+    """Add `decoded`, the text that `ids` stand for ("" for null), in place of any such column."""
     schema = _with_columns(rows, [T.StructField("decoded", T.StringType())])
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -218,10 +227,7 @@ def decode(rows: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = pa.array([codec.decode(ids.values.to_pylist() if ids.is_valid else ())
-                                  for ids in part["ids"]], pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [texts if name == "decoded" else part[name] for name in schema.names],
-                    schema.names)
+                yield _batch(schema, part, decoded=pa.array([codec.decode(
+                    np.array(ids.as_py() or (), dtype=np.int64)) for ids in part["ids"]], pa.string()))
 
     return rows.mapInArrow(decoded, schema)

@@ -74,8 +74,8 @@ def bpe_round_trip(spark: SparkSession, path: str, vocabulary: str | None = None
     """
     definition = bpe.read_vocabulary(
         vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = bpe.encode(_table(spark, path, "documents").select("doc_id", "text"), definition)
-    return bpe.decode(encoded.drop("text"), definition).select(
+    return bpe.encode(_table(spark, path, "documents").select("doc_id", "text"), definition,
+                      decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -43,7 +43,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with `ids`, their tokens, and `decoded`, the text these stand for."""
     vocabulary = bpe.read_vocabulary(
         os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.encode(docs, vocabulary, decoded=True)
 
 
 STAGES = [
