@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Pieces of text whose ids a worker remembers, and characters encoded at once.
-REMEMBERED = 400_000
-CHUNK = 8_000_000
+REMEMBERED = 250_000
+CHUNK = 2_000_000
 
 #: In a row of symbols: between two words, and where the right half of a merged pair was.
 GAP, GONE = -1, -2
