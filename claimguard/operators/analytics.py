@@ -185,14 +185,29 @@ _QUARTILE_COLUMNS = ("policy_id", "policy_type", "coverage_amount", "premium_amo
                      "num_claims", "total_claimed", "total_approved", "claim_to_coverage_pct")
 
 
+def _ratio_digits(df: DataFrame) -> DataFrame:
+    """Add the claimed-to-coverage ratio as _d0, _d1, _d2: its whole part, then 13 digits each.
+
+    Long division of cents. Two ratios that differ do so within these digits, which a
+    single decimal of Spark's precision can't hold.
+    """
+    df = df.withColumns({
+        "_rest": F.expr("CAST(total_claimed * 100 AS DECIMAL(38, 0))"),
+        "_cover": F.expr("CAST(nullif(coverage_amount, 0) * 100 AS DECIMAL(38, 0))")})
+    for k in range(3):
+        df = df.withColumn(f"_d{k}", F.expr("_rest DIV _cover")).withColumn(
+            "_rest", F.expr("CAST((_rest % _cover) * 10000000000000 AS DECIMAL(38, 0))"))
+    return df
+
+
 def policy_risk_quartiles(t: Tables) -> DataFrame:
     """Every policy's claimed-to-coverage ratio cut into four equal tiles.
 
     The order is the exact ratio descending, null ratios last, then policy_id;
     tiles are numbered in parallel ranges of that order.
     """
-    base = _policy_claim_totals(t)
-    order = [F.col("_ratio").desc_nulls_last(), F.col("policy_id").asc()]
+    base = _ratio_digits(_policy_claim_totals(t))
+    order = [*[F.col(f"_d{k}").desc_nulls_last() for k in range(3)], F.col("policy_id").asc()]
     tiled = ntile_by(base, order, 4, "risk_quartile")
     return tiled.select(*_QUARTILE_COLUMNS, "risk_quartile",
                         _risk_label("risk_quartile").alias("risk_label"))
@@ -203,14 +218,20 @@ def policy_risk_quartiles_approx(t: Tables, accuracy: int = 10000) -> DataFrame:
 
     One aggregate estimates the ratio at the quarter positions of the order;
     each policy's tile is then the number of cut points it falls behind, a
-    map-only step. Equal ratios always share a tile and null ratios get tile 4.
+    map-only step. Equal ratios always share a tile, that of their middle position
+    where they span a cut point, and null ratios get tile 4.
     """
     base = _policy_claim_totals(t)
     key = F.coalesce(-F.col("_ratio").cast("double"), F.lit(float("inf")))
-    cuts = base.agg(F.percentile_approx(key, [0.25, 0.5, 0.75], accuracy).alias("c")).scalar()
-    k = F.coalesce(-F.col("_ratio").cast("double"), F.lit(float("inf")))
-    tile = (F.lit(1) + (k > cuts[0]).cast("int") + (k > cuts[1]).cast("int")
-            + (k > cuts[2]).cast("int"))
+    cuts = base.agg(F.percentile_approx(key, [0.25, 0.5, 0.75], accuracy)).first()[0] or []
+    tile = F.lit(1)
+    for c in cuts:
+        tile += (key > c).cast("int")
+    for c in sorted(set(cuts)):
+        before, equal, n = base.agg(F.count_if(key < c), F.count_if(key == c),
+                                    F.count(F.lit(1))).first()
+        middle = before + (equal + 1) // 2
+        tile = F.when(key == c, -(-4 * middle // n)).otherwise(tile)
     tile = F.when(F.col("_ratio").isNull(), F.lit(4)).otherwise(tile)
     return base.withColumn("risk_quartile", tile.cast("int")).select(
         *_QUARTILE_COLUMNS, "risk_quartile", _risk_label("risk_quartile").alias("risk_label"))

@@ -217,8 +217,9 @@ def link_queue_and_profiles(queue: DataFrame, profiles: DataFrame, t: Tables,
 
 
 def cross_filter_records(t: Tables, state: str = "Norvalen") -> DataFrame:
-    """The kept records when customers are filtered by state (trimmed, any case)."""
-    kept = cross_filter(t, customers=F.lower(F.trim(F.col("state"))) == state.strip().lower())
+    """The kept records when customers are filtered by state (any case, outer white space ignored)."""
+    trimmed = F.regexp_replace("state", r"^\s+|\s+$", "")
+    kept = cross_filter(t, customers=F.lower(trimmed) == state.strip().lower())
     null_date = F.lit(None).cast("date")
     return (kept.customers.select(F.lit("customers").alias("table_name"),
                                   F.col("customer_id").alias("record_id"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from claimguard import schema as S
 from claimguard.operators.ranking import row_number_by, row_number_within
+from claimguard.session import work_dir
 from claimguard.sources.tables import Tables, distinct_claims
 
 
@@ -54,14 +55,17 @@ def scoring_candidates(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Open claims rows with their policy's coverage, start date and claim count.
 
     The claim count covers every distinct claims row of the policy, open or
-    not. It is one aggregate per policy (partial aggregation absorbs hot
-    policies) joined back, instead of a self-join or a per-policy window.
+    not. What the rules need of a policy is written first, one row each, so claims
+    meet it in a single join, whose hot policies Spark can split over tasks.
     """
     rows = distinct_claims(claims, "policy_id", "claim_amount", "status")
     counts = rows.groupBy("policy_id").agg(F.count(F.lit(1)).alias("claim_count"))
     open_rows = rows.where(F.col("status").isin(list(S.OPEN_STATUSES)))
     pol = policies.select("policy_id", "coverage_amount", "start_date")
-    return open_rows.join(pol, "policy_id").join(counts, "policy_id")
+    facts, folder = pol.join(counts, "policy_id"), work_dir(claims.sparkSession, "policy-facts")
+    facts.write.parquet(f"{folder}/rows")
+    return open_rows.join(
+        claims.sparkSession.read.schema(facts.schema).parquet(f"{folder}/rows"), "policy_id")
 
 
 def score(candidates: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
@@ -222,9 +226,7 @@ def fraud_check(t: Tables, now: dt.datetime | str, rules: Sequence[Rule] = DEFAU
     audit = audit_rows(marked, t.audit_log, now)
     snapshot = marked.select(*t.claims.columns)
     summary = flags.agg(F.count(F.lit(1)).alias("flagged")).select(
-        _as_ts(now).alias("run_at"), F.col("flagged").cast("bigint"),
-        F.concat(F.lit("Fraud flagging complete. Timestamp: "),
-                 F.date_format(_as_ts(now), "yyyy-MM-dd HH:mm:ss")).alias("result"))
+        _as_ts(now).alias("run_at"), F.col("flagged").cast("bigint"))
     return FraudRun(flags=flags, claims=snapshot, audit=audit, summary=summary)
 
 

@@ -148,15 +148,18 @@ def _orphans(t: Tables) -> DataFrame:
 
 
 def _found(parent: DataFrame, key: str, flag: str) -> DataFrame:
-    """The distinct non-null keys of a parent table, marked as found."""
-    return parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn(
-        flag, F.lit(True))
+    """The non-null keys of a parent table, marked as found.
+
+    Repeated keys may stay: they only repeat violations, which are made distinct at
+    the end. Removing them here would keep Spark from splitting a hot key in the join.
+    """
+    return parent.select(key).where(F.col(key).isNotNull()).withColumn(flag, F.lit(True))
 
 
 def _row_checks(t: Tables) -> DataFrame:
     """Not-null, domain and foreign-key violations, one pass over each table.
 
-    Each child row is left-joined to the distinct keys of its parents, then
+    Each child row is left-joined to the keys of its parents, then
     every column check of the row (including "no parent found") is evaluated
     together and exploded into violation rows.
     """

@@ -17,6 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from claimguard.operators import reports as R
 from claimguard.plans import dashboard as PD
 from claimguard.plans import entrypoints as E
 from claimguard.plans import jobs as J
@@ -61,8 +62,14 @@ def _parser() -> argparse.ArgumentParser:
     command("export", "publish the reporting views and base tables", out="--out").add_argument(
         "--format", default="parquet", choices=X.FORMATS)
     command("dashboard", "recompute and publish every dashboard dataset", out="--out")
+    for name in ("export", "dashboard"):
+        sub.choices[name].add_argument("--as-of", default=dt.date.today().isoformat(),
+                                       help="date that days open count to (default: today)")
     report = command("report", "run one report and write it as Parquet", out="--out")
     report.add_argument("name", choices=REPORTS)
+    report.add_argument("--start", help="claims_summary: first claim date")
+    report.add_argument("--end", help="claims_summary: last claim date (default: today)")
+    report.add_argument("--policy-type", help="claims_summary: one policy type (default: all)")
     return parser
 
 
@@ -82,11 +89,16 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "integrity":
         result = J.integrity_check(spark, t, args.store)
     elif args.command == "export":
-        result = X.export_reports(spark, t, args.out, args.format)
+        result = X.export_reports(spark, t, args.out, args.format, args.as_of)
     elif args.command == "dashboard":
-        result = PD.dashboard_refresh(spark, t, args.out)
+        result = PD.dashboard_refresh(spark, t, args.out, args.as_of)
     else:
-        getattr(E, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        if args.name == "claims_summary" and args.start:
+            rows = R.claims_summary(t, args.start, args.end or dt.date.today().isoformat(),
+                                    args.policy_type)
+        else:
+            rows = getattr(E, args.name)(spark, args.tables)
+        rows.write.mode("overwrite").parquet(args.out)
         result = spark.read.parquet(args.out)
     print(f"{args.command}: {result.count()} rows")
     return 0

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,6 +75,26 @@ def completed_runs(spark: SparkSession, store: str, job: str) -> DataFrame:
             .where(F.col("job") == job).orderBy(F.col("run_at").desc(), F.col("run_id").desc()))
 
 
+def finished_locations(spark: SparkSession, store: str, job: str) -> list[str]:
+    """Where a job's finished runs lie, in the order of their run ids; none in a new store."""
+    try:
+        runs = completed_runs(spark, store, job).select("run_id", "location").collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [r["location"] for r in sorted(runs)]
+
+
+def intake_claims(spark: SparkSession, store: str) -> DataFrame:
+    """The claims that finished intake runs accepted; each claim id was accepted once."""
+    found = finished_locations(spark, store, "claims_intake")
+    schema = T.StructType(S.CLAIMS.fields)
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{run}/accepted" for run in found])
+
+
 def claims_history_load(spark: SparkSession, claims: DataFrame, store: str,
                         buckets: B.Buckets = B.YEAR_BUCKETS) -> DataFrame:
     """Load the claim history into claim-year buckets; returns rows per bucket.
@@ -88,16 +109,23 @@ def claims_history_load(spark: SparkSession, claims: DataFrame, store: str,
 
 def claims_intake(spark: SparkSession, t: Tables, store: str,
                   now: dt.datetime | str | None = None) -> DataFrame:
-    """Admit submissions: append accepted claims by year bucket, quarantine rejects.
+    """Admit submissions: accepted claims by year bucket, rejects in quarantine.
 
-    Returns the decision per distinct claim_id, read from the written run.
+    All outputs lie under the run's own folder and count once the run is in the
+    manifest, so a run that breaks off leaves nothing behind and a history load leaves
+    them alone. Claims that an earlier run accepted are not decided again. Returns the
+    decision per distinct claim_id, read from the written run.
     """
     run_id = new_run_id(now)
     run_dir = f"{store}/intake/run={run_id}"
-    decisions = stage(IN.admit_submissions(t.claim_submissions, t.policies, t.adjusters),
-                      f"{run_dir}/decisions")
-    B.write_bucketed_claims(IN.accepted_claims(decisions), f"{store}/claims", mode="append")
-    write_table(IN.quarantined(decisions), f"{store}/claims_quarantine", mode="append")
+    known = intake_claims(spark, store).select("claim_id")
+    new = t.claim_submissions.join(known, "claim_id", "left_anti").select(
+        t.claim_submissions.columns)
+    decisions = stage(IN.admit_submissions(new, t.policies, t.adjusters), f"{run_dir}/decisions")
+    accepted = IN.accepted_claims(decisions)
+    write_table(accepted.select(*S.CLAIMS.fieldNames()), f"{run_dir}/accepted")
+    B.write_bucketed_claims(accepted, f"{run_dir}/claims", mode="overwrite")
+    write_table(IN.quarantined(decisions), f"{run_dir}/quarantine")
     record_run(spark, store, "claims_intake", run_id, now or dt.datetime.now(), run_dir)
     return decisions.select(*IN.DECISION_COLUMNS)
 
@@ -105,7 +133,7 @@ def claims_intake(spark: SparkSession, t: Tables, store: str,
 def fraud_check_run(spark: SparkSession, t: Tables, store: str,
                     now: dt.datetime | str, run_id: str | None = None,
                     job: str = "fraud_check_run", largest_ids: tuple[int, int] | None = None,
-                    ) -> DataFrame:
+                    earlier: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The weekly fraud run, published as one run.
 
     Writes the new flags, a new claims snapshot with flagged claims marked
@@ -114,6 +142,10 @@ def fraud_check_run(spark: SparkSession, t: Tables, store: str,
     flags (with claim_date) read from the run. The summary also records the
     largest flag and log ids so far; a caller that knows them passes
     `largest_ids` instead of having the flag and audit tables scanned.
+
+    A run that continues others gets `earlier`, the claims they saw and the flags they
+    raised, and `t.claims` as they arrived. It then adds what one run over all claims
+    would have given beyond theirs.
     """
     run_id = run_id or new_run_id(now)
     run_dir = f"{store}/fraud_runs/run={run_id}"
@@ -123,10 +155,20 @@ def fraud_check_run(spark: SparkSession, t: Tables, store: str,
             t.audit_log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0])
     max_flag, max_log = largest_ids
     scored = FR.score(FR.scoring_candidates(t.claims, t.policies))
+    if earlier:
+        scored = scored.join(earlier[1].select(*S.CLAIM_KEY), list(S.CLAIM_KEY), "left_anti")
     flags = stage(FR.new_flags(scored, max_flag, now), f"{run_dir}/new_flags")
-    marked = stage(FR.mark_suspected(distinct_claims(t.claims), flags), f"{run_dir}/_marked")
-    B.write_bucketed_claims(marked.select(*S.CLAIMS.fieldNames()), f"{run_dir}/claims",
-                            mode="overwrite")
+    rows, suspects = distinct_claims(t.claims), flags.select("claim_id")
+    if earlier:
+        suspects = suspects.unionByName(earlier[1].select("claim_id"))
+    B.write_bucketed_claims(FR.mark_suspected(rows, suspects).select(*S.CLAIMS.fieldNames()),
+                            f"{run_dir}/claims", mode="overwrite")
+    changed = rows.join(suspects, "claim_id", "left_semi")
+    if earlier:
+        audited = earlier[0].select(*S.CLAIM_KEY).join(
+            earlier[1].select("claim_id"), "claim_id", "left_semi")
+        changed = changed.join(audited, list(S.CLAIM_KEY), "left_anti")
+    marked = FR.mark_suspected(changed, suspects)
     write_table(flags.select(*S.FRAUD_FLAGS.fieldNames()), f"{run_dir}/fraud_flags")
     audit = stage(FR.audit_rows(marked, max_log, now), f"{run_dir}/audit_log")
     counts = flags.agg(F.count(F.lit(1)).cast("bigint").alias("flagged"),

@@ -4,9 +4,8 @@ Each micro-batch adds the arrived claims to the stored claims and runs the
 weekly fraud check over everything stored so far, not just the batch: a new
 claim can push an older open claim of the same policy over the threshold.
 Every run is published as one fraud run keyed by its batch id; a batch whose
-run is already in the manifest is skipped, so a replay adds nothing. A claim
-that gets flagged becomes Fraud Suspected and is never a candidate again, so
-no claim row is flagged twice.
+run is already in the manifest is skipped, so a replay adds nothing. A claims row
+that an earlier run flagged is no candidate any more, so none is flagged twice.
 """
 
 from __future__ import annotations
@@ -14,56 +13,45 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimguard import schema as S
-from claimguard.operators import fraud as FR
 from claimguard.plans import jobs as J
-from claimguard.sources import buckets as B
 from claimguard.sources.tables import Tables, distinct_claims
 
 JOB = "fraud_check_stream"
-
-
-def _runs(spark: SparkSession, store: str) -> list:
-    try:
-        return J.completed_runs(spark, store, JOB).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
+FLAGS = ("flag_id bigint, claim_id bigint, claim_date date, flag_reason string, "
+         "risk_score decimal(5,2), flagged_at timestamp_ntz, reviewed_by bigint, "
+         "review_outcome string")
 
 
 def start_fraud_stream(spark: SparkSession, claims: DataFrame, t: Tables, store: str,
                        now: dt.datetime | str, available_now: bool = True) -> StreamingQuery:
     """Start incremental fraud runs; `t` supplies policies and the starting flags and audit log.
 
-    The manifest lists one row per finished run (never per claim), so reading
-    it on the driver stays small; the first run takes its id bases from `t`,
-    later runs from the previous run's summary.
+    The manifest lists one row per finished run (never per claim), so reading it on
+    the driver stays small; the first run takes its id bases from `t`, later runs from
+    the summary of the last batch. Claims are kept as they arrived, so every run
+    decides as one run over all of them would.
     """
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         run_id = f"batch-{batch_id:012d}"
-        runs = _runs(spark, store)
-        if any(r["run_id"] == run_id for r in runs):
+        runs = J.finished_locations(spark, store, JOB)
+        here = f"{store}/fraud_runs/run={run_id}"
+        if here in runs:
             return
-        arrived = distinct_claims(batch)
-        largest = None
+        arrived, largest, earlier = distinct_claims(batch).select(*S.CLAIMS.fieldNames()), None, None
         if runs:
-            latest = runs[0]["location"]
-            stored = B.read_bucketed_claims(spark, f"{latest}/claims").select(
-                *S.CLAIMS.fieldNames())
-            arrived = arrived.join(stored.select(*S.CLAIM_KEY), list(S.CLAIM_KEY), "left_anti")
-            claims_now = stored.unionByName(arrived)
-            # The latest run's summary carries the largest ids so far, so no
-            # earlier run's flags or audit rows are read again.
-            summary = spark.read.parquet(f"{latest}/summary").first()
+            stored = spark.read.schema(S.CLAIMS).parquet(*[f"{run}/arrived" for run in runs])
+            arrived = arrived.join(stored.select(*S.CLAIM_KEY), list(S.CLAIM_KEY), "left_anti"
+                                   ).select(*S.CLAIMS.fieldNames())
+            summary = spark.read.parquet(f"{runs[-1]}/summary").first()
             largest = (summary["max_flag_id"], summary["max_log_id"])
-        else:
-            claims_now = arrived
-        J.fraud_check_run(spark, t.with_table("claims", claims_now), store, now,
-                          run_id=run_id, job=JOB, largest_ids=largest)
+            earlier = (stored, stream_flags(spark, store))
+        arrived = J.stage(arrived, f"{here}/arrived")
+        J.fraud_check_run(
+            spark, t.with_table("claims", stored.unionByName(arrived) if runs else arrived), store,
+            now, run_id=run_id, job=JOB, largest_ids=largest, earlier=earlier)
 
     writer = (claims.writeStream.foreachBatch(run_batch)
               .option("checkpointLocation", f"{store}/_checkpoints/fraud"))
@@ -73,15 +61,7 @@ def start_fraud_stream(spark: SparkSession, claims: DataFrame, t: Tables, store:
 
 def stream_flags(spark: SparkSession, store: str) -> DataFrame:
     """All flags raised by the finished runs, with the claim date of the flagged row."""
-    locations = [r["location"] for r in _runs(spark, store)]
-    if not locations:
-        return spark.createDataFrame([], "flag_id bigint, claim_id bigint, claim_date date, "
-                                         "flag_reason string, risk_score decimal(5,2), "
-                                         "flagged_at timestamp_ntz, reviewed_by bigint, "
-                                         "review_outcome string")
-    frames = [spark.read.parquet(f"{loc}/new_flags").select(*FR.FLAG_COLUMNS)
-              for loc in locations]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.withColumn("risk_score", F.col("risk_score").cast("decimal(5,2)"))
+    runs = J.finished_locations(spark, store, JOB)
+    if not runs:
+        return spark.createDataFrame([], FLAGS)
+    return spark.read.schema(FLAGS).parquet(*[f"{run}/new_flags" for run in runs])

@@ -77,3 +77,26 @@ def test_hot_keys_keep_results_exact(skewed, name):
     folder, t = skewed
     build, sql = CASES[name]
     assert_same_rows(build(t), sql, folder)
+
+
+def test_a_hot_policy_is_split_in_the_scoring_join(spark, scratch):
+    # Made-up claims: one policy has nearly all of them, in many files.
+    rows = [claim(i, 1 if i % 50 else 2 + i // 50, amount=i % 97 + 1) for i in range(6000)]
+    t = tables(spark, [customer(1)], [policy(i, 1) for i in range(1, 130)], rows)
+    t.claims.repartition(16).write.parquet(f"{scratch}/claims")
+    t = t.with_table("claims", spark.read.schema(t.claims.schema).parquet(f"{scratch}/claims"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        scored = FR.score_claims(t)
+        scored.collect()
+        assert "skew=true" in scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -51,14 +51,26 @@ def test_intake_accepts_plus_rejects_equal_distinct_ids(spark, scratch):
     decisions = J.claims_intake(spark, t, scratch)
     distinct_ids = t.claim_submissions.select("claim_id").distinct().count()
     assert decisions.count() == distinct_ids
-    accepted = B.read_bucketed_claims(spark, f"{scratch}/claims")
-    quarantine = spark.read.parquet(f"{scratch}/claims_quarantine")
+    run = J.finished_locations(spark, scratch, "claims_intake")[0]
+    accepted = B.read_bucketed_claims(spark, f"{run}/claims")
+    quarantine = spark.read.parquet(f"{run}/quarantine")
     assert accepted.count() + quarantine.count() == distinct_ids
     assert accepted.where("status <> 'Pending' OR approved_amount <> 0 "
                           "OR resolution_date IS NOT NULL").count() == 0
     assert quarantine.where("reason IS NULL").count() == 0
 
 
+def test_intake_twice_and_a_history_load_keep_every_claim_once(spark, scratch):
+    t = load_tables(spark, data_dir("odd"))
+    J.claims_intake(spark, t, scratch, "2025-01-02 00:00:00")
+    once = J.intake_claims(spark, scratch).count()
+    J.claims_intake(spark, t, scratch, "2025-01-01 00:00:00")
+    J.claims_history_load(spark, t.claims, scratch)
+    after = J.intake_claims(spark, scratch)
+    assert after.count() == after.select("claim_id").distinct().count() == once > 0
+    assert B.read_bucketed_claims(spark, f"{scratch}/claims").count() == t.claims.count()
+
+
 def test_intake_reasons_in_order(spark):
     from claimguard.operators.intake import admit_submissions
     ts = dt.datetime(2024, 3, 1, 9, 0)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from claimguard.operators import fraud as FR
 from claimguard.operators import intake as IN
 from claimguard.operators import updates as UP
+from claimguard.plans import jobs as J
+from claimguard.sources import buckets as B
 from claimguard.sources.tables import load_tables, stream_table
 from claimguard.streaming import audit as SA
 from claimguard.streaming import fraud as SF
@@ -109,3 +111,36 @@ def test_audit_stream_in_one_batch_matches_sql(spark, scratch):
     SA.start_audit_stream(spark, stream_table(spark, folder, "claim_updates"), t.claims,
                           t.audit_log, store).awaitTermination()
     assert_same_rows(SA.audit_state(spark, store), SA.CLAIM_AUDIT_STREAM_SQL, folder)
+
+
+def test_fraud_stream_with_a_claim_id_on_two_dates_equals_one_run(spark, scratch):
+    t = load_tables(spark, data_dir("sf0.001"))
+    first = FR.fraud_check(t, "2025-01-05 02:00:00").flags.orderBy("flag_id").first()
+    row = t.claims.where((F.col("claim_id") == first["claim_id"])
+                         & (F.col("claim_date") == first["claim_date"])).limit(1)
+    # Made up for the test: the flagged claim filed again a day and two days later.
+    again = row.withColumn("claim_date", F.date_add("claim_date", 1))
+    late = row.withColumn("claim_date", F.date_add("claim_date", 2))
+    rest = t.claims.unionByName(again)
+    t = t.with_table("claims", rest.unionByName(late))
+    store = os.path.join(scratch, "store")
+    # The last batch brings the late row; run times go backwards.
+    for part, now in ((rest, "2025-01-05 02:00:00"), (late, "2025-01-01 02:00:00")):
+        folder = os.path.join(scratch, "src", "claims.parquet")
+        part.coalesce(1).write.mode("append").parquet(folder)
+        SF.start_fraud_stream(spark, stream_table(spark, os.path.join(scratch, "src"), "claims", 9),
+                              t, store, now).awaitTermination()
+    once = os.path.join(scratch, "once")
+    J.fraud_check_run(spark, t, once, "2025-01-05 02:00:00")
+    key = ["claim_id", "claim_date"]
+    run = J.finished_locations(spark, once, "fraud_check_run")[0]
+    runs = J.finished_locations(spark, store, SF.JOB)
+    assert len(runs) == 2
+    assert _same(SF.stream_flags(spark, store).select(*key),
+                 spark.read.parquet(f"{run}/new_flags").select(*key))
+    status = [*key, "status"]
+    assert _same(B.read_bucketed_claims(spark, f"{runs[-1]}/claims").select(*status),
+                 B.read_bucketed_claims(spark, f"{run}/claims").select(*status))
+    change = ["record_id", "old_value", "new_value"]
+    assert _same(spark.read.parquet(*[f"{r}/audit_log" for r in runs]).select(*change),
+                 spark.read.parquet(f"{run}/audit_log").select(*change))
