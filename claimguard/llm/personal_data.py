@@ -41,7 +41,7 @@ def _mod97(match: Column) -> Column:
         return F.when(c >= "A", (rest * 100 + F.ascii(c) - 55) % 97).otherwise(
             (rest * 10 + F.ascii(c) - 48) % 97)
 
-    return F.aggregate(F.split(moved, "(?!^)"), F.lit(0), step) == 1
+    return F.aggregate(F.split(moved, "(?!^|$)"), F.lit(0), step) == 1
 
 
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]|)"

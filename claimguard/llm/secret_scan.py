@@ -58,7 +58,7 @@ def _class(c: Column) -> Column:
 def features(found: DataFrame, words: list[str]) -> DataFrame:
     """Add the forest's features to rows (value, before)."""
     value, before = F.col("value"), F.lower("before")
-    kinds = F.transform(F.split(value, "(?!^)"), _class)
+    kinds = F.transform(F.split(value, "(?!^|$)"), _class)
     turns = let(kinds, lambda k: F.size(F.filter(
         k, lambda x, i: (i > 0) & (F.get(k, i - 1) != x))))
     parts = F.split(F.lower(value), "[^a-z]+")
