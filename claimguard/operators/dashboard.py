@@ -4,7 +4,8 @@ Each visual is restated as the table that feeds it: the executive cards and
 charts, the fraud-investigation queue with its bands and slicers, the
 customer page's tiers, scatter, top list and detail table, and the trend
 page's monthly series. The page-to-page links become `cross_filter`, which
-narrows customers, policies and claims by id.
+narrows customers, policies and claims by id. Datasets built on the customer
+profile, the queue or the executive view take a stored one in its place.
 """
 
 from __future__ import annotations
@@ -28,6 +29,11 @@ from claimguard.sources.tables import Tables, distinct_claims
 DEFAULT_AS_OF = "2025-01-01"
 
 
+def _profile(t: Tables, profile: DataFrame | None) -> DataFrame:
+    """The customer profile: a stored one if given, else computed from the tables."""
+    return customer_360(t) if profile is None else profile
+
+
 def kpi_cards(t: Tables) -> DataFrame:
     """Total claims, claimed amount, fraud rate and revenue at risk, with a rate band."""
     k = kpi_measures(t)
@@ -37,10 +43,10 @@ def kpi_cards(t: Tables) -> DataFrame:
                     "revenue_at_risk_eur", band.alias("rate_band"))
 
 
-def policy_type_overview(t: Tables) -> DataFrame:
+def policy_type_overview(t: Tables, executive: DataFrame | None = None) -> DataFrame:
     """Claims, payout and fraud cases by policy type over Active policies."""
-    return executive_dashboard(t).select("policy_type", "total_claims", "total_payout_eur",
-                                         "fraud_cases")
+    executive = executive_dashboard(t) if executive is None else executive
+    return executive.select("policy_type", "total_claims", "total_payout_eur", "fraud_cases")
 
 
 def fraud_rate_by_policy_type(t: Tables) -> DataFrame:
@@ -60,9 +66,10 @@ def _band(score: Column) -> Column:
     return F.when(score >= 85, "RED").when(score >= 70, "AMBER")
 
 
-def queue_with_bands(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+def queue_with_bands(t: Tables, as_of=DEFAULT_AS_OF,
+                     queue: DataFrame | None = None) -> DataFrame:
     """The queue table as shown: eight columns and a colour band on the risk score."""
-    q = investigation_queue(t, as_of)
+    q = investigation_queue(t, as_of) if queue is None else queue
     return q.select("claim_id", "customer_name", "policy_type", "claim_amount", "risk_score",
                     "flag_reason", "days_open", "assigned_adjuster",
                     _band(F.col("risk_score")).alias("band"))
@@ -85,30 +92,31 @@ def filter_queue(t: Tables, as_of=DEFAULT_AS_OF, outcomes: Sequence[str] | None
     return q
 
 
-def risk_tier_breakdown(t: Tables) -> DataFrame:
+def risk_tier_breakdown(t: Tables, profile: DataFrame | None = None) -> DataFrame:
     """Customers and lifetime claimed amount per customer risk tier."""
-    return customer_360(t).groupBy("customer_risk_tier").agg(
+    return _profile(t, profile).groupBy("customer_risk_tier").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.sum("lifetime_claimed_eur").cast("decimal(22,2)").alias("lifetime_claimed_eur"))
 
 
-def risk_gauge(t: Tables, as_of=DEFAULT_AS_OF, target: int = 70) -> DataFrame:
+def risk_gauge(t: Tables, as_of=DEFAULT_AS_OF, target: int = 70,
+               queue: DataFrame | None = None, profile: DataFrame | None = None) -> DataFrame:
     """Mean queue risk score against its target, beside the count of high-risk customers."""
-    m = risk_measures(t, as_of)
+    m = risk_measures(t, as_of, queue, profile)
     return m.select("avg_risk_score", F.lit(target).cast("int").alias("target"),
                     (F.col("avg_risk_score") > target).alias("above_target"),
                     "high_risk_customers")
 
 
-def claims_vs_risk_points(t: Tables) -> DataFrame:
+def claims_vs_risk_points(t: Tables, profile: DataFrame | None = None) -> DataFrame:
     """One scatter point per customer: claim count, top risk score and amount claimed."""
-    return customer_360(t).select("customer_id", "full_name", "total_claims",
+    return _profile(t, profile).select("customer_id", "full_name", "total_claims",
                                   "highest_risk_score", "lifetime_claimed_eur")
 
 
-def claims_vs_risk_fit(t: Tables) -> DataFrame:
+def claims_vs_risk_fit(t: Tables, profile: DataFrame | None = None) -> DataFrame:
     """Least-squares line of top risk score on claim count over customers with a score."""
-    pts = claims_vs_risk_points(t).where(F.col("highest_risk_score").isNotNull()).select(
+    pts = claims_vs_risk_points(t, profile).where(F.col("highest_risk_score").isNotNull()).select(
         F.col("total_claims").cast("double").alias("x"),
         F.col("highest_risk_score").cast("double").alias("y"))
     fit = pts.agg(
@@ -123,9 +131,9 @@ def claims_vs_risk_fit(t: Tables) -> DataFrame:
         F.when(degenerate, None).otherwise(F.col("intercept")).cast("double").alias("intercept"))
 
 
-def top_customers(t: Tables, n: int = 10) -> DataFrame:
+def top_customers(t: Tables, n: int = 10, profile: DataFrame | None = None) -> DataFrame:
     """The n customers with the highest lifetime claimed amount (a distributed top-n)."""
-    top = (customer_360(t).where(F.col("lifetime_claimed_eur").isNotNull())
+    top = (_profile(t, profile).where(F.col("lifetime_claimed_eur").isNotNull())
            .orderBy(F.col("lifetime_claimed_eur").desc(), F.col("customer_id").asc())
            .limit(n))
     # At most n rows remain, so numbering them in one ordered window is cheap.
@@ -134,9 +142,9 @@ def top_customers(t: Tables, n: int = 10) -> DataFrame:
                       "customer_id", "full_name", "lifetime_claimed_eur")
 
 
-def customer_detail(t: Tables) -> DataFrame:
+def customer_detail(t: Tables, profile: DataFrame | None = None) -> DataFrame:
     """The customer page's detail table."""
-    return customer_360(t).select("customer_id", "full_name", "city", "total_policies",
+    return _profile(t, profile).select("customer_id", "full_name", "city", "total_policies",
                                   "total_claims", "lifetime_claimed_eur", "fraud_flags_count",
                                   "customer_risk_tier")
 

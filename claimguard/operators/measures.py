@@ -89,11 +89,17 @@ def kpi_measures_by_type(t: Tables) -> DataFrame:
     return claim_measures(claims, ["policy_type", "claim_type"])
 
 
-def risk_measures(t: Tables, as_of="2025-01-01") -> DataFrame:
-    """Mean queue risk score and the number of customers whose top score is 80 or more."""
-    queue_avg = investigation_queue(t, as_of).agg(
+def risk_measures(t: Tables, as_of="2025-01-01", queue: DataFrame | None = None,
+                  profile: DataFrame | None = None) -> DataFrame:
+    """Mean queue risk score and the number of customers whose top score is 80 or more.
+
+    A stored queue or customer profile is read in place of computing it.
+    """
+    queue = investigation_queue(t, as_of) if queue is None else queue
+    profile = customer_360(t) if profile is None else profile
+    queue_avg = queue.agg(
         F.avg(F.col("risk_score").cast("double"))).scalar()
-    high = customer_360(t).agg(F.count_if(F.col("highest_risk_score") >= 80)).scalar()
+    high = profile.agg(F.count_if(F.col("highest_risk_score") >= 80)).scalar()
     return t.spark.range(1).select(
         queue_avg.alias("avg_risk_score"), high.cast("bigint").alias("high_risk_customers"))
 

@@ -22,17 +22,34 @@ def _parallelism(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _add_offsets(local: DataFrame, totals: DataFrame, out: str,
+                 total: str | None = None) -> DataFrame:
+    """Add `out`: `_local` plus the totals of all ranges before the row's own.
+
+    `totals` has one row (_range, _total) for each range. With `total`, also add the
+    sum over all ranges.
+    """
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_total").over(Window.partitionBy()).alias("_all"))
+    result = (local.join(F.broadcast(offsets), "_range")
+              .withColumn(out, F.col("_offset") + F.col("_local")))
+    if total:
+        result = result.withColumnRenamed("_all", total)
+    return result.drop("_range", "_local", "_offset", "_all")
+
+
 def exclusive_prefix_sum(df: DataFrame, order: Sequence[Column], weight: str,
-                         out: str, partitions: int | None = None,
-                         total: str | None = None) -> DataFrame:
+                         out: str, total: str | None = None) -> DataFrame:
     """Add `out`: the sum of `weight` over every row strictly before it in `order`.
 
     `order` must be a total order (add a unique tie-break) for the result to be
     deterministic. With `total`, also add the sum of `weight` over all rows,
     taken from the per-range totals rather than another pass over `df`.
     """
-    n = partitions or _parallelism(df)
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(_parallelism(df), *order).withColumn(
+        "_range", F.spark_partition_id())
     # Range bounds come from a sample whose outcome can vary between two
     # evaluations of the same plan, and both the per-range prefix sums and the
     # per-range totals must see one assignment of rows to ranges. A reliable
@@ -41,16 +58,25 @@ def exclusive_prefix_sum(df: DataFrame, order: Sequence[Column], weight: str,
     before = Window.partitionBy("_range").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
-    totals = ranged.groupBy("_range").agg(F.sum(weight).alias("_total"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_total").over(Window.partitionBy()).alias("_all"))
-    result = (local.join(F.broadcast(offsets), "_range")
-              .withColumn(out, F.col("_offset") + F.col("_local")))
-    if total:
-        result = result.withColumnRenamed("_all", total)
-    return result.drop(*[c for c in ("_range", "_local", "_offset", "_all") if c != total])
+    return _add_offsets(local, ranged.groupBy("_range").agg(F.sum(weight).alias("_total")),
+                        out, total)
+
+
+def count_before(df: DataFrame, order: Sequence[Column], out: str,
+                 total: str | None = None) -> DataFrame:
+    """Add `out`: the number of rows before each one in `order`, a total order.
+
+    The rows are sorted before the checkpoint, where a generated id keeps both their
+    range (its upper bits) and their place in it (the lower 33), so they are shuffled
+    only once. With `total`, also add the number of all rows.
+    """
+    placed = df.repartitionByRange(_parallelism(df), *order).sortWithinPartitions(
+        *order).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    local = placed.withColumns({
+        "_range": F.shiftright("_id", 33),
+        "_local": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}).drop("_id")
+    return _add_offsets(local, local.groupBy("_range").agg(F.count(F.lit(1)).alias("_total")),
+                        out, total)
 
 
 def rank_by(df: DataFrame, value: str, out: str, descending: bool = True,
@@ -80,16 +106,13 @@ def rank_by(df: DataFrame, value: str, out: str, descending: bool = True,
 
 def row_number_by(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
     """ROW_NUMBER over a total `order`, computed in parallel ranges."""
-    numbered = exclusive_prefix_sum(df.withColumn("_one", F.lit(1).cast("bigint")),
-                                    order, "_one", "_before")
-    return numbered.withColumn(out, F.col("_before") + 1).drop("_one", "_before")
+    return count_before(df, order, "_before").withColumn(out, F.col("_before") + 1).drop("_before")
 
 
 def ntile_by(df: DataFrame, order: Sequence[Column], tiles: int, out: str) -> DataFrame:
     """NTILE(tiles) over a total `order`: consecutive tiles whose sizes differ by
     at most one, earlier tiles taking the extra rows."""
-    numbered = exclusive_prefix_sum(df.withColumn("_one", F.lit(1).cast("bigint")), order,
-                                    "_one", "_before", total="_n").withColumn(
+    numbered = count_before(df, order, "_before", total="_n").withColumn(
         "_rn", F.col("_before") + 1)
     total = F.col("_n")
     q = F.floor(total / tiles)
@@ -97,7 +120,7 @@ def ntile_by(df: DataFrame, order: Sequence[Column], tiles: int, out: str) -> Da
     big = r * (q + 1)
     tile = (F.when(F.col("_rn") <= big, F.floor((F.col("_rn") - 1) / (q + 1)) + 1)
             .otherwise(r + F.floor((F.col("_rn") - big - 1) / q) + 1))
-    return numbered.withColumn(out, tile.cast("int")).drop("_rn", "_n", "_one", "_before")
+    return numbered.withColumn(out, tile.cast("int")).drop("_rn", "_n", "_before")
 
 
 def assign_ids(rows: DataFrame, existing: DataFrame, id_col: str,

@@ -27,8 +27,11 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
-    """Per claim_id, the values of its highest-seq update (one partial aggregate)."""
-    return distinct_updates(updates).groupBy("claim_id").agg(
+    """Per claim_id, the values of its highest-seq update (one partial aggregate).
+
+    Copies of an update carry equal values, so they need no removal first.
+    """
+    return updates.groupBy("claim_id").agg(
         F.max_by(F.struct(*_STATE), "seq").alias("_u"))
 
 

@@ -22,7 +22,10 @@ from claimguard.plans import dashboard as PD
 from claimguard.plans import entrypoints as E
 from claimguard.plans import jobs as J
 from claimguard.sources import export as X
-from claimguard.sources.tables import load_tables
+from claimguard.sources.tables import load_tables, stream_table
+from claimguard.streaming import audit as SA
+from claimguard.streaming import fraud as SF
+from claimguard.streaming import intake as SI
 
 # Reports runnable by name: every entry point that only reads the tables.
 REPORTS = (
@@ -65,6 +68,10 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("export", "dashboard"):
         sub.choices[name].add_argument("--as-of", default=dt.date.today().isoformat(),
                                        help="date that days open count to (default: today)")
+    command("intake-stream", "admit the submissions that arrived since the last start")
+    command("audit-stream", "audit the claim updates that arrived since the last start")
+    command("fraud-stream", "run the fraud check for the claims that arrived since the last start"
+            ).add_argument("--now", default=None, help="run time, ISO format (default: now)")
     report = command("report", "run one report and write it as Parquet", out="--out")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--start", help="claims_summary: first claim date")
@@ -73,6 +80,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_time(given: str | None) -> str:
+    return given or dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"claimguard-{args.command}").getOrCreate()
@@ -82,8 +93,19 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "intake":
         result = J.claims_intake(spark, t, args.store)
     elif args.command == "fraud-run":
-        now = args.now or dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
-        result = J.fraud_check_run(spark, t, args.store, now)
+        result = J.fraud_check_run(spark, t, args.store, _run_time(args.now))
+    elif args.command == "intake-stream":
+        SI.start_intake_stream(spark, stream_table(spark, args.tables, "claim_submissions"),
+                               t.policies, t.adjusters, args.store).awaitTermination()
+        result = SI.intake_decisions(spark, args.store, SI.decision_schema(spark))
+    elif args.command == "audit-stream":
+        SA.start_audit_stream(spark, stream_table(spark, args.tables, "claim_updates"), t.claims,
+                              t.audit_log, args.store).awaitTermination()
+        result = SA.audit_state(spark, args.store)
+    elif args.command == "fraud-stream":
+        SF.start_fraud_stream(spark, stream_table(spark, args.tables, "claims"), t, args.store,
+                              _run_time(args.now)).awaitTermination()
+        result = SF.stream_flags(spark, args.store)
     elif args.command == "updates":
         result = J.claim_updates_apply(spark, t, args.store)
     elif args.command == "integrity":

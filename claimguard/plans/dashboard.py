@@ -32,36 +32,22 @@ def dashboard_refresh(spark: SparkSession, t: Tables, folder: str,
     profile = spark.read.parquet(f"{folder}/base/customer_360")
     queue = spark.read.parquet(f"{folder}/base/investigation_queue")
     executive = spark.read.parquet(f"{folder}/base/executive_dashboard")
-    band = F.when(F.col("risk_score") >= 85, "RED").when(F.col("risk_score") >= 70, "AMBER")
     pages = publish_datasets(spark, {
         # Executive page.
         "kpi_cards": lambda: D.kpi_cards(t),
-        "policy_type_overview": lambda: executive.select(
-            "policy_type", "total_claims", "total_payout_eur", "fraud_cases"),
+        "policy_type_overview": lambda: D.policy_type_overview(t, executive),
         "fraud_rate_by_policy_type": lambda: D.fraud_rate_by_policy_type(t),
+        "last_month_fraud": lambda: M.last_month_fraud(t),
         # Fraud investigation page.
-        "queue_with_bands": lambda: queue.select(
-            "claim_id", "customer_name", "policy_type", "claim_amount", "risk_score",
-            "flag_reason", "days_open", "assigned_adjuster", band.alias("band")),
+        "queue_with_bands": lambda: D.queue_with_bands(t, as_of, queue),
         "high_risk_queue": lambda: queue.where(F.col("risk_score") >= 80),
-        "risk_gauge": lambda: spark.range(1).select(
-            queue.agg(F.avg(F.col("risk_score").cast("double"))).scalar().alias("avg_risk_score"),
-            F.lit(70).alias("target"),
-            profile.agg(F.count_if(F.col("highest_risk_score") >= 80)).scalar()
-            .alias("high_risk_customers"),
-        ).withColumn("above_target", F.col("avg_risk_score") > 70),
+        "risk_gauge": lambda: D.risk_gauge(t, as_of, queue=queue, profile=profile),
         # Customer page.
-        "risk_tier_breakdown": lambda: profile.groupBy("customer_risk_tier").agg(
-            F.count(F.lit(1)).alias("customers"),
-            F.sum("lifetime_claimed_eur").alias("lifetime_claimed_eur")),
-        "claims_vs_risk_points": lambda: profile.select(
-            "customer_id", "full_name", "total_claims", "highest_risk_score",
-            "lifetime_claimed_eur"),
-        "top_customers": lambda: profile.where(F.col("lifetime_claimed_eur").isNotNull())
-        .orderBy(F.col("lifetime_claimed_eur").desc(), "customer_id").limit(10),
-        "customer_detail": lambda: profile.select(
-            "customer_id", "full_name", "city", "total_policies", "total_claims",
-            "lifetime_claimed_eur", "fraud_flags_count", "customer_risk_tier"),
+        "risk_tier_breakdown": lambda: D.risk_tier_breakdown(t, profile),
+        "claims_vs_risk_points": lambda: D.claims_vs_risk_points(t, profile),
+        "claims_vs_risk_fit": lambda: D.claims_vs_risk_fit(t, profile),
+        "top_customers": lambda: D.top_customers(t, profile=profile),
+        "customer_detail": lambda: D.customer_detail(t, profile),
         # Trend page.
         "monthly_claim_counts": lambda: D.monthly_claim_counts(t),
         "claimed_vs_approved": lambda: D.claimed_vs_approved(t),
@@ -120,11 +106,13 @@ DASHBOARD_REFRESH_SQL = _count_rows_sql(
      ("kpi_cards", f"({D.KPI_CARDS_SQL})"),
      ("policy_type_overview", f"({D.POLICY_TYPE_OVERVIEW_SQL})"),
      ("fraud_rate_by_policy_type", f"({D.FRAUD_RATE_BY_POLICY_TYPE_SQL})"),
+     ("last_month_fraud", f"({M.LAST_MONTH_FRAUD_SQL})"),
      ("queue_with_bands", f"({D.QUEUE_WITH_BANDS_SQL})"),
      ("high_risk_queue", f"(SELECT * FROM ({INVESTIGATION_QUEUE_SQL}) q WHERE risk_score >= 80)"),
      ("risk_gauge", f"({D.RISK_GAUGE_SQL})"),
      ("risk_tier_breakdown", f"({D.RISK_TIER_BREAKDOWN_SQL})"),
      ("claims_vs_risk_points", f"({D.CLAIMS_VS_RISK_POINTS_SQL})"),
+     ("claims_vs_risk_fit", f"({D.CLAIMS_VS_RISK_FIT_SQL})"),
      ("top_customers", f"({D.TOP_CUSTOMERS_SQL})"),
      ("customer_detail", f"({D.CUSTOMER_DETAIL_SQL})"),
      ("monthly_claim_counts", f"({D.MONTHLY_CLAIM_COUNTS_SQL})"),

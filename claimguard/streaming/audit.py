@@ -1,7 +1,7 @@
 """Auditing claim status changes as updates stream in.
 
 Updates may arrive in any order. The stream is a streaming aggregation keyed by
-claim_id whose state is the claim's update history (the list of its updates,
+claim_id whose state is the claim's update history (the set of its updates,
 plus the claim's status before the first update). In update mode, each batch
 emits the full history of every claim it touched; the claim's audit rows are
 then re-derived from that history in seq order with array functions, and
@@ -23,6 +23,9 @@ from claimguard.operators import updates as UP
 from claimguard.operators.fraud import status_json
 from claimguard.sources.tables import distinct_claims
 
+#: Bits of a log id that number the rows of one batch: a million million rows, 8 million batches.
+BATCH_BITS = 40
+
 
 def claim_seeds(claims: DataFrame) -> DataFrame:
     """Each claim's state before its first update: the row with the later claim_date."""
@@ -34,8 +37,9 @@ def claim_seeds(claims: DataFrame) -> DataFrame:
 
 
 def histories(updates: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The streaming per-claim history: seed values and the list of all its updates.
+    """The streaming per-claim history: seed values and the set of all its updates.
 
+    A re-delivered update is an exact copy, so it adds nothing to the state.
     Updates of claims absent from `seeds` are dropped by the stream-static join.
     """
     keyed = updates.join(seeds, "claim_id")
@@ -43,17 +47,16 @@ def histories(updates: DataFrame, seeds: DataFrame) -> DataFrame:
                     "changed_at")
     return keyed.groupBy("claim_id").agg(
         F.max(F.struct("seed_status", "seed_approved")).alias("seed"),
-        F.collect_list(step).alias("steps"))
+        F.collect_set(step).alias("steps"))
 
 
 def audit_rows_from_histories(touched: DataFrame) -> DataFrame:
     """Audit rows (without log_id) re-derived from full claim histories.
 
-    Steps are de-duplicated (a re-delivered update is an exact copy) and sorted
-    by seq, the struct's first field; each step's previous state is the step
+    Steps are sorted by seq, the struct's first field; each step's previous state is the step
     before it, or the seed for the first.
     """
-    steps = F.array_sort(F.array_distinct("steps"))
+    steps = F.array_sort("steps")
     with_prev = F.transform(steps, lambda x, i: F.struct(
         x["seq"].alias("seq"),
         F.when(i == 0, F.col("seed.seed_status"))
@@ -80,7 +83,7 @@ def start_audit_stream(spark: SparkSession, updates: DataFrame, claims: DataFram
     """Start auditing a stream of claim updates into `store`.
 
     Log ids are new and distinct: above the largest existing log_id, with the
-    batch id in the high bits and the row's position in the low bits.
+    batch id in the high bits and the row's position in the low BATCH_BITS.
     """
     base = audit_log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
     # The seeds are computed once per start and read by every micro-batch, so a
@@ -97,7 +100,7 @@ def start_audit_stream(spark: SparkSession, updates: DataFrame, claims: DataFram
         (touched.select("claim_id").write.mode("overwrite")
          .parquet(f"{store}/audit_touched/batch_id={batch_id}"))
         numbered = UP.number_audit_rows(audit_rows_from_histories(touched),
-                                        base + 1 + (batch_id << 32))
+                                        base + 1 + (batch_id << BATCH_BITS))
         numbered.write.mode("overwrite").parquet(f"{store}/audit/batch_id={batch_id}")
 
     writer = (histories(updates, seeds).writeStream.outputMode("update")

@@ -30,3 +30,15 @@ def test_export_and_history_commands(spark, scratch):
     assert cli.main(["history-load", "--tables", folder, "--store", store]) == 0
     assert B.read_bucketed_claims(spark, f"{store}/claims").count() == spark.read.parquet(
         os.path.join(folder, "claims.parquet")).count()
+
+
+def test_stream_commands_pick_up_where_they_stopped(spark, scratch):
+    folder = data_dir("odd")
+    for command, table in (("intake-stream", "accepted"), ("audit-stream", "audit"),
+                           ("fraud-stream", "fraud_runs")):
+        store = os.path.join(scratch, command)
+        written = []
+        for _ in range(2):
+            assert cli.main([command, "--tables", folder, "--store", store]) == 0
+            written.append(sorted(os.listdir(os.path.join(store, table))))
+        assert written[0] and written[0] == written[1]
