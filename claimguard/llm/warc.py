@@ -54,9 +54,9 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page, captured_at: str) -> bytes:
+def _record(page, refers_to: int, captured_at: str) -> bytes:
     payload = page.html.encode()
-    revisit = page.refers_to != page.id
+    revisit = refers_to != page.id
     http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     body = http if revisit else http + payload
@@ -68,7 +68,7 @@ def _record(page, captured_at: str) -> bytes:
         head.append("WARC-Target-URI: " + " ".join(page.url.splitlines()))
     if revisit:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                 f"WARC-Refers-To: <urn:page:{page.refers_to}>"]
+                 f"WARC-Refers-To: <urn:page:{refers_to}>"]
     return "\r\n".join([*head, "", ""]).encode() + body + b"\r\n\r\n"
 
 
@@ -94,19 +94,25 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0,
     empty payload. The directory is stored and has a row for each block.
     """
     spark = pages.sparkSession
-    pages = pages.select(F.coalesce("page_id", F.lit(NO_ID)).alias("id"), "url", F.coalesce(
-        "html", F.lit("")).alias("html")).withColumn("digest", F.sha1(F.col("html").cast("binary")))
+    pages = pages.select(
+        sort_key(F.col("url")).alias("key"), F.coalesce("page_id", F.lit(NO_ID)).alias("id"), "url",
+        F.coalesce("html", F.lit("")).alias("html")).withColumn(
+        "digest", F.sha1(F.col("html").cast("binary")))
     latest = pages.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(
         F.max("id").alias("refers_to"))
-    ordered = pages.join(latest, "digest", "left").select(
-        "id", "url", "html", F.coalesce("refers_to", "id").alias("refers_to"),
-        sort_key(F.col("url")).alias("key")).repartitionByRange(
+    # Payloads are shuffled once, by address. A note on each revisit, without its
+    # payload, travels to the same place and sorts just before its page.
+    notes = pages.select("key", "id", "digest").join(latest, "digest").where(
+        "id <> refers_to").withColumn("is_page", F.lit(False))
+    ordered = pages.withColumns({"refers_to": F.col("id"), "is_page": F.lit(True)}).unionByName(
+        notes, allowMissingColumns=True).repartitionByRange(
         int(spark.conf.get("spark.sql.shuffle.partitions")), "key", "id").sortWithinPartitions(
-        "key", "id")
+        "key", "id", "digest", "is_page")
 
     def archived(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store = part = archive = index = None
         blocks, lines, at, index_at = [], [], 0, 0
+        noted = refers_to = None
 
         def close_block():
             nonlocal index_at, lines
@@ -124,7 +130,12 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0,
                 archive = store.open_output_stream(f"{path}/{part}.warc.gz", compression=None)
                 index = store.open_output_stream(f"{path}/{part}.cdx.gz", compression=None)
             for page in batch.itertuples():
-                data = gzip.compress(_record(page, captured_at), mtime=0)
+                this = page.key, page.id, page.digest
+                if not page.is_page:
+                    noted, refers_to = this, page.refers_to
+                    continue
+                data = gzip.compress(_record(
+                    page, refers_to if this == noted else page.id, captured_at), mtime=0)
                 archive.write(data)
                 lines.append(f"{page.key}\t{page.id}\t{at}\t{len(data)}")
                 at += len(data)
@@ -186,8 +197,10 @@ def read(directory: DataFrame, folder: str, wanted: DataFrame) -> DataFrame:
 
     located = wanted.select("key", "id").distinct().mapInPandas(
         placed, "part string, key string, id bigint")
-    return directory.groupBy("part").cogroup(located.groupBy("part")).applyInPandas(
-        fetched, _CAPTURES)
+    # The rows are few bytes but stand for whole archives, so each archive gets its own task.
+    tasks = max(1, len(parts))
+    return directory.repartition(tasks, "part").groupBy("part").cogroup(
+        located.repartition(tasks, "part").groupBy("part")).applyInPandas(fetched, _CAPTURES)
 
 
 def _spread(firsts: list[tuple], last: int, pair: tuple) -> range:
