@@ -42,7 +42,8 @@ REPORTS = (
     "cross_filter", "check_not_null", "check_domains", "check_unique", "check_foreign_keys",
     "restrict_delete", "admit_claims", "score_claims", "score_distribution", "audit_history",
     "adjuster_backlog", "fraud_rule_hit_rates", "policy_claim_gaps", "repeat_claimants",
-    "adjuster_workload_balance",
+    "adjuster_workload_balance", "open_claim_aging_by_type", "double_claimed_losses",
+    "fraud_cost_by_year",
 )
 
 

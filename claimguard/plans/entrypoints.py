@@ -15,6 +15,7 @@ from claimguard.operators import analytics as A
 from claimguard.operators import dashboard as D
 from claimguard.operators import fraud as FR
 from claimguard.operators import integrity as IG
+from claimguard.operators import investigation as INV
 from claimguard.operators import measures as M
 from claimguard.operators import operations as O
 from claimguard.operators import reports as R
@@ -267,6 +268,18 @@ def repeat_claimants(spark: SparkSession, path: str) -> DataFrame:
     return O.repeat_claimants(load_tables(spark, path), 30)
 
 
+def open_claim_aging_by_type(spark: SparkSession, path: str) -> DataFrame:
+    return INV.open_claim_aging_by_type(load_tables(spark, path), AS_OF)
+
+
+def double_claimed_losses(spark: SparkSession, path: str) -> DataFrame:
+    return INV.double_claimed_losses(load_tables(spark, path))
+
+
+def fraud_cost_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return INV.fraud_cost_by_year(load_tables(spark, path))
+
+
 # Storage: year buckets, intake and exports.
 
 def claims_history_load(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from claimguard.operators import dashboard as D
 from claimguard.operators import fraud as FR
 from claimguard.operators import intake as IN
 from claimguard.operators import integrity as IG
+from claimguard.operators import investigation as INV
 from claimguard.operators import measures as M
 from claimguard.operators import operations as O
 from claimguard.operators import reports as R
@@ -92,6 +93,10 @@ CASES = {
     "repeat_claimants": (lambda t: O.repeat_claimants(t, 30), O.REPEAT_CLAIMANTS_SQL),
     "adjuster_workload_balance": (lambda t: O.adjuster_workload_balance(t, 1.5),
                                   O.ADJUSTER_WORKLOAD_BALANCE_SQL),
+    "open_claim_aging_by_type": (lambda t: INV.open_claim_aging_by_type(t, AS_OF),
+                                 INV.OPEN_CLAIM_AGING_BY_TYPE_SQL),
+    "double_claimed_losses": (INV.double_claimed_losses, INV.DOUBLE_CLAIMED_LOSSES_SQL),
+    "fraud_cost_by_year": (INV.fraud_cost_by_year, INV.FRAUD_COST_BY_YEAR_SQL),
     "claims_history_buckets": (
         lambda t: B.bucket_summary(t.claims.withColumn("bucket", B.bucket_of("claim_date"))),
         B.CLAIMS_HISTORY_LOAD_SQL),
