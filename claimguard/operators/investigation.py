@@ -3,6 +3,7 @@
 * `double_claimed_losses`: losses that one customer claimed under several policies.
 * `fraud_cost_by_year`: claims paid and confirmed fraud against the premium earned.
 * `open_claim_aging_by_type`: which kinds of claims wait longest.
+* `ring_members`, `ring_totals`: customers tied together by shared contact details.
 
 Claims are reduced to one row a loss, or a policy and year, before they meet other
 tables, so a policy with very many claims is no burden to one task.
@@ -12,10 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimguard import schema as S
+from claimguard.operators.components import connected_components
 from claimguard.sources.tables import Tables, distinct_claims
 
 _LOSS = ("customer_id", "incident_date", "claim_type")
@@ -103,8 +107,78 @@ def fraud_cost_by_year(t: Tables) -> DataFrame:
         share("paid").alias("loss_ratio_pct"), share("fraud_paid").alias("fraud_cost_pct"))
 
 
+@F.pandas_udf(T.StringType())
+def _plain(text: pd.Series) -> pd.Series:
+    """Text without outer white space, letter case and accents; Spark has no such function."""
+    return text.str.strip().str.casefold().str.normalize("NFD").str.replace(
+        "[\u0300-\u036f]", "", regex=True)
+
+
+def ring_members(customers: DataFrame) -> DataFrame:
+    """(customer_id, ring_id) for customers who share an email or phone, also through others.
+
+    Emails are equal without regard to case, accents and outer white space, phones by
+    their digits with +49 read as 0. ring_id is the ring's smallest customer_id. Every
+    customer is linked to the smallest one with the same detail, not to all of them.
+    """
+    phone = F.regexp_replace(F.regexp_replace("phone", r"^\s*\+49", "0"), "[^0-9]", "")
+    details = customers.select("customer_id", F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), _plain("email").alias("value")),
+        F.struct(F.lit("phone").alias("kind"), phone.alias("value")))).alias("d")).select(
+        "customer_id", "d.*").where("value <> ''")
+    first = details.groupBy("kind", "value").agg(F.min("customer_id").alias("a"))
+    links = details.join(first, ["kind", "value"]).select("a", F.col("customer_id").alias("b"))
+    return connected_components(links).select(F.col("node").alias("customer_id"),
+                                              F.col("root").alias("ring_id"))
+
+
+def ring_totals(t: Tables, members: DataFrame) -> DataFrame:
+    """Customers, policies, claims and confirmed fraud of each ring."""
+    confirmed = t.fraud_flags.where(F.col("review_outcome") == "Confirmed Fraud").select(
+        "claim_id", F.lit(1).alias("fraud")).distinct()
+    claims = distinct_claims(t.claims, "policy_id", "claim_amount").join(
+        confirmed, "claim_id", "left").groupBy("policy_id").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("claim_amount").alias("claimed"),
+        F.count("fraud").alias("fraud"))
+    owned = t.policies.select("policy_id", "customer_id").join(claims, "policy_id", "left").groupBy(
+        "customer_id").agg(F.count(F.lit(1)).alias("policies"), F.sum("claims").alias("claims"),
+                           F.sum("claimed").alias("claimed"), F.sum("fraud").alias("fraud"))
+
+    def total(column: str) -> F.Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    return members.join(owned, "customer_id", "left").groupBy("ring_id").agg(
+        F.count(F.lit(1)).alias("customers"), total("policies").alias("policies"),
+        total("claims").alias("claims"), total("claimed").cast("decimal(22,2)").alias("claimed_eur"),
+        total("fraud").alias("confirmed_fraud_claims"))
+
+
 # Reference SQL (DuckDB).
 
+FRAUD_RINGS_SQL = r"""
+WITH RECURSIVE k AS (
+  SELECT customer_id, 'e' || strip_accents(lower(trim(email))) AS v FROM customers
+  WHERE trim(email) <> ''
+  UNION
+  SELECT customer_id, 'p' || regexp_replace(regexp_replace(phone, '^\s*\+49', '0'), '[^0-9]', '', 'g')
+  FROM customers WHERE regexp_matches(phone, '[0-9]')),
+e AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM k a JOIN k b ON a.v = b.v
+      WHERE a.customer_id <> b.customer_id),
+r AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM r JOIN e ON e.a = r.b),
+m AS (SELECT a AS customer_id, min(b) AS ring_id FROM r GROUP BY a),
+c AS (SELECT p.customer_id, count(*) AS n, sum(c.claim_amount) AS amount,
+             count(*) FILTER (WHERE c.claim_id IN (SELECT claim_id FROM fraud_flags
+                              WHERE review_outcome = 'Confirmed Fraud')) AS fraud
+      FROM (SELECT DISTINCT * FROM claims) c JOIN policies p ON p.policy_id = c.policy_id GROUP BY ALL),
+p AS (SELECT customer_id, count(*) AS n FROM policies GROUP BY ALL)
+SELECT m.ring_id, count(*) AS customers, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS policies,
+       CAST(coalesce(sum(c.n), 0) AS BIGINT) AS claims,
+       CAST(coalesce(sum(c.amount), 0) AS DECIMAL(22,2)) AS claimed_eur,
+       CAST(coalesce(sum(c.fraud), 0) AS BIGINT) AS confirmed_fraud_claims
+FROM m LEFT JOIN p ON p.customer_id = m.customer_id LEFT JOIN c ON c.customer_id = m.customer_id
+GROUP BY m.ring_id
+"""
+
 OPEN_CLAIM_AGING_BY_TYPE_SQL = """
 WITH c AS (SELECT DISTINCT * FROM claims),
 o AS (SELECT *, DATE '2025-01-01' - claim_date AS age FROM c

@@ -280,6 +280,10 @@ def fraud_cost_by_year(spark: SparkSession, path: str) -> DataFrame:
     return INV.fraud_cost_by_year(load_tables(spark, path))
 
 
+def fraud_rings(spark: SparkSession, path: str) -> DataFrame:
+    return J.fraud_rings(spark, load_tables(spark, path), work_dir(spark, "rings"))
+
+
 # Storage: year buckets, intake and exports.
 
 def claims_history_load(spark: SparkSession, path: str) -> DataFrame:

@@ -25,6 +25,7 @@ from claimguard import schema as S
 from claimguard.operators import fraud as FR
 from claimguard.operators import integrity as IG
 from claimguard.operators import intake as IN
+from claimguard.operators import investigation as INV
 from claimguard.operators import updates as UP
 from claimguard.sources import buckets as B
 from claimguard.sources.tables import Tables, distinct_claims
@@ -212,6 +213,17 @@ def claim_updates_apply(spark: SparkSession, t: Tables, store: str,
     return B.read_bucketed_claims(spark, f"{run_dir}/claims").select(*S.CLAIMS.fieldNames())
 
 
+def fraud_rings(spark: SparkSession, t: Tables, store: str,
+                now: dt.datetime | str | None = None) -> DataFrame:
+    """Find rings of customers who share contact details; writes their members and totals."""
+    run_id = new_run_id(now)
+    run_dir = f"{store}/fraud_rings/run={run_id}"
+    members = stage(INV.ring_members(t.customers), f"{run_dir}/members")
+    rings = stage(INV.ring_totals(t, members), f"{run_dir}/rings")
+    record_run(spark, store, "fraud_rings", run_id, now or dt.datetime.now(), run_dir)
+    return rings
+
+
 def integrity_check(spark: SparkSession, t: Tables, store: str,
                     now: dt.datetime | str | None = None) -> DataFrame:
     """Validate the six stored tables; writes the violations and per-rule counts."""

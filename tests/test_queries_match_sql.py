@@ -97,6 +97,8 @@ CASES = {
                                  INV.OPEN_CLAIM_AGING_BY_TYPE_SQL),
     "double_claimed_losses": (INV.double_claimed_losses, INV.DOUBLE_CLAIMED_LOSSES_SQL),
     "fraud_cost_by_year": (INV.fraud_cost_by_year, INV.FRAUD_COST_BY_YEAR_SQL),
+    "fraud_rings": (lambda t: INV.ring_totals(t, INV.ring_members(t.customers)),
+                    INV.FRAUD_RINGS_SQL),
     "claims_history_buckets": (
         lambda t: B.bucket_summary(t.claims.withColumn("bucket", B.bucket_of("claim_date"))),
         B.CLAIMS_HISTORY_LOAD_SQL),
