@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimguard.llm.components import smallest_reachable
+from claimguard.operators.components import smallest_reachable
 from claimguard.llm.storage import saved
 
 #: Reference points that describe a vector, and the most there are in all.

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimguard.llm.components import smallest_reachable
+from claimguard.operators.components import smallest_reachable
 from claimguard.llm.storage import saved
 
 SEED = 42

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimguard.llm import (bpe, components, embeddings, mixing, personal_data, quality_classifier,
+from claimguard.llm import (bpe, embeddings, mixing, personal_data, quality_classifier,
                             quality_rules, secret_scan, simhash, token_counts, warc)
+from claimguard.operators import components
 
 DOCS = "doc_id bigint, text string, source string, f string, row int"
 
