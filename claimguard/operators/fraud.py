@@ -51,23 +51,32 @@ def _as_ts(now: dt.datetime | str) -> Column:
     return F.lit(now).cast("timestamp_ntz")
 
 
-def scoring_candidates(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Open claims rows with their policy's coverage, start date and claim count.
+def rule_inputs(claims: DataFrame, policies: DataFrame, *columns: str) -> DataFrame:
+    """Distinct claims rows, with `columns`, and their policy's type, coverage, start date and
+    claim count.
 
     The claim count covers every distinct claims row of the policy, open or
     not. What the rules need of a policy is written first, one row each, so claims
     meet it in a single join, whose hot policies Spark can split over tasks.
     """
-    rows = distinct_claims(claims, "policy_id", "claim_amount", "status")
+    rows = distinct_claims(claims, "policy_id", "claim_amount", "status", *columns)
     counts = rows.groupBy("policy_id").agg(F.count(F.lit(1)).alias("claim_count"))
-    open_rows = rows.where(F.col("status").isin(list(S.OPEN_STATUSES)))
-    pol = policies.select("policy_id", "coverage_amount", "start_date")
+    pol = policies.select("policy_id", "policy_type", "coverage_amount", "start_date")
     facts, folder = pol.join(counts, "policy_id"), work_dir(claims.sparkSession, "policy-facts")
     facts.write.parquet(f"{folder}/rows")
-    return open_rows.join(
+    return rows.join(
         claims.sparkSession.read.schema(facts.schema).parquet(f"{folder}/rows"), "policy_id")
 
 
+def is_open() -> Column:
+    return F.col("status").isin(list(S.OPEN_STATUSES))
+
+
+def scoring_candidates(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """The open claims among `rule_inputs`."""
+    return rule_inputs(claims, policies).where(is_open())
+
+
 def score(candidates: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
           threshold: int = FLAG_THRESHOLD) -> DataFrame:
     """Add risk_score (sum of points of the rules that hold), reasons and flagged."""

@@ -79,6 +79,23 @@ def count_before(df: DataFrame, order: Sequence[Column], out: str,
                         out, total)
 
 
+def max_before(df: DataFrame, order: Sequence[Column], value: Column, out: str) -> DataFrame:
+    """Add `out`: the largest `value` of all rows before each one in `order`, a total order.
+
+    Null on the first row. Range bounds are fixed as in `exclusive_prefix_sum`.
+    """
+    ranged = df.withColumn("_value", value).repartitionByRange(_parallelism(df), *order).withColumn(
+        "_range", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.max("_value").alias("_total")).select(
+        "_range", F.max("_total").over(earlier).alias("_offset"))
+    before = Window.partitionBy("_range").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return ranged.withColumn("_local", F.max("_value").over(before)).join(
+        F.broadcast(offsets), "_range").withColumn(out, F.greatest("_local", "_offset")).drop(
+        "_value", "_range", "_local", "_offset")
+
+
 def rank_by(df: DataFrame, value: str, out: str, descending: bool = True,
             dense: bool = False) -> DataFrame:
     """SQL RANK (or DENSE_RANK) of `value`, nulls last; equal values share a rank.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimguard.operators.fraud import status_json
-from claimguard.operators.ranking import lag_by, row_number_by
+from claimguard.operators.ranking import lag_by, max_before, row_number_by
 from claimguard.sources.tables import distinct_claims
 
 UPDATE_KEY = ("claim_id", "seq")
@@ -51,6 +51,37 @@ def apply_claim_updates(claims: DataFrame, updates: DataFrame) -> DataFrame:
         for c in claims.columns])
 
 
+def claim_state_history(claims: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state that each distinct claims row was in, with the time it held.
+
+    At any moment the highest seq changed so far decides, so an update that a higher
+    seq precedes or accompanies never takes effect. Version 1 is the stored state, with
+    no valid_from; the last version, as in `apply_claim_updates`, has no valid_to.
+    The row as it stood at a moment is the one with valid_from <= moment < valid_to.
+    """
+    latest = updates.groupBy("claim_id", "changed_at").agg(
+        F.max_by(F.struct("seq", *_STATE), "seq").alias("_u")).select("claim_id", "changed_at", "_u.*")
+    # Claims follow one another in order, so the largest (claim_id, seq) before an
+    # update is its own claim's highest seq, if it has any before.
+    place = F.struct("claim_id", "seq")
+    effective = max_before(latest, [F.col("claim_id"), F.col("changed_at")], place, "_top").where(
+        F.col("_top").isNull() | (F.col("_top") < place)).drop("_top", "seq")
+    # Latest first, so the row before is the state that follows.
+    steps = lag_by(effective, ["claim_id"], [F.col("changed_at").desc()], ["changed_at"],
+                   prefix="_next_", number="_position")
+    oldest = steps.groupBy("claim_id").agg(F.max("_position").alias("_oldest"),
+                                           F.min("changed_at").alias("_first_change"))
+    rows = distinct_claims(claims, *_STATE).join(oldest, "claim_id", "left")
+    stored = rows.select(
+        "claim_id", "claim_date", F.lit(1).alias("version"), *_STATE,
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.col("_first_change").alias("valid_to"))
+    changed = rows.where("_oldest IS NOT NULL").select("claim_id", "claim_date", "_oldest").join(
+        steps, "claim_id").select(
+        "claim_id", "claim_date", (F.col("_oldest") - F.col("_position") + 2).cast("int").alias("version"),
+        *_STATE, F.col("changed_at").alias("valid_from"), F.col("_next_changed_at").alias("valid_to"))
+    return stored.unionByName(changed)
+
+
 def ignored_updates(claims: DataFrame, updates: DataFrame) -> DataFrame:
     """The side report of updates naming claims that do not exist."""
     known = claims.select("claim_id").distinct()
@@ -138,6 +169,22 @@ SELECT c.claim_id, c.policy_id, c.adjuster_id, c.incident_date, c.claim_date, c.
 FROM c LEFT JOIN l ON l.claim_id = c.claim_id
 """
 
+CLAIM_STATE_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM claims),
+u AS (SELECT DISTINCT * FROM claim_updates),
+e AS (SELECT * FROM u WHERE NOT EXISTS (
+        SELECT 1 FROM u h
+        WHERE h.claim_id = u.claim_id AND h.seq > u.seq AND h.changed_at <= u.changed_at)),
+s AS (SELECT claim_id, claim_date, status, approved_amount, resolution_date,
+             CAST(NULL AS TIMESTAMP) AS valid_from FROM c
+      UNION ALL
+      SELECT c.claim_id, c.claim_date, e.status, e.approved_amount, e.resolution_date, e.changed_at
+      FROM c JOIN e ON e.claim_id = c.claim_id)
+SELECT claim_id, claim_date, CAST(row_number() OVER w AS INTEGER) AS version, status,
+       approved_amount, resolution_date, valid_from, lead(valid_from) OVER w AS valid_to
+FROM s WINDOW w AS (PARTITION BY claim_id, claim_date ORDER BY valid_from NULLS FIRST)
+"""
+
 # Audit rows in (record_id, seq) order; log ids are compared by position, not value.
 CLAIM_AUDIT_SQL = """
 WITH c AS (SELECT DISTINCT * FROM claims),

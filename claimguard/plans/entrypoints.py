@@ -19,6 +19,7 @@ from claimguard.operators import investigation as INV
 from claimguard.operators import measures as M
 from claimguard.operators import operations as O
 from claimguard.operators import reports as R
+from claimguard.operators import updates as UP
 from claimguard.plans import dashboard as PD
 from claimguard.plans import jobs as J
 from claimguard.session import work_dir
@@ -246,6 +247,15 @@ def claim_updates_apply(spark: SparkSession, path: str) -> DataFrame:
     return J.claim_updates_apply(spark, load_tables(spark, path), work_dir(spark, "updates"))
 
 
+def claim_state_history(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return UP.claim_state_history(t.claims, t.claim_updates)
+
+
+def fraud_outcome_model(spark: SparkSession, path: str) -> DataFrame:
+    return J.fraud_outcome_model(spark, load_tables(spark, path), work_dir(spark, "outcome-model"))
+
+
 # Operational reports.
 
 def adjuster_backlog(spark: SparkSession, path: str) -> DataFrame:

@@ -26,6 +26,7 @@ from claimguard.operators import fraud as FR
 from claimguard.operators import integrity as IG
 from claimguard.operators import intake as IN
 from claimguard.operators import investigation as INV
+from claimguard.operators import outcome_model as OM
 from claimguard.operators import updates as UP
 from claimguard.sources import buckets as B
 from claimguard.sources.tables import Tables, distinct_claims
@@ -224,6 +225,20 @@ def fraud_rings(spark: SparkSession, t: Tables, store: str,
     return rings
 
 
+def fraud_outcome_model(spark: SparkSession, t: Tables, store: str,
+                        now: dt.datetime | str | None = None) -> DataFrame:
+    """Learn from reviewed flags; writes the weights and every open claim's fraud probability."""
+    run_id = new_run_id(now)
+    run_dir = f"{store}/fraud_outcome_model/run={run_id}"
+    features = OM.rule_features(t)
+    cases = stage(OM.reviewed_cases(features, t.fraud_flags), f"{run_dir}/reviewed_cases")
+    model = OM.train(cases)
+    write_table(OM.learned_weights(cases, model), f"{run_dir}/weights")
+    found = stage(OM.fraud_probabilities(features, model), f"{run_dir}/probabilities")
+    record_run(spark, store, "fraud_outcome_model", run_id, now or dt.datetime.now(), run_dir)
+    return found
+
+
 def integrity_check(spark: SparkSession, t: Tables, store: str,
                     now: dt.datetime | str | None = None) -> DataFrame:
     """Validate the six stored tables; writes the violations and per-rule counts."""

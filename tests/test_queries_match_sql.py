@@ -84,6 +84,8 @@ CASES = {
                           FR.FRAUD_CHECK_RUN_SQL),
     "claim_updates_apply": (lambda t: UP.apply_claim_updates(t.claims, t.claim_updates),
                             UP.CLAIM_UPDATES_APPLY_SQL),
+    "claim_state_history": (lambda t: UP.claim_state_history(t.claims, t.claim_updates),
+                            UP.CLAIM_STATE_HISTORY_SQL),
     "claims_intake": (lambda t: IN.admit_submissions(t.claim_submissions, t.policies,
                                                      t.adjusters).select(*IN.DECISION_COLUMNS),
                       IN.CLAIMS_INTAKE_SQL),
