@@ -38,3 +38,16 @@ def running_total(values: Column, block: int = 256) -> Column:
     return let(values, lambda a: let(blocks(a), lambda sums: let(
         F.transform(sums, lambda _, b: total(F.slice(sums, F.lit(1), b))),
         lambda before: within(a, before))))
+
+
+def texts_before(found: Column, gaps: Column, n: int) -> Column:
+    """For each match in a text, up to `n` characters ahead of it, earlier matches included.
+
+    `gaps` are the texts before, between and after the matches, none of which is empty. So
+    the `n` matches before one reach back far enough, and time is in proportion to the text.
+    """
+    ahead = F.transform(gaps, lambda g: F.right(g, F.lit(n)))
+    return let(ahead, lambda a: let(
+        F.transform(found, lambda m, i: F.right(F.concat(a[i], m), F.lit(n))),
+        lambda parts: F.transform(found, lambda _, i: F.right(F.concat(F.array_join(F.slice(
+            parts, F.greatest(i - n, F.lit(0)) + 1, F.least(i, F.lit(n))), ""), a[i]), F.lit(n)))))

@@ -2,8 +2,8 @@
 
 The forest sees what a reviewer would: how long a candidate is, how often its letters,
 capitals, digits and signs take turns, how much of it is made of common words, whether
-it is part of a path, and which words stand before it. It learns from findings that
-were labelled.
+it is part of a path or starts as the keys of a known service do, and which words stand
+before it. It learns from findings that were labelled.
 """
 
 from __future__ import annotations
@@ -15,14 +15,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimguard.llm.arrays import let, running_total
+from claimguard.llm.arrays import let, running_total, texts_before
 
-#: Runs of 16 characters or more that keys and passwords are made of.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.~-])[A-Za-z0-9+/_=.~-]{16,}+"
+#: Runs of 16 characters or more that keys and passwords are made of. An equals sign only
+#: pads the end of one: elsewhere it parts a name from its value.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_.~-])[A-Za-z0-9+/_.~-]{16,}+"
+             r"(?:={1,2}+(?![A-Za-z0-9+/_=.~-]))?+")
 NEARBY = 40
 
-_FEATURES = ("length", "transitions", "digits", "in_words", "in_path", "names_secret", "names_other")
+_FEATURES = ("length", "transitions", "digits", "in_words", "in_path", "known_form", "names_secret",
+             "names_other")
 _SECRET_NAMES = "key|token|secret|passw|pwd|credential|auth|bearer"
+_KNOWN_FORMS = r"A[KS]IA[A-Z0-9]{16}$|gh[oprsu]_|github_pat_|glpat-|sk[_-]|xox[abeprs]-|AIza|eyJ"
 _OTHER_NAMES = "sha|md5|commit|checksum|digest|hash|integrity|uuid|example|version|etag"
 
 
@@ -33,9 +37,10 @@ def candidates(docs: DataFrame) -> DataFrame:
     """
     def located(found, gaps):
         lengths = F.transform(found, lambda m, i: F.length(gaps[i]) + F.length(m))
-        return let(running_total(lengths), lambda ends: F.transform(found, lambda m, i: F.struct(
+        return let(running_total(lengths), lambda ends: let(texts_before(
+            found, gaps, NEARBY), lambda before: F.transform(found, lambda m, i: F.struct(
             (ends[i] - F.length(m)).alias("start"), ends[i].alias("end"), m.alias("value"),
-            F.right(gaps[i], F.lit(NEARBY)).alias("before"))))
+            before[i].alias("before")))))
 
     found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     return docs.select("doc_id", F.explode(let(found, lambda m: F.when(
@@ -72,6 +77,7 @@ def features(found: DataFrame, words: list[str]) -> DataFrame:
         "in_words": in_words / F.length(value),
         "in_path": (value.contains("/") & value.rlike(r"[A-Za-z]{3,}/|\.[a-z]{2,4}$")
                     | before.rlike(r"[/\\]$")).cast("double"),
+        "known_form": value.rlike(rf"^(?:{_KNOWN_FORMS})").cast("double"),
         "names_secret": before.rlike(rf"(?:{_SECRET_NAMES})\w*['\"]?\s*[:=]?\s*['\"]?$").cast("double"),
         "names_other": before.rlike(rf"\b(?:{_OTHER_NAMES})").cast("double")})
 

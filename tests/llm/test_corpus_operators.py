@@ -187,6 +187,18 @@ def test_secret_scan_learns_to_drop_false_findings(spark):
     assert got == {0: (10, True), 1: (7, False), 3: (0, False)}
 
 
+def test_secret_candidates_are_values_without_their_names(spark):
+    # Made-up values; none is a real credential.
+    value = "0a1b2c3d4e5f6a7b8c9d"
+    texts = [f"api_key={value}", f"export MY_SERVICE_AWS_SECRET={value}", f"/?token={value}&a=1",
+             f"key: {value}=="]
+    got = [(r["doc_id"], r["value"], r["before"]) for r in secret_scan.candidates(
+        _docs(spark, texts)).orderBy("doc_id", "start").collect()]
+    assert got == [(0, value, "api_key="), (1, "MY_SERVICE_AWS_SECRET", "export "),
+                   (1, value, "export MY_SERVICE_AWS_SECRET="), (2, value, "/?token="),
+                   (3, value + "==", "key: ")]
+
+
 def test_line_tokens_add_up_to_those_of_the_whole_text(spark):
     ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     texts = ["one two\n\nthré\n", None, "", "a" + " " * 200000 + "b", "\n" * 50]
