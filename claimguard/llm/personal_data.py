@@ -58,8 +58,10 @@ KINDS = (
          lambda m: F.length(_digits(m)).between(8, 15)),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}"
                  r"(?: [0-9][A-Z0-9]{0,2})?)(?![A-Za-z0-9])", _mod97),
-    Kind("local_phone", r"(?<![0-9+(.\x20-])\x20?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}"
-                        r"(?![0-9.-])", lambda m: F.lit(True), 0.2, "phone|tel|call|mobile|fax"),
+    # Not a part of a longer number, but another local number may stand just before it.
+    Kind("local_phone", r"(?<![0-9+(])(?:(?<![0-9][\x20.-])|(?<=[0-9]{3}[\x20.-][0-9]{4}\x20))"
+                        r"\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9]|[.-][0-9])",
+         lambda m: F.lit(True), 0.2, "phone|tel|call|mobile|fax"),
 )
 BASE_KINDS = tuple(k.name for k in KINDS[:4])
 

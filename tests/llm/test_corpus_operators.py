@@ -124,6 +124,17 @@ def test_personal_data_is_found_where_it_stands(spark):
     assert clean[5]["text"] is None
 
 
+def test_local_numbers_may_end_a_sentence_and_follow_any_spaces(spark):
+    # Made-up numbers.
+    texts = ["call 555-123-4567.", "Phone:   555-123-4567 - home", "Tel. (555) 123-4567, fax",
+             "phone 555-123-4567 555-765-4321", "call 555-123-4567.8", "call 12 555-123-4567"]
+    clean = [r["text"] for r in personal_data.redact(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert clean[:3] == ["call [LOCAL_PHONE].", "Phone:   [LOCAL_PHONE] - home",
+                         "Tel. [LOCAL_PHONE], fax"]
+    assert clean[3].startswith("phone [LOCAL_PHONE] ")
+    assert clean[4:] == texts[4:]
+
+
 def test_quality_rules_equal_brute_force_and_bad_hosts_lose_their_documents(spark):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     texts = [_prose(1, 50), "a b c d e " * 9, "x\ny z\nx\n \n", None, "", "# $$ é", "to " * 12]
