@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimguard.llm.arrays import let, running_total
+from claimguard.llm.arrays import let, running_total, texts_before
 
 #: Characters before a match in which context words count, and what one adds to the score.
 NEARBY, BONUS = 40, 0.4
@@ -73,11 +73,17 @@ def _accepted(kind: Kind, match: Column, before: Column) -> Column:
     return kind.confirmed(match) & (kind.score + F.when(near, BONUS).otherwise(0.0) >= 0.5)
 
 
-def _matches(text: Column, kind: Kind, use: Callable[[Column, Column], Column],
+def _matches(text: Column, kind: Kind, use: Callable[[Column, Column, Column], Column],
              none: Column) -> Column:
-    """`use(matches, gaps)`, the gaps being the text before, between and after the matches."""
+    """`use(matches, gaps, accepted)`: the text before, between and after the matches, and
+    whether each match counts."""
+    def judged(found, gaps):
+        before = texts_before(found, gaps, NEARBY) if kind.context else gaps
+        return let(let(before, lambda b: F.transform(
+            found, lambda m, i: _accepted(kind, m, b[i]))), lambda ok: use(found, gaps, ok))
+
     return let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda found: F.when(
-        F.size(found) > 0, let(F.split(text, kind.pattern, -1), lambda gaps: use(found, gaps))
+        F.size(found) > 0, let(F.split(text, kind.pattern, -1), lambda gaps: judged(found, gaps))
     ).otherwise(none))
 
 
@@ -85,11 +91,11 @@ def spans(text: Column, kind: Kind) -> Column:
     """The accepted matches of one kind: an array of (kind, start, end), in code points."""
     none = F.array().cast("array<struct<kind: string, start: bigint, end: bigint>>")
 
-    def located(found, gaps):
+    def located(found, gaps, accepted):
         lengths = F.transform(found, lambda m, i: F.length(gaps[i]) + F.length(m))
         every = let(running_total(lengths), lambda ends: F.transform(found, lambda m, i: F.struct(
             F.lit(kind.name).alias("kind"), (ends[i] - F.length(m)).alias("start"),
-            ends[i].alias("end"), _accepted(kind, m, gaps[i]).alias("ok"))))
+            ends[i].alias("end"), accepted[i].alias("ok"))))
         return F.transform(F.filter(every, lambda s: s["ok"]), lambda s: F.struct(
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
@@ -108,9 +114,9 @@ def find(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """Put [KIND] in place of all personal data in `text`, one kind after the other."""
     for kind in KINDS:
-        def replaced(found, gaps, kind=kind):
+        def replaced(found, gaps, accepted, kind=kind):
             marks = F.transform(found, lambda m, i: F.when(
-                _accepted(kind, m, gaps[i]), F.lit(f"[{kind.name.upper()}]")).otherwise(m))
+                accepted[i], F.lit(f"[{kind.name.upper()}]")).otherwise(m))
             return F.array_join(F.transform(gaps, lambda g, i: F.concat(
                 g, F.coalesce(F.get(marks, i), F.lit("")))), "")
 

@@ -131,10 +131,20 @@ def test_local_numbers_may_end_a_sentence_and_follow_any_spaces(spark):
     clean = [r["text"] for r in personal_data.redact(_docs(spark, texts)).orderBy("doc_id").collect()]
     assert clean[:3] == ["call [LOCAL_PHONE].", "Phone:   [LOCAL_PHONE] - home",
                          "Tel. [LOCAL_PHONE], fax"]
-    assert clean[3].startswith("phone [LOCAL_PHONE] ")
+    assert clean[3] == "phone [LOCAL_PHONE] [LOCAL_PHONE]"
     assert clean[4:] == texts[4:]
 
 
+def test_a_word_before_a_list_of_numbers_counts_for_all_that_are_near(spark):
+    # Made-up numbers.
+    texts = ["Phone 555-123-4567 or 555-765-4321", "Phone 555-123-4567" + " " * 30 + "or 555-765-4321"]
+    docs = _docs(spark, texts)
+    found = [r["found"] for r in personal_data.find(docs).orderBy("doc_id").collect()]
+    assert [[(s["start"], s["end"]) for s in f] for f in found] == [[(6, 18), (22, 34)], [(6, 18)]]
+    clean = [r["text"] for r in personal_data.redact(docs).orderBy("doc_id").collect()]
+    assert clean == ["Phone [LOCAL_PHONE] or [LOCAL_PHONE]", texts[1].replace("555-123-4567", "[LOCAL_PHONE]")]
+
+
 def test_quality_rules_equal_brute_force_and_bad_hosts_lose_their_documents(spark):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     texts = [_prose(1, 50), "a b c d e " * 9, "x\ny z\nx\n \n", None, "", "# $$ é", "to " * 12]
