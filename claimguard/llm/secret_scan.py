@@ -19,33 +19,53 @@ from claimguard.llm.arrays import let, running_total, texts_before
 
 #: Runs of 16 characters or more that keys and passwords are made of. An equals sign only
 #: pads the end of one: elsewhere it parts a name from its value.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_.~-])[A-Za-z0-9+/_.~-]{16,}+"
-             r"(?:={1,2}+(?![A-Za-z0-9+/_=.~-]))?+")
+_RUN = "[A-Za-z0-9+/_.~-]{16,}+"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_.~-]){_RUN}(?:={{1,2}}+(?![A-Za-z0-9+/_=.~-]))?+"
+
+_SECRET_NAMES = "key|token|secret|passw|pwd|credential|auth|bearer"
+_SIGNS = r"'\"<>&,;:.)\]}"
+#: A name of a secret and, as group 1, the value of 6 characters or more that it is given: all
+#: between quotes, or else up to a space, a tag, the next NAME= or what closes a sentence.
+NAMED = (rf"(?i)(?<!\w)(?=\w*?(?:{_SECRET_NAMES}))\w++['\"]?+\s*+[:=]{{1,2}}+>?+\s*+['\"]?+("
+         r"(?<=\")[^\"\n]{6,}+(?=\")|(?<=')[^'\n]{6,}+(?=')|"
+         rf"(?=\S{{6}})(?:[^\s{_SIGNS}]++|(?!['\"]/?>|</?[a-z]|[&,;]++['\"]?\w++['\"]?[:=])"
+         rf"[{_SIGNS}]++(?=\S))++)")
 NEARBY = 40
 
 _FEATURES = ("length", "transitions", "digits", "in_words", "in_path", "known_form", "names_secret",
              "names_other")
-_SECRET_NAMES = "key|token|secret|passw|pwd|credential|auth|bearer"
 _KNOWN_FORMS = r"A[KS]IA[A-Z0-9]{16}$|gh[oprsu]_|github_pat_|glpat-|sk[_-]|xox[abeprs]-|AIza|eyJ"
 _OTHER_NAMES = "sha|md5|commit|checksum|digest|hash|integrity|uuid|example|version|etag"
 
 
+def _located(pattern: str, group: int) -> Column:
+    """(start, end, value, before) of what `group` takes of each match; it ends with the match."""
+    def rows(found, gaps):
+        lengths = F.transform(found, lambda m, i: F.length(gaps[i]) + F.length(m))
+        values = F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
+        return let(running_total(lengths), lambda ends: let(texts_before(
+            found, gaps, NEARBY), lambda before: let(values, lambda v: F.transform(
+                found, lambda m, i: F.struct(
+                    (ends[i] - F.length(v[i])).alias("start"), ends[i].alias("end"), v[i].alias("value"),
+                    F.right(F.concat(before[i], F.left(m, F.length(m) - F.length(v[i]))),
+                            F.lit(NEARBY)).alias("before"))))))
+
+    none = F.array().cast("array<struct<start: bigint, end: bigint, value: string, before: string>>")
+    return let(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), lambda found: F.when(
+        F.size(found) > 0, let(F.split("text", pattern, -1), lambda gaps: rows(found, gaps))
+    ).otherwise(none))
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end, value, before): one row for each candidate in the whole text.
 
-    start and end are code points; `before` has up to NEARBY characters ahead of it.
+    start and end are code points; `before` has up to NEARBY characters ahead of it. A long
+    run inside a named value is a candidate of its own; one that is all of it counts once.
     """
-    def located(found, gaps):
-        lengths = F.transform(found, lambda m, i: F.length(gaps[i]) + F.length(m))
-        return let(running_total(lengths), lambda ends: let(texts_before(
-            found, gaps, NEARBY), lambda before: F.transform(found, lambda m, i: F.struct(
-            (ends[i] - F.length(m)).alias("start"), ends[i].alias("end"), m.alias("value"),
-            before[i].alias("before")))))
-
-    found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    return docs.select("doc_id", F.explode(let(found, lambda m: F.when(
-        F.size(m) > 0, let(F.split("text", CANDIDATE, -1), lambda gaps: located(m, gaps))))
-    ).alias("c")).select("doc_id", "c.*")
+    named = F.filter(_located(NAMED, 1), lambda c: (F.length(c["value"]) >= 6) & ~c["value"].rlike(
+        rf"^{_RUN}={{0,2}}$"))
+    return docs.select("doc_id", F.explode(F.concat(_located(CANDIDATE, 0), named)).alias("c")).select(
+        "doc_id", "c.*")
 
 
 def common_words(docs: DataFrame, n: int = 2000) -> list[str]:
@@ -78,7 +98,7 @@ def features(found: DataFrame, words: list[str]) -> DataFrame:
         "in_path": (value.contains("/") & value.rlike(r"[A-Za-z]{3,}/|\.[a-z]{2,4}$")
                     | before.rlike(r"[/\\]$")).cast("double"),
         "known_form": value.rlike(rf"^(?:{_KNOWN_FORMS})").cast("double"),
-        "names_secret": before.rlike(rf"(?:{_SECRET_NAMES})\w*['\"]?\s*[:=]?\s*['\"]?$").cast("double"),
+        "names_secret": before.rlike(rf"(?:{_SECRET_NAMES})\w*['\"]?\s*(?:[:=]{{1,2}}>?)?\s*['\"]?$").cast("double"),
         "names_other": before.rlike(rf"\b(?:{_OTHER_NAMES})").cast("double")})
 
 

@@ -220,6 +220,18 @@ def test_secret_candidates_are_values_without_their_names(spark):
                    (3, value + "==", "key: ")]
 
 
+def test_secret_candidates_after_a_name_may_be_short_and_have_any_signs(spark):
+    # Made-up passwords.
+    texts = ["é password: hunter2pass.", 'password = "S3cr3t!Pa$$w0rd#99x"', "?token=abc12345&api_key=d!f67890",
+             '{"pwd":"a b$c9 d","user":"someone"}', "password: abc", "word: hunter2pass", None,
+             "key" * 50000 + "=" * 50000 + "." * 50000]
+    rows = secret_scan.candidates(_docs(spark, texts)).where("doc_id < 7").orderBy("doc_id", "start").collect()
+    assert [(r["doc_id"], r["value"]) for r in rows] == [
+        (0, "hunter2pass"), (1, "S3cr3t!Pa$$w0rd#99x"), (2, "abc12345"), (2, "d!f67890"), (3, "a b$c9 d")]
+    assert all(texts[r["doc_id"]][r["start"]:r["end"]] == r["value"] for r in rows)
+    assert rows[0]["before"] == "é password: "
+
+
 def test_line_tokens_add_up_to_those_of_the_whole_text(spark):
     ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     texts = ["one two\n\nthré\n", None, "", "a" + " " * 200000 + "b", "\n" * 50]
