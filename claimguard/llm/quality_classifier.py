@@ -132,16 +132,18 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, epochs: int
 
     `labels` has doc_id and label (1: good, 0: bad; other values are left out). Of
     more than `max_rows` labelled ids, those with the smallest hash are used, so
-    training takes the same memory for any corpus and reruns agree. One task
-    trains; the driver receives only the weights. Without examples all weights
+    training takes the same memory for any corpus and reruns agree. An id that
+    several documents share counts once, with one of their texts. One task trains; the driver receives only the weights. Without examples all weights
     are 0 and every score 0.5.
     """
     picked = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.min("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy(
+        "doc_id", "label").agg(F.min_by("text", F.when(
+            F.col("text").isNotNull(), F.xxhash64("text"))).alias("text"))
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "text"], kind="stable")
+        group = group.sort_values("doc_id")
         w = _ftrl(list(_examples(group["text"])), group["label"].to_numpy(float),
                   epochs, alpha, beta, l1, l2)
         return pd.DataFrame({"weights": [w.astype(np.float64).tobytes()]})

@@ -70,6 +70,13 @@ def test_classifier_tells_held_out_junk_from_prose(spark):
     assert [r[0] for r in empty.collect()] == [0.5]
 
 
+def test_a_repeated_document_trains_the_classifier_once(spark):
+    docs = _docs(spark, [_prose(i, 30) for i in range(20)])
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS label")
+    copies = docs.where("doc_id = 3").crossJoin(spark.range(500).select()).unionByName(docs)
+    assert np.array_equal(quality_classifier.train(copies, labels), quality_classifier.train(docs, labels))
+
+
 def test_mix_reaches_its_targets_and_reruns_agree(spark):
     rng = random.Random(4)
     rows = [(i, "abcd"[i % 4] if i % 9 else None, rng.randint(0, 300)) for i in range(900)]
