@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimguard.llm import (bpe, embeddings, mixing, personal_data, quality_classifier,
-                            quality_rules, simhash, token_counts, warc)
+from claimguard.llm import (bpe, divergence, embeddings, mixing, personal_data, phrases,
+                            quality_classifier, quality_rules, simhash, token_counts,
+                            vector_search, warc)
 from claimguard.session import work_dir
 
 
@@ -112,3 +113,19 @@ def line_token_counts(spark: SparkSession, path: str, ranks: str | None = None)
     """
     return token_counts.by_line(_table(spark, path, "documents"), token_counts.read_ranks(
         ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+
+
+def closest_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """For every hundredth vector, by id, the ten others with the highest inner products."""
+    vectors = _table(spark, path, "embeddings")
+    return vector_search.highest_products(vectors, vectors["vec_id"] % 100 == 0)
+
+
+def collocations(spark: SparkSession, path: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, one row a phrase."""
+    return phrases.collocations(_table(spark, path, "documents"))
+
+
+def source_divergence(spark: SparkSession, path: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that mark it."""
+    return divergence.audit(_table(spark, path, "documents"))
