@@ -77,18 +77,33 @@ def _built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield graph()
 
 
+def _lists(starts: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+
+
 def _sent(edges: dict[str, tuple[list[bytes], list[int]]]):
-    """Term counts of each source, with the slice that would hold the term."""
+    """Term counts of each source, one row for all terms that fall into one slice.
+
+    The lists `source`, `term` and `n` have an element for each count, `term` as a place in `terms`.
+    """
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, sources, terms, source, term, counts in _counted(batches, "source"):
             firsts, slices = edges.get(lang, ([], []))
-            places = np.array([bisect(firsts, t) for t in terms.to_pylist()], dtype=np.int64)[term]
-            kept = places > 0
-            if kept.any():
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.array(slices)[places[kept] - 1]), sources.take(pa.array(source[kept])),
-                    terms.take(pa.array(term[kept])).cast(pa.string()), pa.array(counts[kept])],
-                    ["slice", "source", "term", "n"])
+            places = np.array([bisect(firsts, t) if t != words.BREAK else 0 for t in terms.to_pylist()], np.int64)
+            sliced = np.argsort(places, kind="stable")[np.count_nonzero(places == 0):]
+            if not len(sliced):
+                continue
+            number = np.full(len(places), -1)
+            number[sliced] = np.arange(len(sliced))
+            order = np.argsort(number[term], kind="stable")[np.count_nonzero(number[term] < 0):]
+            found, starts = np.unique(places[sliced], return_index=True)
+            falls = places[term[order]]
+            begins = np.searchsorted(falls, found)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.array(slices)[found - 1]), _lists(starts, terms.take(pa.array(sliced)).cast(pa.string())),
+                _lists(begins, sources.take(pa.array(source[order]))),
+                _lists(begins, number[term[order]] - starts[np.searchsorted(found, falls)]),
+                _lists(begins, counts[order])], ["slice", "terms", "source", "term", "n"])
 
     return sent
 
@@ -112,11 +127,14 @@ def _through(graphs: DataFrame, rows: DataFrame, schema: str,
 
 
 def _ordinals(graph: Transducer, rows: pa.RecordBatch) -> pa.RecordBatch:
-    found = graph.ordinals(rows["term"])
-    kept = pa.array(found >= 0)
-    return pa.RecordBatch.from_arrays([rows["slice"].filter(kept), rows["source"].filter(kept),
-                                       pa.array(found).filter(kept), rows["n"].filter(kept)],
-                                      ["slice", "source", "ordinal", "n"])
+    starts, lengths = rows["terms"].offsets.to_numpy(), rows["term"].value_lengths().to_numpy()
+    found = graph.ordinals(rows["terms"].flatten())[
+        np.repeat(starts[:-1] - starts[0], lengths) + rows["term"].flatten().to_numpy()]
+    counts = pa.table({"source": rows["source"].flatten(), "ordinal": found, "n": rows["n"].flatten()}).filter(
+        pa.array(found >= 0)).group_by(["source", "ordinal"]).aggregate([("n", "sum")])
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.full(len(counts), rows["slice"][0].as_py())),
+        *(counts[c].combine_chunks() for c in ("source", "ordinal", "n_sum"))], ["slice", "source", "ordinal", "n"])
 
 
 def _terms(graph: Transducer, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -169,7 +187,7 @@ def audit(docs: DataFrame, least: int = 3, top: int = 200) -> DataFrame:
         slices.append(row["slice"])
 
     counts = saved(_through(graphs, docs.mapInArrow(
-        _sent(edges), "slice bigint, source string, term string, n bigint"),
+        _sent(edges), "slice bigint, terms array<string>, source array<string>, term array<bigint>, n array<bigint>"),
         "slice bigint, source string, ordinal bigint, n bigint", _ordinals).groupBy(
         "slice", "source", "ordinal").agg(F.sum("n").alias("n")).join(
         graphs.select("slice", "lang"), "slice"), "term-counts")
