@@ -22,7 +22,12 @@ def cents(col: str) -> str:
 
 def exact_round_ratio(num: str, den: str, places: int, precision: int,
                       factor: int = 1) -> Column:
-    """round(factor * num / den, places), half away from zero and exact.
+    """The column of `round_ratio_text`."""
+    return F.expr(round_ratio_text(num, den, places, precision, factor))
+
+
+def round_ratio_text(num: str, den: str, places: int, precision: int, factor: int = 1) -> str:
+    """SQL text of round(factor * num / den, places), half away from zero and exact.
 
     `num` and `den` are SQL texts of integral values (counts, days or cents),
     `den` positive; `factor` is a whole multiplier such as 100 for a
@@ -32,7 +37,7 @@ def exact_round_ratio(num: str, den: str, places: int, precision: int,
     n = f"CAST({num} AS DECIMAL(38,0))"
     d = f"CAST({den} AS DECIMAL(38,0))"
     quotient = f"((abs({n}) * {2 * scale * factor} + {d}) DIV (2 * {d}))"
-    return F.expr(
+    return (
         f"CASE WHEN {d} = 0 THEN NULL ELSE "
         f"CAST(CAST(CASE WHEN {n} < 0 THEN -{quotient} ELSE {quotient} END AS DECIMAL(38,0))"
         f" / {scale} AS DECIMAL({precision},{places})) END"

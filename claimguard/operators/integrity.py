@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimguard import schema as S
+from claimguard.functions.text import folded
 from claimguard.sources.tables import Tables, distinct_claims
 
 VIOLATION_COLUMNS = ("table_name", "record_id", "rule", "column_name")
@@ -78,11 +79,6 @@ _SINGLE_KEYS = {
 }
 
 
-def email_key(col: str | Column) -> Column:
-    """An email under case- and accent-insensitive comparison (Unicode collation)."""
-    return F.collate(col, "UNICODE_CI_AI")
-
-
 def check_unique(t: Tables) -> DataFrame:
     """Key values held by two or more rows, and customers whose emails collide.
 
@@ -113,7 +109,7 @@ def _duplicates(t: Tables) -> DataFrame:
                     F.lit("unique").alias("rule"), F.lit(",".join(keys)).alias("column_name"),
                     F.col("rows").cast("bigint")))
     emails = t.customers.where(F.col("email").isNotNull()).select(
-        "customer_id", email_key("email").alias("_email"))
+        "customer_id", folded("email").alias("_email"))
     shared = emails.groupBy("_email").agg(F.count(F.lit(1)).alias("rows")).where(
         F.col("rows") > 1)
     frames.append(

@@ -13,12 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimguard import schema as S
+from claimguard.functions.text import folded
 from claimguard.operators.components import connected_components
 from claimguard.sources.tables import Tables, distinct_claims
 
@@ -107,13 +106,6 @@ def fraud_cost_by_year(t: Tables) -> DataFrame:
         share("paid").alias("loss_ratio_pct"), share("fraud_paid").alias("fraud_cost_pct"))
 
 
-@F.pandas_udf(T.StringType())
-def _plain(text: pd.Series) -> pd.Series:
-    """Text without outer white space, letter case and accents; Spark has no such function."""
-    return text.str.strip().str.casefold().str.normalize("NFD").str.replace(
-        "[\u0300-\u036f]", "", regex=True)
-
-
 def ring_members(customers: DataFrame) -> DataFrame:
     """(customer_id, ring_id) for customers who share an email or phone, also through others.
 
@@ -121,9 +113,10 @@ def ring_members(customers: DataFrame) -> DataFrame:
     their digits with +49 read as 0. ring_id is the ring's smallest customer_id. Every
     customer is linked to the smallest one with the same detail, not to all of them.
     """
+    emails = customers.withColumn("email", F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
     phone = F.regexp_replace(F.regexp_replace("phone", r"^\s*\+49", "0"), "[^0-9]", "")
-    details = customers.select("customer_id", F.explode(F.array(
-        F.struct(F.lit("email").alias("kind"), _plain("email").alias("value")),
+    details = emails.select("customer_id", F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), folded("email").alias("value")),
         F.struct(F.lit("phone").alias("kind"), phone.alias("value")))).alias("d")).select(
         "customer_id", "d.*").where("value <> ''")
     first = details.groupBy("kind", "value").agg(F.min("customer_id").alias("a"))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimguard.functions.exprs import (
-    cents, enum_position, exact_round_ratio, risk_tier, sql_round_ratio,
+    cents, enum_position, exact_round_ratio, risk_tier, round_ratio_text,
+    sql_round_ratio,
 )
 from claimguard.operators.analytics import flag_stats
 from claimguard.schema import FRAUD_SUSPECTED, POLICY_TYPES
@@ -213,6 +214,49 @@ def claims_summary(t: Tables, start: dt.date | str, end: dt.date | str,
     ).orderBy(enum_position("policy_type", POLICY_TYPES), F.col("total_claimed_eur").desc())
 
 
+def claims_by_day(t: Tables) -> DataFrame:
+    """Claims and their sums for each claim date, policy type and claim type."""
+    claims = distinct_claims(t.claims, "policy_id", "claim_type", "claim_amount", "approved_amount", "status")
+    return claims.join(t.policies.select("policy_id", "policy_type"), "policy_id").groupBy(
+        "claim_date", "policy_type", "claim_type").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("claim_amount").alias("claimed"),
+        F.sum("approved_amount").alias("approved"), F.count_if(_suspected()).alias("suspected"))
+
+
+# `claims_summary` as a function in SQL, over a view named claims_by_day. The type that was
+# asked for is settled first, so that an unknown one is an error also where no claim is found.
+CLAIMS_SUMMARY_FUNCTION = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION claims_summary(`start` DATE, `end` DATE, policy_type STRING)
+RETURNS TABLE (policy_type STRING, claim_type STRING, total_claims BIGINT,
+               total_claimed_eur DECIMAL(22,2), total_approved_eur DECIMAL(22,2),
+               avg_claim_eur DECIMAL(16,2), fraud_count BIGINT, fraud_rate_pct DECIMAL(5,2))
+RETURN
+WITH asked AS (
+  SELECT CASE WHEN claims_summary.policy_type IS NULL THEN NULL
+              WHEN lower(trim(claims_summary.policy_type)) IN ({", ".join(f"'{v.lower()}'" for v in POLICY_TYPES)})
+              THEN lower(trim(claims_summary.policy_type))
+              ELSE raise_error('unknown policy type: ' || claims_summary.policy_type) END AS kind),
+sums AS (
+  SELECT d.policy_type, d.claim_type, sum(claims) AS n, sum(claimed) AS claimed, sum(approved) AS approved,
+         sum(suspected) AS suspected
+  FROM asked JOIN claims_by_day d ON asked.kind IS NULL OR lower(d.policy_type) = asked.kind
+  WHERE d.claim_date BETWEEN claims_summary.`start` AND claims_summary.`end`
+  GROUP BY d.policy_type, d.claim_type)
+SELECT policy_type, claim_type, n, CAST(claimed AS DECIMAL(22,2)), CAST(approved AS DECIMAL(22,2)),
+       {round_ratio_text(cents("claimed"), "n * 100", 2, 16)}, suspected,
+       {round_ratio_text("suspected", "n", 2, 5, 100)}
+FROM sums
+"""
+
+# Every calendar year's claims summary, for all policy types and for each by itself.
+CLAIMS_SUMMARY_CALLS = f"""
+SELECT y.year, coalesce(a.asked, 'all') AS asked_type, s.*
+FROM (SELECT DISTINCT year(claim_date) AS year FROM claims) y
+CROSS JOIN (VALUES (NULL), {", ".join(f"('{v}')" for v in POLICY_TYPES)}) a(asked),
+LATERAL claims_summary(make_date(y.year, 1, 1), make_date(y.year, 12, 31), a.asked) s
+"""
+
+
 # Reference SQL (DuckDB) for each report, over views named after the tables.
 
 _DISTINCT_CLAIMS = "c AS (SELECT DISTINCT * FROM claims)"
@@ -345,3 +389,21 @@ CLAIMS_SUMMARY_SQL = _CLAIMS_SUMMARY_SQL.format(
 
 CLAIMS_SUMMARY_AUTO_SQL = _CLAIMS_SUMMARY_SQL.format(
     start="2023-01-01", end="2024-12-31", type_filter="AND p.policy_type = 'Auto'")
+
+CLAIMS_SUMMARY_CALLS_SQL = f"""
+WITH {_DISTINCT_CLAIMS},
+j AS (SELECT CAST(year(cl.claim_date) AS INTEGER) AS year, a.asked_type, p.policy_type, cl.claim_type,
+             cl.claim_amount, cl.approved_amount, cl.status
+      FROM c cl JOIN policies p ON p.policy_id = cl.policy_id
+      JOIN (VALUES ('all'), ('Auto'), ('Home'), ('Health'), ('Life')) a(asked_type)
+        ON a.asked_type IN ('all', p.policy_type)),
+g AS (SELECT year, asked_type, policy_type, claim_type, count(*) AS total_claims, sum(claim_amount) AS claimed,
+             sum(approved_amount) AS approved, count(*) FILTER (WHERE status = 'Fraud Suspected') AS fraud_count
+      FROM j GROUP BY ALL)
+SELECT year, asked_type, policy_type, claim_type, total_claims,
+       CAST(claimed AS DECIMAL(22,2)) AS total_claimed_eur,
+       CAST(approved AS DECIMAL(22,2)) AS total_approved_eur,
+       {sql_round_ratio('claimed * 100', 'total_claims * 100', 2, 16)} AS avg_claim_eur,
+       fraud_count, {sql_round_ratio('fraud_count', 'total_claims', 2, 5, 100)} AS fraud_rate_pct
+FROM g
+"""

@@ -34,6 +34,7 @@ REPORTS = (
     "policy_chain", "policy_chain_corrected", "executive_dashboard",
     "executive_dashboard_corrected", "executive_dashboard_approx", "investigation_queue",
     "customer_360", "customer_360_corrected", "claims_summary", "claims_summary_auto",
+    "claims_summary_in_sql",
     "headline_figures", "kpi_measures", "kpi_measures_by_type", "risk_measures",
     "rolling_3m_claims", "last_month_fraud", "kpi_cards", "risk_gauge",
     "policy_type_overview", "fraud_rate_by_policy_type", "queue_with_bands", "filter_queue",

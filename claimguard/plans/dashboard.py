@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from claimguard.operators import dashboard as D
 from claimguard.operators import measures as M
 from claimguard.operators.reports import (
-    CUSTOMER_360_SQL, EXECUTIVE_DASHBOARD_SQL, INVESTIGATION_QUEUE_SQL, customer_360,
-    executive_dashboard, investigation_queue,
+    CLAIMS_SUMMARY_CALLS, CLAIMS_SUMMARY_FUNCTION, CUSTOMER_360_SQL, EXECUTIVE_DASHBOARD_SQL,
+    INVESTIGATION_QUEUE_SQL, claims_by_day, customer_360, executive_dashboard, investigation_queue,
 )
 from claimguard.sources.export import publish_datasets
 from claimguard.sources.tables import Tables
@@ -60,6 +60,9 @@ def dashboard_refresh(spark: SparkSession, t: Tables, folder: str,
 def register_views(spark: SparkSession, t: Tables, as_of="2025-01-01") -> list[str]:
     """Name the stored tables and the three reporting views for ad hoc SQL.
 
+    Also define the function `claims_summary(start, end, policy_type)`, to be read like a table;
+    a null type means all types. The names of the tables and views are returned.
+
     Views are lazy: a query over them is planned as a whole by Spark, so
     filters on a view reach the table scans.
     """
@@ -72,9 +75,17 @@ def register_views(spark: SparkSession, t: Tables, as_of="2025-01-01") -> list[s
                      ("customer_360", customer_360(t))):
         df.createOrReplaceTempView(name)
         names.append(name)
+    claims_by_day(t).createOrReplaceTempView("claims_by_day")
+    spark.sql(CLAIMS_SUMMARY_FUNCTION)
     return names
 
 
+def claims_summary_calls(spark: SparkSession, t: Tables) -> DataFrame:
+    """The claims summary of every calendar year, for all policy types and for each, called in SQL."""
+    register_views(spark, t)
+    return spark.sql(CLAIMS_SUMMARY_CALLS)
+
+
 def view_catalog(spark: SparkSession, t: Tables, as_of="2025-01-01") -> DataFrame:
     """Register the views and list them with their row counts, counted through SQL."""
     names = register_views(spark, t, as_of)

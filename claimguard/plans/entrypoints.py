@@ -325,6 +325,10 @@ def ad_hoc_sql_views(spark: SparkSession, path: str) -> DataFrame:
     return PD.view_catalog(spark, load_tables(spark, path), AS_OF)
 
 
+def claims_summary_in_sql(spark: SparkSession, path: str) -> DataFrame:
+    return PD.claims_summary_calls(spark, load_tables(spark, path))
+
+
 # Streams, run until the available input is processed.
 
 def claims_intake_stream(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from claimguard.operators import dashboard as D
 from claimguard.operators import fraud as FR
 from claimguard.operators import integrity as IG
 from claimguard.operators import reports as R
+from claimguard.operators.investigation import ring_members
 from claimguard.sources.tables import load_tables
 from conftest import data_dir
 from fixtures import TS, claim, customer, flag, policy, tables
@@ -80,6 +81,16 @@ def test_planted_integrity_violations_found_once(spark):
     }
 
 
+def test_emails_collide_by_case_and_accents_only(spark):
+    # Made-up addresses; those that only look alike are different addresses.
+    emails = ["MÜLLER@a.de", "muller@a.de", "Straße@a.de", "STRASSE@A.DE", "max\u00b2@a.de", "max2@a.de",
+              "\uff45va@a.de", "eva@a.de", "jo\u200b@a.de", "jo@a.de", " jo@a.de", None, None]
+    t = tables(spark, [customer(i, email=e) for i, e in enumerate(emails)])
+    assert {r["record_id"] for r in IG.check_unique(t).collect()} == {0, 1, 2, 3}
+    rings = {r["customer_id"]: r["ring_id"] for r in ring_members(t.customers).collect()}
+    assert rings == {0: 0, 1: 0, 2: 2, 3: 2, 9: 9, 10: 9}
+
+
 def test_executive_dashboard_approx_within_tolerance(spark):
     t = load_tables(spark, data_dir("sf0.01"))
     exact = {r["policy_type"]: r for r in R.executive_dashboard(t).collect()}

@@ -145,3 +145,23 @@ def test_dashboard_refresh_and_view_catalog_match_sql(spark, scratch):
     assert_same_rows(PD.view_catalog(spark, t), PD.VIEW_CATALOG_SQL, folder)
     profile = spark.read.parquet(f"{scratch}/base/customer_360")
     assert spark.sql("SELECT count(*) AS n FROM customer_360").first()["n"] == profile.count()
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_claims_summary_called_in_sql_equals_the_report(spark, table_set):
+    from pyspark.errors import SparkRuntimeException
+
+    from claimguard.operators import reports as R
+    from claimguard.plans import dashboard as PD
+    from oracle import assert_same_rows
+    folder = data_dir(table_set)
+    t = load_tables(spark, folder)
+    assert_same_rows(PD.claims_summary_calls(spark, t), R.CLAIMS_SUMMARY_CALLS_SQL, folder)
+    called = spark.sql("SELECT * FROM claims_summary(DATE '2023-01-15', DATE '2024-03-01', 'AUTO')")
+    report = R.claims_summary(t, "2023-01-15", "2024-03-01", "Auto")
+    assert called.schema.simpleString() == report.schema.simpleString()
+    assert sorted(called.collect()) == sorted(report.collect()) != []
+    for nothing in ("NULL, DATE '2024-03-01', NULL", "DATE '2024-03-01', DATE '2023-03-01', 'Home'"):
+        assert spark.sql(f"SELECT * FROM claims_summary({nothing})").count() == 0
+    with pytest.raises(SparkRuntimeException, match="unknown policy type: boat"):
+        spark.sql("SELECT * FROM claims_summary(DATE '1900-01-01', DATE '1900-01-02', 'boat')").collect()
