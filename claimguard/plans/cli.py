@@ -63,6 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     command("fraud-run", "score, flag, mark and audit open claims").add_argument(
         "--now", default=None, help="run time, ISO format (default: now)")
     command("updates", "apply the claim update feed into a new snapshot, with audit rows")
+    for name in ("fraud-run", "updates"):
+        sub.choices[name].add_argument("--continue", dest="continued", action="store_true",
+                                       help="start from the claims that the last run in the store left")
     command("integrity", "check the stored tables and write the violations")
     command("export", "publish the reporting views and base tables", out="--out").add_argument(
         "--format", default="parquet", choices=X.FORMATS)
@@ -90,12 +93,13 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"claimguard-{args.command}").getOrCreate()
     t = load_tables(spark, args.tables)
+    base = J.latest_snapshot(spark, args.store) if getattr(args, "continued", False) else None
     if args.command == "history-load":
         result = J.claims_history_load(spark, t.claims, args.store)
     elif args.command == "intake":
         result = J.claims_intake(spark, t, args.store)
     elif args.command == "fraud-run":
-        result = J.fraud_check_run(spark, t, args.store, _run_time(args.now))
+        result = J.fraud_check_run(spark, t, args.store, _run_time(args.now), base)
     elif args.command == "intake-stream":
         SI.start_intake_stream(spark, stream_table(spark, args.tables, "claim_submissions"),
                                t.policies, t.adjusters, args.store).awaitTermination()
@@ -109,7 +113,7 @@ def main(argv: list[str] | None = None) -> int:
                               _run_time(args.now)).awaitTermination()
         result = SF.stream_flags(spark, args.store)
     elif args.command == "updates":
-        result = J.claim_updates_apply(spark, t, args.store)
+        result = J.claim_updates_apply(spark, t, args.store, base=base)
     elif args.command == "integrity":
         result = J.integrity_check(spark, t, args.store)
     elif args.command == "export":

@@ -29,6 +29,7 @@ from claimguard.operators import investigation as INV
 from claimguard.operators import outcome_model as OM
 from claimguard.operators import updates as UP
 from claimguard.sources import buckets as B
+from claimguard.sources import snapshots as SN
 from claimguard.sources.tables import Tables, distinct_claims
 
 MANIFEST_SCHEMA = T.StructType([
@@ -132,45 +133,64 @@ def claims_intake(spark: SparkSession, t: Tables, store: str,
     return decisions.select(*IN.DECISION_COLUMNS)
 
 
-def fraud_check_run(spark: SparkSession, t: Tables, store: str,
-                    now: dt.datetime | str, run_id: str | None = None,
-                    job: str = "fraud_check_run", largest_ids: tuple[int, int] | None = None,
-                    earlier: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """The weekly fraud run, published as one run.
+def latest_snapshot(spark: SparkSession, store: str) -> SN.Snapshot | None:
+    """The claims that the last fraud or update run of a store left; none in a new store."""
+    try:
+        runs = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{store}/_manifest").where(
+            F.col("job").isin("fraud_check_run", "claim_updates_apply"))
+        last = runs.orderBy(F.desc("run_at"), F.desc("run_id")).first()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return last and SN.find_snapshot(spark, last["location"])
 
-    Writes the new flags, a new claims snapshot with flagged claims marked
-    Fraud Suspected, the audit rows of the status changes and a completion row;
-    the manifest entry written last makes the run visible. Returns the new
-    flags (with claim_date) read from the run. The summary also records the
-    largest flag and log ids so far; a caller that knows them passes
-    `largest_ids` instead of having the flag and audit tables scanned.
 
-    A run that continues others gets `earlier`, the claims they saw and the flags they
-    raised, and `t.claims` as they arrived. It then adds what one run over all claims
-    would have given beyond theirs.
+def fraud_check_run(spark: SparkSession, t: Tables, store: str, now: dt.datetime | str,
+                    base: SN.Snapshot | None = None) -> DataFrame:
+    """The weekly fraud run over all open claims, published as one run (see `publish_fraud_run`).
+
+    With `base`, the claims are those of that snapshot instead of `t.claims`, and its year
+    buckets without a newly suspected claim are not written again.
+    """
+    largest_ids = (t.fraud_flags.agg(F.coalesce(F.max("flag_id"), F.lit(0))).first()[0],
+                   t.audit_log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0])
+    claims = SN.read_snapshot(spark, base) if base else t.claims
+    return publish_fraud_run(
+        spark, store, now, FR.score(FR.scoring_candidates(claims, t.policies)), largest_ids,
+        new_run_id(now), "fraud_check_run", None if base else distinct_claims(claims), base)
+
+
+def publish_fraud_run(spark: SparkSession, store: str, now: dt.datetime | str, scored: DataFrame,
+                      largest_ids: tuple[int, int], run_id: str, job: str,
+                      arrived: DataFrame | None = None, base: SN.Snapshot | None = None,
+                      earlier: DataFrame | None = None) -> DataFrame:
+    """Flag the `scored` claims above the threshold and publish what follows from it.
+
+    Writes the new flags, the claims snapshot with all rows of a flagged claim_id marked Fraud
+    Suspected, the audit rows of the status changes and a summary with the largest flag and log
+    ids so far; the manifest entry written last makes the run visible. Returns the new flags
+    (with claim_date) read from the run.
+
+    The snapshot holds the claims of `base` and those that `arrived` since; `earlier` are the
+    flags of the runs before, which also mark arrived claims.
     """
-    run_id = run_id or new_run_id(now)
     run_dir = f"{store}/fraud_runs/run={run_id}"
-    if largest_ids is None:
-        largest_ids = (
-            t.fraud_flags.agg(F.coalesce(F.max("flag_id"), F.lit(0))).first()[0],
-            t.audit_log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0])
     max_flag, max_log = largest_ids
-    scored = FR.score(FR.scoring_candidates(t.claims, t.policies))
-    if earlier:
-        scored = scored.join(earlier[1].select(*S.CLAIM_KEY), list(S.CLAIM_KEY), "left_anti")
     flags = stage(FR.new_flags(scored, max_flag, now), f"{run_dir}/new_flags")
-    rows, suspects = distinct_claims(t.claims), flags.select("claim_id")
-    if earlier:
-        suspects = suspects.unionByName(earlier[1].select("claim_id"))
-    B.write_bucketed_claims(FR.mark_suspected(rows, suspects).select(*S.CLAIMS.fieldNames()),
-                            f"{run_dir}/claims", mode="overwrite")
-    changed = rows.join(suspects, "claim_id", "left_semi")
-    if earlier:
-        audited = earlier[0].select(*S.CLAIM_KEY).join(
-            earlier[1].select("claim_id"), "claim_id", "left_semi")
-        changed = changed.join(audited, list(S.CLAIM_KEY), "left_anti")
-    marked = FR.mark_suspected(changed, suspects)
+    suspects = new = flags.select("claim_id")
+    if earlier is not None:
+        suspects = suspects.unionByName(earlier.select("claim_id"))
+    changed = SN.read_snapshot(spark, base or {}).join(new, "claim_id", "left_semi").where(
+        ~F.col("status").eqNullSafe(S.FRAUD_SUSPECTED))
+    if arrived is not None:
+        changed = changed.unionByName(arrived) if base else arrived
+    written = changed
+    if base:
+        written = SN.read_snapshot(spark, base, SN.bucket_names(changed))
+        written = written.unionByName(arrived) if arrived is not None else written
+    SN.write_snapshot(FR.mark_suspected(written, suspects), run_dir, base)
+    marked = FR.mark_suspected(changed.join(suspects, "claim_id", "left_semi"), suspects)
     write_table(flags.select(*S.FRAUD_FLAGS.fieldNames()), f"{run_dir}/fraud_flags")
     audit = stage(FR.audit_rows(marked, max_log, now), f"{run_dir}/audit_log")
     counts = flags.agg(F.count(F.lit(1)).cast("bigint").alias("flagged"),
@@ -188,7 +208,7 @@ def fraud_check_run(spark: SparkSession, t: Tables, store: str,
 def run_tables(spark: SparkSession, t: Tables, run_dir: str) -> Tables:
     """The tables as they stand after a published fraud run: its claims snapshot,
     and flags and audit rows with the run's additions appended."""
-    claims = B.read_bucketed_claims(spark, f"{run_dir}/claims").select(*S.CLAIMS.fieldNames())
+    claims = SN.read_snapshot(spark, SN.find_snapshot(spark, run_dir))
     flags = t.fraud_flags.unionByName(
         spark.read.schema(S.FRAUD_FLAGS).parquet(f"{run_dir}/fraud_flags"))
     audit = t.audit_log.unionByName(
@@ -198,20 +218,25 @@ def run_tables(spark: SparkSession, t: Tables, run_dir: str) -> Tables:
 
 
 def claim_updates_apply(spark: SparkSession, t: Tables, store: str,
-                        now: dt.datetime | str | None = None) -> DataFrame:
+                        now: dt.datetime | str | None = None,
+                        base: SN.Snapshot | None = None) -> DataFrame:
     """Apply the update feed: a new claims snapshot, its audit rows and a side report.
 
-    Returns the new snapshot read from the written run.
+    With `base`, the claims are those of that snapshot instead of `t.claims`, and its year
+    buckets without an updated claim are not written again. Returns the new snapshot read
+    from the written run.
     """
     run_id = new_run_id(now)
     run_dir = f"{store}/claim_updates/run={run_id}"
-    snapshot = UP.apply_claim_updates(t.claims, t.claim_updates)
-    B.write_bucketed_claims(snapshot, f"{run_dir}/claims", mode="overwrite")
-    write_table(UP.claim_update_audit(t.claims, t.claim_updates, t.audit_log),
-                f"{run_dir}/audit_log")
-    write_table(UP.ignored_updates(t.claims, t.claim_updates), f"{run_dir}/ignored_updates")
+    claims = written = SN.read_snapshot(spark, base) if base else t.claims
+    if base:
+        updated = claims.join(t.claim_updates.select("claim_id"), "claim_id", "left_semi")
+        written = SN.read_snapshot(spark, base, SN.bucket_names(updated))
+    snapshot = SN.write_snapshot(UP.apply_claim_updates(written, t.claim_updates), run_dir, base)
+    write_table(UP.claim_update_audit(claims, t.claim_updates, t.audit_log), f"{run_dir}/audit_log")
+    write_table(UP.ignored_updates(claims, t.claim_updates), f"{run_dir}/ignored_updates")
     record_run(spark, store, "claim_updates_apply", run_id, now or dt.datetime.now(), run_dir)
-    return B.read_bucketed_claims(spark, f"{run_dir}/claims").select(*S.CLAIMS.fieldNames())
+    return SN.read_snapshot(spark, snapshot)
 
 
 def fraud_rings(spark: SparkSession, t: Tables, store: str,

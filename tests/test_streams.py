@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -11,12 +12,13 @@ from claimguard.operators import fraud as FR
 from claimguard.operators import intake as IN
 from claimguard.operators import updates as UP
 from claimguard.plans import jobs as J
-from claimguard.sources import buckets as B
+from claimguard.sources import snapshots as SN
 from claimguard.sources.tables import load_tables, stream_table
 from claimguard.streaming import audit as SA
 from claimguard.streaming import fraud as SF
 from claimguard.streaming import intake as SI
 from conftest import data_dir
+from fixtures import claim, customer, policy, tables
 
 
 def _land(df, folder, name, chunk_col, chunks, order):
@@ -139,8 +141,50 @@ def test_fraud_stream_with_a_claim_id_on_two_dates_equals_one_run(spark, scratch
     assert _same(SF.stream_flags(spark, store).select(*key),
                  spark.read.parquet(f"{run}/new_flags").select(*key))
     status = [*key, "status"]
-    assert _same(B.read_bucketed_claims(spark, f"{runs[-1]}/claims").select(*status),
-                 B.read_bucketed_claims(spark, f"{run}/claims").select(*status))
+    assert _same(SN.read_snapshot(spark, SN.find_snapshot(spark, runs[-1])).select(*status),
+                 SN.read_snapshot(spark, SN.find_snapshot(spark, run)).select(*status))
     change = ["record_id", "old_value", "new_value"]
     assert _same(spark.read.parquet(*[f"{r}/audit_log" for r in runs]).select(*change),
                  spark.read.parquet(f"{run}/audit_log").select(*change))
+
+
+def test_a_small_batch_scores_its_policies_and_writes_their_buckets_only(spark, scratch, monkeypatch):
+    # Made-up claims: the third one of policy 1 makes its older claims suspicious, too.
+    day = dt.date
+    old, new = (day(2022, 3, 1), day(2022, 4, 1)), (day(2024, 3, 1), day(2024, 4, 1))
+    t = tables(spark, [customer(1)], [policy(p, 1, start=day(2021, 1, 1)) for p in (1, 2, 3)],
+               [claim(1, 1, old[0], amount=9000), claim(2, 1, old[1]), claim(3, 2, day(2023, 5, 5), amount=9000),
+                claim(4, 3, new[0]), claim(5, 3, day(2021, 5, 5))])
+    third, store, scored = claim(6, 1, new[1], amount=9000), os.path.join(scratch, "store"), []
+    late = spark.createDataFrame([third], t.claims.schema)
+    monkeypatch.setattr(FR, "score", lambda rows, score=FR.score: scored.append(rows) or score(rows))
+    for part in (t.claims, late):
+        part.coalesce(1).write.mode("append").parquet(os.path.join(scratch, "src", "claims.parquet"))
+        SF.start_fraud_stream(spark, stream_table(spark, os.path.join(scratch, "src"), "claims"), t, store,
+                              "2025-01-05 02:00:00").awaitTermination()
+    assert {r["claim_id"] for r in SF.stream_flags(spark, store).collect()} == {1, 6}
+    assert {r["policy_id"] for r in scored[1].collect()} == {1}
+    first, second = (SN.find_snapshot(spark, r) for r in J.finished_locations(spark, store, SF.JOB))
+    assert {b for b in second if second[b] != first[b]} == {"p2022", "p2024"}
+    assert SN.read_snapshot(spark, second).count() == 6
+
+
+def test_runs_on_a_snapshot_write_only_changed_buckets(spark, scratch):
+    t = load_tables(spark, data_dir("sf0.001"))
+    J.fraud_check_run(spark, t, scratch, "2025-01-05 02:00:00")
+    first = J.latest_snapshot(spark, scratch)
+    # Made up for the test: only updates of claims of 2022 have arrived.
+    ids = t.claims.groupBy("claim_id").agg(F.min("claim_date").alias("a"), F.max("claim_date").alias("b")).where(
+        "year(a) = 2022 AND year(b) = 2022")
+    few = t.with_table("claim_updates", t.claim_updates.join(ids, "claim_id", "left_semi").select(
+        t.claim_updates.columns))
+    got = J.claim_updates_apply(spark, few, scratch, "2025-01-06 02:00:00", first)
+    second = J.latest_snapshot(spark, scratch)
+    assert {b for b in second if second[b] != first[b]} == {"p2022"}
+    assert _same(got, UP.apply_claim_updates(SN.read_snapshot(spark, first), few.claim_updates))
+    whole = os.path.join(scratch, "whole")
+    again = few.with_table("claims", got)
+    now = "2025-01-07 02:00:00"
+    assert _same(J.fraud_check_run(spark, again, scratch, now, second), J.fraud_check_run(spark, again, whole, now))
+    assert _same(SN.read_snapshot(spark, J.latest_snapshot(spark, scratch)),
+                 SN.read_snapshot(spark, J.latest_snapshot(spark, whole)))
