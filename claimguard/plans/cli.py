@@ -42,6 +42,7 @@ REPORTS = (
     "customer_detail", "monthly_claim_counts", "claimed_vs_approved", "claims_by_type_month",
     "cross_filter", "check_not_null", "check_domains", "check_unique", "check_foreign_keys",
     "restrict_delete", "admit_claims", "score_claims", "score_distribution", "audit_history",
+    "audit_field_history",
     "adjuster_backlog", "fraud_rule_hit_rates", "policy_claim_gaps", "repeat_claimants",
     "adjuster_workload_balance", "open_claim_aging_by_type", "double_claimed_losses",
     "fraud_cost_by_year",

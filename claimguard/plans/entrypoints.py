@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimguard.operators import analytics as A
+from claimguard.operators import audit_trail as AT
 from claimguard.operators import dashboard as D
 from claimguard.operators import fraud as FR
 from claimguard.operators import integrity as IG
@@ -238,6 +239,10 @@ def audit_history(spark: SparkSession, path: str) -> DataFrame:
     return FR.audit_history(load_tables(spark, path).audit_log, "claims", None)
 
 
+def audit_field_history(spark: SparkSession, path: str) -> DataFrame:
+    return AT.field_history(load_tables(spark, path).audit_log)
+
+
 def fraud_check_run(spark: SparkSession, path: str) -> DataFrame:
     return J.fraud_check_run(spark, load_tables(spark, path), work_dir(spark, "fraud"),
                              FRAUD_RUN_AT)
