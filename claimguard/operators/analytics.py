@@ -12,7 +12,9 @@ go through `ranking`, never a single-task window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimguard.functions.exprs import cents, exact_round_ratio, month_label, sql_round_ratio
@@ -213,25 +215,35 @@ def policy_risk_quartiles(t: Tables) -> DataFrame:
                         _risk_label("risk_quartile").alias("risk_label"))
 
 
-def policy_risk_quartiles_approx(t: Tables, accuracy: int = 10000) -> DataFrame:
+def _places(spark: SparkSession, sketch: bytes, cuts: list[float]) -> list[tuple[float, float, float]]:
+    """(cut, share of values up to it, share below it) for each cut, as a sketch of the values tells."""
+    values = ", ".join(f"double('{v!r}')" for c in cuts for v in (c, math.nextafter(c, -math.inf)))
+    shares = spark.createDataFrame([(sketch,)], "s binary").selectExpr(
+        f"kll_sketch_get_rank_double(s, array({values})) AS shares").first()["shares"]
+    return list(zip(cuts, shares[::2], shares[1::2]))
+
+
+def policy_risk_quartiles_approx(t: Tables, size: int = 4096) -> DataFrame:
     """Risk quartiles from estimated cut points, with no global sort.
 
-    One aggregate estimates the ratio at the quarter positions of the order;
-    each policy's tile is then the number of cut points it falls behind, a
-    map-only step. Equal ratios always share a tile, that of their middle position
-    where they span a cut point, and null ratios get tile 4.
+    One aggregate sketches the ratios; `size` sets the sketch's precision, about 0.1 % of all
+    places by default. The sketch gives the ratios at the quarter places and how many policies
+    lie before and up to each, so tiling the policies is a map-only step. Equal ratios always
+    share a tile, that of their middle place where they span a cut point, and null ratios get
+    tile 4.
     """
     base = _policy_claim_totals(t)
     key = F.coalesce(-F.col("_ratio").cast("double"), F.lit(float("inf")))
-    cuts = base.agg(F.percentile_approx(key, [0.25, 0.5, 0.75], accuracy)).first()[0] or []
+    found = base.select(key.alias("key")).groupBy(F.lit(1)).agg(
+        F.expr(f"kll_sketch_agg_double(key, {size})").alias("sketch")).selectExpr(
+        "sketch", "kll_sketch_get_quantile_double(sketch, array(0.25D, 0.5D, 0.75D)) AS cuts").first()
+    places = _places(base.sparkSession, found["sketch"], found["cuts"]) if found else []
     tile = F.lit(1)
-    for c in cuts:
-        tile += (key > c).cast("int")
-    for c in sorted(set(cuts)):
-        before, equal, n = base.agg(F.count_if(key < c), F.count_if(key == c),
-                                    F.count(F.lit(1))).first()
-        middle = before + (equal + 1) // 2
-        tile = F.when(key == c, -(-4 * middle // n)).otherwise(tile)
+    for cut, _, _ in places:
+        tile += (key > cut).cast("int")
+    for cut, upto, before in places:
+        middle = min(4, max(1, math.ceil(2 * (before + upto))))
+        tile = F.when(key == cut, middle).otherwise(tile)
     tile = F.when(F.col("_ratio").isNull(), F.lit(4)).otherwise(tile)
     return base.withColumn("risk_quartile", tile.cast("int")).select(
         *_QUARTILE_COLUMNS, "risk_quartile", _risk_label("risk_quartile").alias("risk_label"))
