@@ -42,7 +42,8 @@ def reference_points(vectors: DataFrame, n: int) -> dict[int, np.ndarray]:
     pseudo-random directions take its place.
     """
     sample: dict[int, list] = {}
-    for row in vectors.orderBy(F.xxhash64("row"), "row").limit(2 * n).collect():
+    picked = vectors.select("row").orderBy(F.xxhash64("row"), "row").limit(2 * n)
+    for row in sorted(vectors.select("row", "x").join(picked, "row", "left_semi").collect()):
         sample.setdefault(len(row["x"]), []).append(row["x"])
     out = {}
     for size, rows in sample.items():
@@ -97,7 +98,7 @@ def _compare(least: float):
         lists = rows[["key", "low", "high"]].to_numpy()
         cuts = [0, *(np.flatnonzero((lists[1:] != lists[:-1]).any(axis=1)) + 1), len(rows)]
         ids, block = rows["row"].to_numpy(), rows["block"].to_numpy()
-        nearest = np.stack(rows["nearest"])
+        nearest, copies = np.stack(rows["nearest"]), rows["copies"].to_numpy()
         count, root = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
         for a, b in zip(cuts, cuts[1:]):
             if b - a < 2:
@@ -109,7 +110,7 @@ def _compare(least: float):
             i, j = _links(x, nearest[a:b], left, right, key, least)
             if not len(i):
                 continue
-            count[a:b] += np.bincount(np.concatenate((i, j)), minlength=b - a)
+            np.add.at(count, a + np.concatenate((i, j)), copies[a + np.concatenate((j, i))])
             # One link from each vector to the first of its group says as much as all of them.
             top, before = mine.copy(), None
             while before is None or (top != before).any():
@@ -134,11 +135,14 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
     """
     rows = saved(embeddings.select("vec_id", F.monotonically_increasing_id().alias("row"),
                                    _unit(F.col("embedding")).alias("x")), "vectors")
-    vectors = rows.where("x IS NOT NULL").select("row", "x")
+    # Equal vectors are compared once for all, under the smallest of their row numbers.
+    vectors = saved(rows.where("x IS NOT NULL").groupBy("x").agg(
+        F.min("row").alias("row"), F.min("vec_id").alias("id"), F.count("row").alias("copies")),
+        "different-vectors")
     n_points = int(min(MOST_POINTS, max(64, 4 * vectors.count() ** 0.5)))
-    described = saved(vectors.mapInPandas(
+    described = saved(vectors.select("row", "copies", "x").mapInPandas(
         _describe(reference_points(vectors, n_points), n_points),
-        "row bigint, x array<double>, nearest array<int>"), "described-vectors")
+        "row bigint, copies bigint, x array<double>, nearest array<int>"), "described-vectors")
 
     filed = described.select("row", F.explode(_keys(F.size("x"), F.col("nearest"))).alias("key"))
     lists = filed.groupBy("key").count().where("count > 1").select(
@@ -155,10 +159,12 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
         "part", F.pmod(F.xxhash64("key", "low", "high"), F.lit(parts))).groupBy("part").applyInPandas(
         _compare(least), "a bigint, b bigint, n bigint"), "vector-links")
 
-    groups = smallest_reachable(rows.select(F.col("row").alias("node"), F.col("vec_id").alias("id")),
-                                found.select("a", "b"))
-    counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))
-    return rows.select("vec_id", F.col("row").alias("node")).join(groups, "node").join(
-        counts, "node", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id",
-        F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    groups = smallest_reachable(vectors.select(F.col("row").alias("node"), "id"), found.select("a", "b"))
+    counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
+    linked = vectors.select("x", "copies", F.col("row").alias("node")).join(groups, "node").join(
+        counts, "node", "left").select("x", "component_id", (
+            F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return rows.join(linked, "x", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
+        "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
