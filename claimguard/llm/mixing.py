@@ -5,7 +5,8 @@ fractional number of copies. Pivotal rounding makes these whole: of two fraction
 documents, one hands words to the other until one of them is whole, so the words
 taken from a source stay the same at every step. Documents meet in small groups; what is
 left of each group, one fractional document, meets those of other groups in the next
-round, up a tree of groups.
+round, up a tree of groups. The one left at the top is rounded, and a few others change to
+make up for the words that costs or adds.
 """
 
 from __future__ import annotations
@@ -76,6 +77,7 @@ def _meet(held: Column, new: Column) -> Column:
         with_part(F.when(done, new).otherwise(held), F.when(done, second).otherwise(first)
                   ).alias("held"),
         F.struct(F.when(done, held["unit"]).otherwise(new["unit"]).alias("unit"),
+                 F.when(done, held["size"]).otherwise(new["size"]).alias("size"),
                  F.round(F.when(done, first).otherwise(second)).cast("int").alias("extra")
                  ).alias("whole"))
 
@@ -84,11 +86,11 @@ def round_copies(parts: DataFrame) -> DataFrame:
     """For rows (source, unit, size, part), 0 < part < 1: (source, unit, extra), extra 0 or 1.
 
     A source's units are distinct. In each source, the sum of extra * size is that of part * size but for the last
-    document left, which is rounded to the nearest. Chance comes from hashes of the
-    units, so reruns agree.
+    document left, which is rounded to the nearest; `_made_up` gives the words that this costs
+    or adds to others. Chance comes from hashes of the units, so reruns agree.
     """
     doc = "struct<order: bigint, unit: bigint, size: double, part: double>"
-    whole = "struct<unit: bigint, extra: int>"
+    whole = "struct<unit: bigint, size: double, extra: int>"
     left = parts.select("source", F.struct(
         F.xxhash64("unit").alias("order"), "unit", F.col("size").cast("double").alias("size"),
         "part").alias("doc"))
@@ -114,8 +116,33 @@ def round_copies(parts: DataFrame) -> DataFrame:
         decided = done if decided is None else decided.unionByName(done)
         left = rounded.select("source", F.col("r.held").alias("doc"))
         if left.groupBy("source").count().where("count > 1").isEmpty():
-            return decided.unionByName(left.select(
-                "source", "doc.unit", F.round("doc.part").cast("int").alias("extra")))
+            return _made_up(decided, left.select("source", "doc.*"))
+
+
+def _made_up(decided: DataFrame, last: DataFrame) -> DataFrame:
+    """(source, unit, extra) with each source's last document rounded and others changed to make up for it.
+
+    Of the documents of about one size, dealt to 64 groups, one of each group may change. From
+    the largest on, each does if that brings the source closer to its words.
+    """
+    choice = decided.groupBy("source", "extra", F.floor(F.log2("size")), F.pmod(F.xxhash64("unit"), F.lit(64))).agg(
+        F.min(F.struct("size", "unit")).alias("doc")).groupBy("source").agg(F.sort_array(F.collect_list(
+            F.struct("doc.size", "doc.unit", "extra")), asc=False).alias("docs")).withColumnRenamed("source", "_s")
+    missing = (F.col("part") - F.round("part")) * F.col("size")
+    gain = lambda doc: F.when(doc["extra"] == 0, doc["size"]).otherwise(-doc["size"])
+
+    def weighed(so_far: Column, doc: Column) -> Column:
+        closer = F.abs(so_far["missing"] - gain(doc)) < F.abs(so_far["missing"])
+        return F.struct((so_far["missing"] - F.when(closer, gain(doc)).otherwise(0.0)).alias("missing"),
+                        F.when(closer, F.concat(so_far["units"], F.array(doc["unit"]))).otherwise(
+                            so_far["units"]).alias("units"))
+
+    changed = last.join(choice, F.col("source").eqNullSafe(F.col("_s"))).select("_s", F.explode(F.aggregate(
+        "docs", F.struct(missing.alias("missing"), F.array().cast("array<bigint>").alias("units")),
+        weighed)["units"]).alias("_unit"))
+    return decided.join(changed, F.col("source").eqNullSafe(F.col("_s")) & (F.col("unit") == F.col("_unit")), "left").select(
+        "source", "unit", F.when(F.col("_unit").isNull(), F.col("extra")).otherwise(1 - F.col("extra")).alias("extra")
+    ).unionByName(last.select("source", "unit", F.round("part").cast("int").alias("extra")))
 
 
 def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
@@ -157,4 +184,4 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
         "doc_id", "source", "size", "copies")]).distinct()
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("doc_id", "source", "size")]
     return keyed.join(taken, same[0] & same[1] & same[2]).select(
-        "doc.*", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+        "doc", F.explode(F.sequence(F.lit(1), "_copies"))).select("doc.*")
