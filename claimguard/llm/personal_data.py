@@ -46,6 +46,24 @@ def _mod97(match: Column) -> Column:
 
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]|)"
 
+# Characters of an account number by country.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+    33: "RU",
+}
+
+
+def _iban() -> str:
+    """Account numbers as long as their country's, also in groups of four characters."""
+    forms = "|".join(
+        f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\\x20?[A-Z0-9]{{4}}){{{(length - 4) // 4}}}"
+        + (f"\\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") for length, countries in _IBAN_LENGTHS.items())
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{forms})(?![A-Za-z0-9])"
+
+
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
                   r"(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True)),
@@ -56,8 +74,7 @@ KINDS = (
          lambda m: F.call_function("luhn_check", _digits(m))),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda m: F.length(_digits(m)).between(8, 15)),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}"
-                 r"(?: [0-9][A-Z0-9]{0,2})?)(?![A-Za-z0-9])", _mod97),
+    Kind("iban", _iban(), _mod97),
     # Not a part of a longer number, but another local number may stand just before it.
     Kind("local_phone", r"(?<![0-9+(])(?:(?<![0-9][\x20.-])|(?<=[0-9]{3}[\x20.-][0-9]{4}\x20))"
                         r"\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9]|[.-][0-9])",
