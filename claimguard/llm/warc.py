@@ -1,8 +1,7 @@
 """Web archives with a two-level capture index.
 
 Pages are sorted by their address with the host reversed, so that a site's pages lie
-together. Each task writes its range as one archive of separately compressed records,
-and next to it the sorted captures in compressed blocks. The directory keeps one row a
+together. Each task writes its range as archives of separately compressed records, and next to each the sorted captures in compressed blocks. The directory keeps one row a
 block: its first capture, and where it lies. To read a capture, binary search finds the
 block in the directory and the line in the block, and two range reads fetch the block
 and the record.
@@ -28,8 +27,10 @@ from pyspark.sql import functions as F
 
 from claimguard.llm.storage import saved
 
-#: Captures in a block of the index.
-BLOCK = 1000
+#: Captures in a block of the index, and bytes after which a task starts another archive.
+BLOCK, ARCHIVE = 1000, 1 << 28
+#: Characters of payload that are returned at once.
+RETURNED = 1 << 22
 #: In place of a null page_id in keys; sorts before all others.
 NO_ID = -(1 << 63)
 
@@ -110,9 +111,16 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0,
         "key", "id", "digest", "is_page")
 
     def archived(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store = part = archive = index = None
+        store, path = _open(folder)
+        part = archive = index = noted = refers_to = None
         blocks, lines, at, index_at = [], [], 0, 0
-        noted = refers_to = None
+
+        def open_archive():
+            nonlocal part, archive, index, at, index_at
+            store.create_dir(path, recursive=True)
+            part, at, index_at = uuid.uuid4().hex, 0, 0
+            archive = store.open_output_stream(f"{path}/{part}.warc.gz", compression=None)
+            index = store.open_output_stream(f"{path}/{part}.cdx.gz", compression=None)
 
         def close_block():
             nonlocal index_at, lines
@@ -122,18 +130,22 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0,
             blocks.append((part, key, int(number), index_at, len(data)))
             index_at, lines = index_at + len(data), []
 
+        def close_archive():
+            nonlocal archive
+            if lines:
+                close_block()
+            archive.close()
+            index.close()
+            archive = None
+
         for batch in batches:
-            if archive is None and len(batch):
-                store, path = _open(folder)
-                store.create_dir(path, recursive=True)
-                part = uuid.uuid4().hex
-                archive = store.open_output_stream(f"{path}/{part}.warc.gz", compression=None)
-                index = store.open_output_stream(f"{path}/{part}.cdx.gz", compression=None)
             for page in batch.itertuples():
                 this = page.key, page.id, page.digest
                 if not page.is_page:
                     noted, refers_to = this, page.refers_to
                     continue
+                if archive is None:
+                    open_archive()
                 data = gzip.compress(_record(
                     page, refers_to if this == noted else page.id, captured_at), mtime=0)
                 archive.write(data)
@@ -141,11 +153,10 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0,
                 at += len(data)
                 if len(lines) == BLOCK:
                     close_block()
+                if at >= ARCHIVE:
+                    close_archive()
         if archive is not None:
-            if lines:
-                close_block()
-            archive.close()
-            index.close()
+            close_archive()
         yield pd.DataFrame(blocks, columns=["part", "first_key", "first_id", "offset", "length"])
 
     return saved(ordered.mapInPandas(archived, _DIRECTORY), "capture-directory")
@@ -170,37 +181,51 @@ def read(directory: DataFrame, folder: str, wanted: DataFrame) -> DataFrame:
                     for i in _spread(firsts, at, (key, number))]
             yield pd.DataFrame(rows, columns=["part", "key", "id"])
 
-    def fetched(blocks: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(blocks) and len(queries):
-            blocks = blocks.sort_values("offset")
-            starts = list(zip(blocks["first_key"], blocks["first_id"]))
-            places = list(zip(blocks["offset"].tolist(), blocks["length"].tolist()))
-            store, path = _open(folder)
-            opened, lines = None, []
-            with store.open_input_file(f"{path}/{blocks['part'].iloc[0]}.cdx.gz") as index, \
-                    store.open_input_file(f"{path}/{blocks['part'].iloc[0]}.warc.gz") as archive:
-                for pair in sorted(set(zip(queries["key"], queries["id"]))):
-                    for b in _spread(starts, bisect_right(starts, pair) - 1, pair):
-                        if b != opened:
-                            text = gzip.decompress(index.read_at(places[b][1], places[b][0])).decode()
-                            lines = [(k, int(i), int(o), int(n)) for k, i, o, n in (
-                                line.split("\t") for line in text.split("\n"))]
-                            opened = b
-                        at = bisect_right(lines, (*pair, -1))
-                        while at < len(lines) and lines[at][:2] == pair:
-                            found.append(_parse(gzip.decompress(
-                                archive.read_at(lines[at][3], lines[at][2]))))
-                            at += 1
-        return pd.DataFrame(found, columns=[c.split()[0] for c in _CAPTURES.split(", ")]).astype(
-            {"page_id": "Int64", "refers_to": "Int64"})
+    def searched(blocks: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        """The blocks of one archive that may hold its wanted captures."""
+        blocks = blocks.sort_values("offset")
+        starts = list(zip(blocks["first_key"], blocks["first_id"]))
+        places = list(zip(blocks["part"], blocks["offset"], blocks["length"]))
+        return pd.DataFrame([
+            (*places[b], *pair) for pair in (set(zip(queries["key"], queries["id"])) if starts else ())
+            for b in _spread(starts, bisect_right(starts, pair) - 1, pair)],
+            columns=["part", "offset", "length", "key", "id"])
+
+    def fetched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Read captures, sorted by block, and pass them on as soon as they are RETURNED long."""
+        store, path = _open(folder)
+        opened = archive = None
+        lines, found, size = [], [], 0
+
+        def captures() -> pd.DataFrame:
+            return pd.DataFrame(found, columns=[c.split()[0] for c in _CAPTURES.split(", ")]).astype(
+                {"page_id": "Int64", "refers_to": "Int64"})
+
+        for part, offset, length, *pair in (r for b in batches for r in b.itertuples(index=False)):
+            if opened != (part, offset):
+                if archive is None or opened[0] != part:
+                    archive = store.open_input_file(f"{path}/{part}.warc.gz")
+                with store.open_input_file(f"{path}/{part}.cdx.gz") as index:
+                    text = gzip.decompress(index.read_at(length, offset)).decode()
+                lines = [(k, int(i), int(o), int(n)) for k, i, o, n in (
+                    line.split("\t") for line in text.split("\n"))]
+                opened = part, offset
+            at = bisect_right(lines, (*pair, -1))
+            while at < len(lines) and lines[at][:2] == tuple(pair):
+                found.append(_parse(gzip.decompress(archive.read_at(lines[at][3], lines[at][2]))))
+                size, at = size + len(found[-1][-1] or ""), at + 1
+                if size >= RETURNED:
+                    yield captures()
+                    found, size = [], 0
+        yield captures()
 
     located = wanted.select("key", "id").distinct().mapInPandas(
         placed, "part string, key string, id bigint")
-    # The rows are few bytes but stand for whole archives, so each archive gets its own task.
-    tasks = max(1, len(parts))
-    return directory.repartition(tasks, "part").groupBy("part").cogroup(
-        located.repartition(tasks, "part").groupBy("part")).applyInPandas(fetched, _CAPTURES)
+    asked = directory.groupBy("part").cogroup(located.groupBy("part")).applyInPandas(
+        searched, "part string, offset bigint, length bigint, key string, id bigint")
+    # The rows are few bytes but stand for many pages, so there are as many tasks as archives.
+    return asked.repartition(max(1, len(parts)), "part", "offset").sortWithinPartitions(
+        "part", "offset", "key", "id").mapInPandas(fetched, _CAPTURES)
 
 
 def _spread(firsts: list[tuple], last: int, pair: tuple) -> range:

@@ -92,13 +92,30 @@ def test_mix_reaches_its_targets_and_reruns_agree(spark):
     for source, part in got.groupby("source", dropna=False):
         source = source if isinstance(source, str) else None
         assert part["target"].iloc[0] == pytest.approx(want[source])
-        assert abs(part["taken"].sum() - want[source]) <= 300
+        assert abs(part["taken"].sum() - want[source]) <= 0.005 * want[source]
     assert (got["taken"] <= 2 * got["size"]).all()
     again = mixing.plan_mix(docs.repartition(5)).toPandas()
     assert dict(zip(got["doc_id"], got["taken"])) == dict(zip(again["doc_id"], again["taken"]))
 
 
-def test_archives_read_back_as_written(spark, scratch):
+def test_a_source_with_one_long_document_comes_near_its_target(spark):
+    sizes = [1500] + [13 * i % 97 + 20 for i in range(60)]
+    docs = spark.createDataFrame([(i, s, n) for s in "abc" for i, n in enumerate(sizes)],
+                                 "doc_id long, source string, size long")
+    for source, part in mixing.plan_mix(docs, weights=(5, 3, 2)).toPandas().groupby("source"):
+        assert abs(part["taken"].sum() / part["target"].iloc[0] - 1) < 0.01
+
+
+def test_mixing_keeps_all_columns(spark):
+    docs = _docs(spark, [_prose(i, 20) for i in range(12)]).withColumnRenamed("f", "_copy")
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns and mixed.exceptAll(docs).distinct().subtract(docs).isEmpty()
+
+
+@pytest.mark.parametrize("limits", [(1000, 1 << 28, 1 << 22), (3, 2000, 10)])
+def test_archives_read_back_as_written(spark, scratch, monkeypatch, limits):
+    for name, limit in zip(("BLOCK", "ARCHIVE", "RETURNED"), limits):
+        monkeypatch.setattr(warc, name, limit)
     pages = [(i, f"https://w{i % 3}.example.com/p?{i % 5}", f"<p>é{i % 7}</p>") for i in range(50)]
     pages += [(50, None, None), (51, "no address", ""), (52, "https://a.example.org/\t\n", "x\r\n\r\ny")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
@@ -201,6 +218,16 @@ def test_embedding_links_reach_nine_in_ten_of_brute_force_and_add_none(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(5000, 5005))
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers, none of them a real account.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19",
+               "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    texts = [f"pay {n}{end}" for n in numbers for end in (" BANK", " 2024 AB", ".", "")]
+    wrong = ["pay ES92 2100 0418 4502 0005 1332 BANK", "pay XX91 2100 0418 4502 0005 1332", "DE893704004405320130001"]
+    clean = [r["text"] for r in personal_data.redact(_docs(spark, texts + wrong)).orderBy("doc_id").collect()]
+    assert clean == [f"pay [IBAN]{end}" for _ in numbers for end in (" BANK", " 2024 AB", ".", "")] + wrong
+
+
 def test_secret_scan_learns_to_drop_false_findings(spark):
     # Made-up findings and texts; none of the values is a real credential.
     rng = random.Random(6)
