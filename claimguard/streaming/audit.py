@@ -1,30 +1,34 @@
 """Auditing claim status changes as updates stream in.
 
-Updates may arrive in any order. The stream is a streaming aggregation keyed by
-claim_id whose state is the claim's update history (the set of its updates,
-plus the claim's status before the first update). In update mode, each batch
-emits the full history of every claim it touched; the claim's audit rows are
-then re-derived from that history in seq order with array functions, and
-written under the batch id. At read time a claim's audit rows come from the
-latest batch that touched it, so a late update with a lower seq reshapes its
-neighbours and the final result equals one pass in seq order.
-
-Everything runs in the JVM: the history lives in Spark's state store, and a
-batch reads and writes only the claims it touches; no log is rescanned.
+Updates may arrive in any order, and an audit row tells the change from the claim's update
+before, by seq. So a new update brings its own row and changes that of the update after it,
+if that one came earlier; all other rows stay as they are. Each batch finds these two in the
+order of all updates of the claims it touches, which no single task has to hold, and writes
+only them. At read time the latest batch that wrote about an update decides, so the result
+equals one pass in seq order.
+
+Updates are kept by a hash of their claim, so a small batch opens few files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from claimguard import schema as S
 from claimguard.operators import updates as UP
 from claimguard.operators.fraud import status_json
+from claimguard.operators.ranking import lag_by
 from claimguard.sources.tables import distinct_claims
 
 #: Bits of a log id that number the rows of one batch: a million million rows, 8 million batches.
 BATCH_BITS = 40
+#: Groups of claims that updates are kept in.
+GROUPS = 64
+KEPT = T.StructType(S.CLAIM_UPDATES.fields + [
+    T.StructField("batch_id", T.IntegerType()), T.StructField("claim_group", T.IntegerType())])
 
 
 def claim_seeds(claims: DataFrame) -> DataFrame:
@@ -36,51 +40,45 @@ def claim_seeds(claims: DataFrame) -> DataFrame:
         F.col("_s.approved_amount").alias("seed_approved"))
 
 
-def histories(updates: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The streaming per-claim history: seed values and the set of all its updates.
+def _grouped(updates: DataFrame) -> DataFrame:
+    return updates.withColumn("claim_group", F.pmod(F.xxhash64("claim_id"), F.lit(GROUPS)).cast("int"))
 
-    A re-delivered update is an exact copy, so it adds nothing to the state.
-    Updates of claims absent from `seeds` are dropped by the stream-static join.
-    """
-    keyed = updates.join(seeds, "claim_id")
-    step = F.struct("seq", "status", "approved_amount", "resolution_date", "changed_by",
-                    "changed_at")
-    return keyed.groupBy("claim_id").agg(
-        F.max(F.struct("seed_status", "seed_approved")).alias("seed"),
-        F.collect_set(step).alias("steps"))
 
+def _earlier_updates(spark: SparkSession, store: str, batch_id: int, new: DataFrame) -> DataFrame:
+    """The updates that batches before this one kept, of the claims in `new`."""
+    if batch_id == 0:
+        return spark.createDataFrame([], S.CLAIM_UPDATES)
+    groups = [r["claim_group"] for r in _grouped(new).select("claim_group").distinct().collect()]
+    return spark.read.schema(KEPT).parquet(f"{store}/_updates").where(
+        (F.col("batch_id") < batch_id) & F.col("claim_group").isin(groups)).join(
+        new.select("claim_id"), "claim_id", "left_semi").select(*S.CLAIM_UPDATES.fieldNames())
 
-def audit_rows_from_histories(touched: DataFrame) -> DataFrame:
-    """Audit rows (without log_id) re-derived from full claim histories.
 
-    Steps are sorted by seq, the struct's first field; each step's previous state is the step
-    before it, or the seed for the first.
-    """
-    steps = F.array_sort("steps")
-    with_prev = F.transform(steps, lambda x, i: F.struct(
-        x["seq"].alias("seq"),
-        F.when(i == 0, F.col("seed.seed_status"))
-        .otherwise(F.get(steps, i - 1)["status"]).alias("prev_status"),
-        F.when(i == 0, F.col("seed.seed_approved"))
-        .otherwise(F.get(steps, i - 1)["approved_amount"]).alias("prev_approved"),
-        x["status"].alias("status"), x["approved_amount"].alias("approved_amount"),
-        x["resolution_date"].alias("resolution_date"), x["changed_by"].alias("changed_by"),
-        x["changed_at"].alias("changed_at")))
-    changes = F.filter(with_prev, lambda r: r["prev_status"].isNotNull()
-                       & r["status"].isNotNull() & (r["prev_status"] != r["status"]))
-    rows = touched.select(F.col("claim_id").alias("record_id"),
-                          F.explode(changes).alias("r")).select("record_id", "r.*")
-    return rows.select(
-        F.lit("claims").alias("table_name"), "record_id", "seq", F.lit("UPDATE").alias("action"),
-        status_json("prev_status", "prev_approved").alias("old_value"),
-        status_json("status", "approved_amount", "resolution_date").alias("new_value"),
-        "changed_by", "changed_at")
+def changed_steps(new: DataFrame, earlier: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The new updates and those that directly follow one, each with the state before it."""
+    first = seeds.join(new.select("claim_id"), "claim_id", "left_semi").select(
+        "claim_id", F.col("seed_status").alias("status"), F.col("seed_approved").alias("approved_amount"),
+        F.lit(0).alias("_order"), F.lit(False).alias("_new"))
+    steps = first.unionByName(earlier.withColumns({"_order": F.lit(1), "_new": F.lit(False)}).unionByName(
+        new.withColumns({"_order": F.lit(1), "_new": F.lit(True)})), allowMissingColumns=True)
+    ordered = lag_by(steps, ["claim_id"], [F.col("_order").asc(), F.col("seq").asc_nulls_first()],
+                     ["status", "approved_amount", "_new"], prefix="_prev_")
+    return ordered.where((F.col("_order") == 1) & (F.col("_new") | F.coalesce("_prev__new", F.lit(False))))
+
+
+def audit_rows(steps: DataFrame) -> DataFrame:
+    """Audit rows (without log_id) of the steps that change the status from one value to another."""
+    return steps.where(F.col("_prev_status").isNotNull() & F.col("status").isNotNull()
+                       & (F.col("_prev_status") != F.col("status"))).select(
+        F.lit("claims").alias("table_name"), F.col("claim_id").alias("record_id"), "seq",
+        F.lit("UPDATE").alias("action"), status_json("_prev_status", "_prev_approved_amount").alias("old_value"),
+        status_json("status", "approved_amount", "resolution_date").alias("new_value"), "changed_by", "changed_at")
 
 
 def start_audit_stream(spark: SparkSession, updates: DataFrame, claims: DataFrame,
                        audit_log: DataFrame, store: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Start auditing a stream of claim updates into `store`.
+    """Start auditing a stream of claim updates into `store`; updates of unknown claims are dropped.
 
     Log ids are new and distinct: above the largest existing log_id, with the
     batch id in the high bits and the row's position in the low BATCH_BITS.
@@ -94,29 +92,32 @@ def start_audit_stream(spark: SparkSession, updates: DataFrame, claims: DataFram
     seeds = spark.read.schema(seeds.schema).parquet(seeds_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{store}/_histories/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(staged)
-        touched = spark.read.schema(batch.schema).parquet(staged)
-        (touched.select("claim_id").write.mode("overwrite")
-         .parquet(f"{store}/audit_touched/batch_id={batch_id}"))
-        numbered = UP.number_audit_rows(audit_rows_from_histories(touched),
-                                        base + 1 + (batch_id << BATCH_BITS))
-        numbered.write.mode("overwrite").parquet(f"{store}/audit/batch_id={batch_id}")
-
-    writer = (histories(updates, seeds).writeStream.outputMode("update")
-              .foreachBatch(write_batch)
-              .option("checkpointLocation", f"{store}/_checkpoints/audit"))
+        arrived = UP.distinct_updates(batch).join(seeds, "claim_id", "left_semi")
+        earlier = _earlier_updates(spark, store, batch_id, arrived)
+        kept = f"{store}/_updates/batch_id={batch_id}"
+        _grouped(arrived.join(earlier.select(*UP.UPDATE_KEY), list(UP.UPDATE_KEY), "left_anti")).hint(
+            "rebalance", "claim_group").write.mode("overwrite").partitionBy("claim_group").parquet(kept)
+        new = spark.read.schema(KEPT).parquet(kept).select(*S.CLAIM_UPDATES.fieldNames())
+        steps = changed_steps(new, earlier, seeds)
+        staged = f"{store}/_steps/batch_id={batch_id}"
+        steps.write.mode("overwrite").parquet(staged)
+        steps = spark.read.schema(steps.schema).parquet(staged)
+        steps.select(F.col("claim_id").alias("record_id"), "seq").write.mode("overwrite").parquet(
+            f"{store}/audit_touched/batch_id={batch_id}")
+        UP.number_audit_rows(audit_rows(steps), base + 1 + (batch_id << BATCH_BITS)).write.mode(
+            "overwrite").parquet(f"{store}/audit/batch_id={batch_id}")
+
+    writer = updates.writeStream.foreachBatch(write_batch).option(
+        "checkpointLocation", f"{store}/_checkpoints/audit")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def audit_state(spark: SparkSession, store: str) -> DataFrame:
-    """The audit rows in force: for each claim, those of the latest batch that touched it."""
-    touched = spark.read.parquet(f"{store}/audit_touched")
-    latest = touched.groupBy("claim_id").agg(F.max("batch_id").alias("batch_id"))
-    rows = spark.read.parquet(f"{store}/audit")
-    keep = latest.select(F.col("claim_id").alias("record_id"), "batch_id")
-    return rows.join(keep, ["record_id", "batch_id"]).select(*UP.AUDIT_COLUMNS)
+    """The audit rows in force: for each update, that of the latest batch that wrote about it."""
+    key = ["record_id", "seq"]
+    latest = spark.read.parquet(f"{store}/audit_touched").groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(f"{store}/audit").join(latest, [*key, "batch_id"]).select(*UP.AUDIT_COLUMNS)
 
 
 def _json_text(value: str) -> str:

@@ -79,6 +79,24 @@ def test_audit_stream_with_late_lower_seq_equals_one_pass(spark, scratch):
     assert got.agg(F.min("log_id")).first()[0] > t.audit_log.agg(F.max("log_id")).first()[0]
 
 
+def test_an_update_rewrites_its_neighbour_only(spark, scratch):
+    # Made-up updates: one claim with a long history gets a late one in its middle.
+    t = tables(spark, [customer(1)], [policy(1, 1)], [claim(1, 1)])
+    at = dt.datetime(2024, 1, 1)
+    row = lambda seq, status: (1, seq, status, None, None, "ann", at, at)
+    history = [row(2 * i, ("Approved", "Under Review")[i % 2]) for i in range(1, 1001)]
+    src, store = os.path.join(scratch, "src"), os.path.join(scratch, "store")
+    for part in (history, [row(501, "Approved"), row(500, "Approved")]):
+        spark.createDataFrame(part, t.claim_updates.schema).coalesce(1).write.mode("append").parquet(
+            os.path.join(src, "claim_updates.parquet"))
+        SA.start_audit_stream(spark, stream_table(spark, src, "claim_updates"), t.claims, t.audit_log,
+                              store).awaitTermination()
+    written = spark.read.parquet(f"{store}/audit_touched").where("batch_id = 1").select("seq").collect()
+    assert sorted(r["seq"] for r in written) == [501, 502]
+    everything = spark.createDataFrame(history + [row(501, "Approved")], t.claim_updates.schema)
+    assert _same(_parsed(SA.audit_state(spark, store)), _parsed(UP.update_audit_rows(t.claims, everything)))
+
+
 def test_fraud_stream_flags_the_same_claims_as_one_run(spark, scratch):
     t = load_tables(spark, data_dir("sf0.001"))
     src, store = os.path.join(scratch, "src"), os.path.join(scratch, "store")
