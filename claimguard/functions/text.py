@@ -37,7 +37,9 @@ def folded(column: str) -> Column:
     raised 2, wide and narrow letters, and invisible signs.
     """
     letters, folds, several = _folding()
-    out = F.translate(column, letters, folds)
-    for fold, signs in several.items():
-        out = F.regexp_replace(out, f"[{signs}]", fold)
-    return F.when(F.col(column).rlike(r"^[\x00-\x7F]*$"), F.lower(column)).otherwise(out)
+    plain = F.translate(column, letters, folds)
+    rules = F.array(*[F.struct(F.lit(f"[{signs}]").alias("signs"), F.lit(fold).alias("fold"))
+                      for fold, signs in several.items()])
+    return F.when(F.col(column).rlike(r"^[\x00-\x7F]*$"), F.lower(column)).when(
+        plain.rlike(f"[{''.join(several.values())}]"), F.aggregate(
+            rules, plain, lambda text, rule: F.regexp_replace(text, rule["signs"], rule["fold"]))).otherwise(plain)
