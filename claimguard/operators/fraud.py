@@ -34,12 +34,15 @@ class Rule:
     condition: Callable[[], Column]
 
 
+#: From this many claims on, a policy's claims count as repeated.
+REPEAT_CLAIMS = 3
+
 # The three scoring rules, in the order their reasons are listed.
 DEFAULT_RULES: tuple[Rule, ...] = (
     Rule("large_share_of_coverage", 40, "Claim >70% of coverage",
          lambda: F.col("claim_amount") > F.col("coverage_amount") * F.lit(Decimal("0.70"))),
     Rule("repeat_claims", 35, "Policy has 3+ claims",
-         lambda: F.col("claim_count") >= 3),
+         lambda: F.col("claim_count") >= REPEAT_CLAIMS),
     Rule("early_claim", 25, "Claim <30 days after policy start",
          lambda: F.datediff(F.col("claim_date"), F.col("start_date")) < 30),
 )

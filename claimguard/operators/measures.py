@@ -26,18 +26,23 @@ MEASURE_COLUMNS = ("total_claims", "total_claimed_eur", "total_approved_eur", "f
                    "fraud_rate_pct", "payout_ratio_pct", "avg_claim_eur", "revenue_at_risk_eur")
 
 
-def claim_measures(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The eight claim measures over `claims`, grouped by `by` (one row if empty)."""
-    aggs = [
+#: What stored totals can be grouped by.
+TOTALS_BY = ("month", "claim_type", "status")
+
+
+def _totals(claims: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What the claim measures need, as counts and exact sums that can be added up."""
+    return claims.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_claims"),
-        F.sum("claim_amount").alias("_claimed"),
-        F.sum("approved_amount").alias("_approved"),
+        F.count("claim_amount").alias("_amounts"),
+        F.sum("claim_amount").cast("decimal(32,2)").alias("_claimed"),
+        F.sum("approved_amount").cast("decimal(32,2)").alias("_approved"),
         F.count_if(_suspected()).alias("fraud_cases"),
-        F.avg(F.col("claim_amount").cast("double")).alias("avg_claim_eur"),
-        F.sum(F.when(_suspected(), F.col("claim_amount"))).alias("_at_risk"),
-    ]
-    grouped = claims.groupBy(*by).agg(*aggs) if by else claims.agg(*aggs)
-    return grouped.select(
+        F.sum(F.when(_suspected(), F.col("claim_amount"))).cast("decimal(32,2)").alias("_at_risk"))
+
+
+def _finished(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    return totals.select(
         *by,
         F.col("total_claims").cast("bigint"),
         F.col("_claimed").cast("decimal(22,2)").alias("total_claimed_eur"),
@@ -45,11 +50,33 @@ def claim_measures(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.col("fraud_cases").cast("bigint"),
         (safe_ratio(F.col("fraud_cases"), F.col("total_claims")) * 100).alias("fraud_rate_pct"),
         (safe_ratio(F.col("_approved"), F.col("_claimed")) * 100).alias("payout_ratio_pct"),
-        "avg_claim_eur",
+        F.try_divide(F.col("_claimed").cast("double"), F.col("_amounts")).alias("avg_claim_eur"),
         F.col("_at_risk").cast("decimal(22,2)").alias("revenue_at_risk_eur"),
     )
 
 
+def claim_measures(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The eight claim measures over `claims`, grouped by `by` (one row if empty)."""
+    return _finished(_totals(claims, by), by)
+
+
+def claim_totals(claims: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Totals of claims rows, exact copies counted once, that `measures_of_totals` adds up.
+
+    `by` may name `month`, the claim date's. Copies share their date, so totals of claims
+    split by date add up to those of all.
+    """
+    rows = distinct_claims(claims, "claim_type", "claim_amount", "approved_amount", "status")
+    return _totals(rows.withColumn("month", month_label("claim_date")), by)
+
+
+def measures_of_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The eight claim measures from totals of parts of the claims."""
+    names = ("total_claims", "_amounts", "_claimed", "_approved", "fraud_cases", "_at_risk")
+    added = totals.groupBy(*by).agg(*[F.sum(n).alias(n) for n in names])
+    return _finished(added.withColumns({n: F.coalesce(n, F.lit(0)) for n in ("total_claims", "fraud_cases")}), by)
+
+
 def measures(t: Tables, names: Sequence[str] = MEASURE_COLUMNS, by: Sequence[str] = (),
              filters: Column | None = None, policy_filters: Column | None = None) -> DataFrame:
     """Named claim measures under any grouping and filter, as a dashboard visual asks.
@@ -196,6 +223,11 @@ SELECT policy_type, claim_type, {_MEASURE_SELECT_SQL}
 FROM j GROUP BY ALL
 """
 
+KPI_MEASURES_BY_MONTH_SQL = f"""
+WITH {_DISTINCT_CLAIMS}
+SELECT strftime(claim_date, '%Y-%m') AS month, {_MEASURE_SELECT_SQL} FROM c GROUP BY 1
+"""
+
 ROLLING_3M_CLAIMS_SQL = f"""
 WITH {_DISTINCT_CLAIMS},
 d AS (SELECT claim_date, count(*) AS n FROM c GROUP BY 1),

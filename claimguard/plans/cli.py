@@ -45,7 +45,7 @@ REPORTS = (
     "audit_field_history",
     "adjuster_backlog", "fraud_rule_hit_rates", "policy_claim_gaps", "repeat_claimants",
     "adjuster_workload_balance", "open_claim_aging_by_type", "double_claimed_losses",
-    "fraud_cost_by_year",
+    "fraud_cost_by_year", "fraud_run_backtest",
 )
 
 
@@ -64,7 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     command("fraud-run", "score, flag, mark and audit open claims").add_argument(
         "--now", default=None, help="run time, ISO format (default: now)")
     command("updates", "apply the claim update feed into a new snapshot, with audit rows")
-    for name in ("fraud-run", "updates"):
+    command("assign", "give open claims without an active adjuster a new one, in a new snapshot")
+    command("reserves", "estimate what past quarters' losses will cost in the end").add_argument(
+        "--through", required=True, help="last date whose payments count, the end of a quarter")
+    for name in ("fraud-run", "updates", "assign"):
         sub.choices[name].add_argument("--continue", dest="continued", action="store_true",
                                        help="start from the claims that the last run in the store left")
     command("integrity", "check the stored tables and write the violations")
@@ -115,6 +118,10 @@ def main(argv: list[str] | None = None) -> int:
         result = SF.stream_flags(spark, args.store)
     elif args.command == "updates":
         result = J.claim_updates_apply(spark, t, args.store, base=base)
+    elif args.command == "assign":
+        result = J.claim_assignment(spark, t, args.store, base=base)
+    elif args.command == "reserves":
+        result = J.ultimate_losses(spark, t, args.store, args.through)
     elif args.command == "integrity":
         result = J.integrity_check(spark, t, args.store)
     elif args.command == "export":

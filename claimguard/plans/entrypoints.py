@@ -9,10 +9,13 @@ storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimguard.operators import analytics as A
 from claimguard.operators import audit_trail as AT
+from claimguard.operators import backtest as BT
 from claimguard.operators import dashboard as D
 from claimguard.operators import fraud as FR
 from claimguard.operators import integrity as IG
@@ -26,6 +29,7 @@ from claimguard.plans import jobs as J
 from claimguard.session import work_dir
 from claimguard.sources import buckets as B
 from claimguard.sources import export as X
+from claimguard.sources import snapshots as SN
 from claimguard.sources.tables import load_tables, stream_table
 from claimguard.streaming import audit as SA
 from claimguard.streaming import fraud as SF
@@ -261,6 +265,24 @@ def fraud_outcome_model(spark: SparkSession, path: str) -> DataFrame:
     return J.fraud_outcome_model(spark, load_tables(spark, path), work_dir(spark, "outcome-model"))
 
 
+def fraud_run_backtest(spark: SparkSession, path: str) -> DataFrame:
+    return BT.fraud_run_backtest(load_tables(spark, path), dt.datetime(2024, 1, 7, 2), 52)
+
+
+def ultimate_losses(spark: SparkSession, path: str) -> DataFrame:
+    return J.ultimate_losses(spark, load_tables(spark, path), work_dir(spark, "reserves"), "2024-12-31")
+
+
+def claim_assignment(spark: SparkSession, path: str) -> DataFrame:
+    return J.claim_assignment(spark, load_tables(spark, path), work_dir(spark, "assignment"))
+
+
+def kpi_measures_by_month(spark: SparkSession, path: str) -> DataFrame:
+    store = work_dir(spark, "measures")
+    snapshot = SN.write_snapshot(load_tables(spark, path).claims, store)
+    return J.snapshot_measures(spark, store, snapshot, ["month"])
+
+
 # Operational reports.
 
 def adjuster_backlog(spark: SparkSession, path: str) -> DataFrame:

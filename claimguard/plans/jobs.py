@@ -14,7 +14,9 @@ non-deterministic step, such as id assignment.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimguard import schema as S
+from claimguard.operators import assignment as AS
 from claimguard.operators import fraud as FR
 from claimguard.operators import integrity as IG
 from claimguard.operators import intake as IN
 from claimguard.operators import investigation as INV
+from claimguard.operators import measures as M
 from claimguard.operators import outcome_model as OM
+from claimguard.operators import reserving as RS
 from claimguard.operators import updates as UP
 from claimguard.sources import buckets as B
 from claimguard.sources import snapshots as SN
@@ -134,10 +139,10 @@ def claims_intake(spark: SparkSession, t: Tables, store: str,
 
 
 def latest_snapshot(spark: SparkSession, store: str) -> SN.Snapshot | None:
-    """The claims that the last fraud or update run of a store left; none in a new store."""
+    """The claims that the last fraud, update or assignment run of a store left; none in a new store."""
     try:
         runs = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{store}/_manifest").where(
-            F.col("job").isin("fraud_check_run", "claim_updates_apply"))
+            F.col("job").isin("fraud_check_run", "claim_updates_apply", "claim_assignment"))
         last = runs.orderBy(F.desc("run_at"), F.desc("run_id")).first()
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
@@ -239,6 +244,64 @@ def claim_updates_apply(spark: SparkSession, t: Tables, store: str,
     return SN.read_snapshot(spark, snapshot)
 
 
+def claim_assignment(spark: SparkSession, t: Tables, store: str,
+                     now: dt.datetime | str | None = None,
+                     base: SN.Snapshot | None = None) -> DataFrame:
+    """Give open claims without an active adjuster a new one, and write a claims snapshot with them.
+
+    With `base`, the claims are those of that snapshot instead of `t.claims`, and its year
+    buckets without a newly assigned claim are not written again. Returns the assignments.
+    """
+    run_id = new_run_id(now)
+    run_dir = f"{store}/claim_assignment/run={run_id}"
+    claims = written = SN.read_snapshot(spark, base) if base else t.claims
+    assigned = stage(AS.assign_claims(claims, t.policies, t.adjusters), f"{run_dir}/assigned")
+    if base:
+        written = SN.read_snapshot(spark, base, SN.bucket_names(assigned))
+    SN.write_snapshot(AS.with_handlers(written, assigned), run_dir, base)
+    record_run(spark, store, "claim_assignment", run_id, now or dt.datetime.now(), run_dir)
+    return assigned
+
+
+def snapshot_measures(spark: SparkSession, store: str, snapshot: SN.Snapshot,
+                      by: Sequence[str] = (), now: dt.datetime | str | None = None) -> DataFrame:
+    """The claim measures over a snapshot, from stored totals of its year buckets.
+
+    Only buckets that no earlier call has added up are read: a bucket's folder never changes
+    once written, so its totals stay right. `by` may name columns of `measures.TOTALS_BY`.
+    """
+    schema = T.StructType([T.StructField("location", T.StringType()), *M.claim_totals(
+        SN.read_snapshot(spark, {}), M.TOTALS_BY).schema])
+
+    def stored() -> DataFrame:
+        found = finished_locations(spark, store, "measure_totals")
+        totals = spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+        return totals.where(F.col("location").isin(list(snapshot.values())))
+
+    known = {r["location"] for r in stored().select("location").distinct().collect()}
+    new = [folder for folder in snapshot.values() if folder not in known]
+    if new:
+        run_id = new_run_id(now)
+        run_dir = f"{store}/measure_totals/run={run_id}"
+        parts = [M.claim_totals(SN.read_snapshot(spark, {"": folder}), M.TOTALS_BY).select(
+            F.lit(folder).alias("location"), "*") for folder in new]
+        write_table(functools.reduce(DataFrame.unionByName, parts), run_dir)
+        record_run(spark, store, "measure_totals", run_id, now or dt.datetime.now(), run_dir)
+    # Two calls at once may both have added up a bucket; their totals are equal.
+    return M.measures_of_totals(stored().distinct(), by)
+
+
+def ultimate_losses(spark: SparkSession, t: Tables, store: str, through: dt.date | str,
+                    now: dt.datetime | str | None = None) -> DataFrame:
+    """Estimate what past quarters' losses will cost; writes the payments it rests on as well."""
+    run_id = new_run_id(now)
+    run_dir = f"{store}/ultimate_losses/run={run_id}"
+    triangle = stage(RS.payment_triangle(t, through), f"{run_dir}/payments")
+    estimate = stage(RS.ultimate_losses(triangle), f"{run_dir}/estimate")
+    record_run(spark, store, "ultimate_losses", run_id, now or dt.datetime.now(), run_dir)
+    return estimate
+
+
 def fraud_rings(spark: SparkSession, t: Tables, store: str,
                 now: dt.datetime | str | None = None) -> DataFrame:
     """Find rings of customers who share contact details; writes their members and totals."""

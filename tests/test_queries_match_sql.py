@@ -6,9 +6,12 @@ nulls, repeated rows and repeated keys.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from claimguard.operators import analytics as A
+from claimguard.operators import backtest as BT
 from claimguard.operators import dashboard as D
 from claimguard.operators import fraud as FR
 from claimguard.operators import intake as IN
@@ -17,6 +20,7 @@ from claimguard.operators import investigation as INV
 from claimguard.operators import measures as M
 from claimguard.operators import operations as O
 from claimguard.operators import reports as R
+from claimguard.operators import reserving as RS
 from claimguard.operators import updates as UP
 from claimguard.sources import buckets as B
 from claimguard.sources.tables import load_tables
@@ -101,6 +105,10 @@ CASES = {
     "fraud_cost_by_year": (INV.fraud_cost_by_year, INV.FRAUD_COST_BY_YEAR_SQL),
     "fraud_rings": (lambda t: INV.ring_totals(t, INV.ring_members(t.customers)),
                     INV.FRAUD_RINGS_SQL),
+    "ultimate_losses": (lambda t: RS.ultimate_losses(RS.payment_triangle(t, "2024-12-31")),
+                        RS.ULTIMATE_LOSSES_SQL),
+    "fraud_run_backtest": (lambda t: BT.fraud_run_backtest(t, dt.datetime(2024, 1, 7, 2), 52),
+                           BT.FRAUD_RUN_BACKTEST_SQL),
     "claims_history_buckets": (
         lambda t: B.bucket_summary(t.claims.withColumn("bucket", B.bucket_of("claim_date"))),
         B.CLAIMS_HISTORY_LOAD_SQL),

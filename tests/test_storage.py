@@ -8,12 +8,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from claimguard.operators import measures as M
 from claimguard.plans import jobs as J
 from claimguard.sources import buckets as B
 from claimguard.sources import export as X
+from claimguard.sources import snapshots as SN
 from claimguard.sources.tables import load_tables
 from conftest import data_dir
 from fixtures import claim, customer, policy, tables
+from oracle import assert_same_rows
 
 
 def test_bucket_boundaries(spark):
@@ -165,3 +168,22 @@ def test_claims_summary_called_in_sql_equals_the_report(spark, table_set):
         assert spark.sql(f"SELECT * FROM claims_summary({nothing})").count() == 0
     with pytest.raises(SparkRuntimeException, match="unknown policy type: boat"):
         spark.sql("SELECT * FROM claims_summary(DATE '1900-01-01', DATE '1900-01-02', 'boat')").collect()
+
+
+def test_measures_read_only_buckets_not_yet_added_up(spark, scratch):
+    """Stored totals give the same figures as all claims, and a new snapshot adds one bucket's."""
+    t = load_tables(spark, data_dir("odd"))
+    first = SN.write_snapshot(t.claims, f"{scratch}/a")
+    by = ["month", "claim_type"]
+    rows = lambda df: sorted(map(repr, df.collect()))
+    all_of = lambda claims: M.measures_of_totals(M.claim_totals(claims, by), by)
+    assert rows(J.snapshot_measures(spark, scratch, first, by)) == rows(all_of(t.claims))
+    assert_same_rows(J.snapshot_measures(spark, scratch, first), M.KPI_MEASURES_SQL, data_dir("odd"))
+    assert len(J.finished_locations(spark, scratch, "measure_totals")) == 1
+
+    changed = SN.read_snapshot(spark, first, ["p2023"]).withColumn("status", F.lit("Fraud Suspected"))
+    second = SN.write_snapshot(changed, f"{scratch}/b", first)
+    assert rows(J.snapshot_measures(spark, scratch, second, by)) == rows(
+        all_of(SN.read_snapshot(spark, second)))
+    added = J.finished_locations(spark, scratch, "measure_totals")[-1]
+    assert [r[0] for r in spark.read.parquet(added).select("location").distinct().collect()] == [second["p2023"]]
