@@ -30,12 +30,17 @@ NAMED = (rf"(?i)(?<!\w)(?=\w*?(?:{_SECRET_NAMES}))\w++['\"]?+\s*+[:=]{{1,2}}+>?+
          r"(?<=\")[^\"\n]{6,}+(?=\")|(?<=')[^'\n]{6,}+(?=')|"
          rf"(?=\S{{6}})(?:[^\s{_SIGNS}]++|(?!['\"]/?>|</?[a-z]|[&,;]++['\"]?\w++['\"]?[:=])"
          rf"[{_SIGNS}]++(?=\S))++)")
+#: The password, group 1, in an address such as postgres://user:password@host.
+IN_ADDRESS = r"://[^\s:/@'\"]*+:([^\s/@'\"]{6,}+)(?=@)"
 NEARBY = 40
 
 _FEATURES = ("length", "transitions", "digits", "in_words", "in_path", "known_form", "names_secret",
              "names_other")
 _KNOWN_FORMS = r"A[KS]IA[A-Z0-9]{16}$|gh[oprsu]_|github_pat_|glpat-|sk[_-]|xox[abeprs]-|AIza|eyJ"
 _OTHER_NAMES = "sha|md5|commit|checksum|digest|hash|integrity|uuid|example|version|etag"
+#: Keys that tell records apart and hide nothing.
+_RECORD_KEYS = r"(?:partition|primary|foreign|sort|row|cache|group|order|idempotency|public)[_-]?key"
+_UNTIL_VALUE = r"['\"]?\s*(?:[:=]{1,2}>?)?\s*['\"]?$"
 
 
 def _located(pattern: str, group: int) -> Column:
@@ -62,8 +67,8 @@ def candidates(docs: DataFrame) -> DataFrame:
     start and end are code points; `before` has up to NEARBY characters ahead of it. A long
     run inside a named value is a candidate of its own; one that is all of it counts once.
     """
-    named = F.filter(_located(NAMED, 1), lambda c: (F.length(c["value"]) >= 6) & ~c["value"].rlike(
-        rf"^{_RUN}={{0,2}}$"))
+    named = F.filter(F.concat(_located(NAMED, 1), _located(IN_ADDRESS, 1)), lambda c: (
+        F.length(c["value"]) >= 6) & ~c["value"].rlike(rf"^{_RUN}={{0,2}}$"))
     return docs.select("doc_id", F.explode(F.concat(_located(CANDIDATE, 0), named)).alias("c")).select(
         "doc_id", "c.*")
 
@@ -90,6 +95,7 @@ def features(found: DataFrame, words: list[str]) -> DataFrame:
     dictionary = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
     in_words = F.aggregate(F.filter(parts, lambda p: F.array_contains(dictionary, p)), F.lit(0),
                            lambda n, p: n + F.length(p))
+    record_key = before.rlike(rf"{_RECORD_KEYS}{_UNTIL_VALUE}")
     return found.withColumns({
         "length": F.length(value).cast("double"),
         "transitions": turns / F.length(value),
@@ -98,8 +104,9 @@ def features(found: DataFrame, words: list[str]) -> DataFrame:
         "in_path": (value.contains("/") & value.rlike(r"[A-Za-z]{3,}/|\.[a-z]{2,4}$")
                     | before.rlike(r"[/\\]$")).cast("double"),
         "known_form": value.rlike(rf"^(?:{_KNOWN_FORMS})").cast("double"),
-        "names_secret": before.rlike(rf"(?:{_SECRET_NAMES})\w*['\"]?\s*(?:[:=]{{1,2}}>?)?\s*['\"]?$").cast("double"),
-        "names_other": before.rlike(rf"\b(?:{_OTHER_NAMES})").cast("double")})
+        "names_secret": ((before.rlike(rf"(?:{_SECRET_NAMES})\w*{_UNTIL_VALUE}") & ~record_key)
+                         | before.rlike(r"://[^\s:/@]*:$")).cast("double"),
+        "names_other": (before.rlike(rf"\b(?:{_OTHER_NAMES})") | record_key).cast("double")})
 
 
 def train(findings: DataFrame, words: list[str], trees: int = 20, depth: int = 6) -> PipelineModel:
