@@ -82,25 +82,35 @@ _SINGLE_KEYS = {
 def check_unique(t: Tables) -> DataFrame:
     """Key values held by two or more rows, and customers whose emails collide.
 
-    Duplicate detection is an aggregate per key value (partial aggregation,
-    no skew). Emails collide when equal after case folding and accent removal.
+    Duplicate detection is an aggregate per key value. Emails collide when equal
+    after case folding and accent removal.
     """
     return _duplicates(t).distinct()
 
 
+def _by_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows dealt out by `key`, over as many tasks as the session sets for shuffles.
+
+    When no number is given, Spark merges shuffle partitions up to a size on disk.
+    Bare keys compress so well that one task would then count millions of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _duplicates(t: Tables) -> DataFrame:
     frames = []
     for table, key in _SINGLE_KEYS.items():
-        df = getattr(t, table)
+        keys = getattr(t, table).select(key).where(F.col(key).isNotNull())
         frames.append(
-            df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+            _by_key(keys, key).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
             .where(F.col("rows") > 1)
             .select(F.lit(table).alias("table_name"), F.col(key).alias("record_id"),
                     F.lit("unique").alias("rule"), F.lit(key).alias("column_name"), "rows"))
     # Both claim keys come from one aggregate: rows per (claim_id, claim_date),
     # then summed per claim_id, so the large table is read and shuffled once.
-    per_key = t.claims.where(F.col("claim_id").isNotNull()).groupBy(
-        "claim_id", "claim_date").agg(F.count(F.lit(1)).alias("rows"))
+    claim_keys = t.claims.select("claim_id", "claim_date").where(F.col("claim_id").isNotNull())
+    per_key = _by_key(claim_keys, "claim_id").groupBy("claim_id", "claim_date").agg(
+        F.count(F.lit(1)).alias("rows"))
     per_id = per_key.groupBy("claim_id").agg(F.sum("rows").alias("rows"))
     for keys, counted in ((["claim_id", "claim_date"], per_key), (["claim_id"], per_id)):
         frames.append(
@@ -108,8 +118,8 @@ def _duplicates(t: Tables) -> DataFrame:
             .select(F.lit("claims").alias("table_name"), F.col("claim_id").alias("record_id"),
                     F.lit("unique").alias("rule"), F.lit(",".join(keys)).alias("column_name"),
                     F.col("rows").cast("bigint")))
-    emails = t.customers.where(F.col("email").isNotNull()).select(
-        "customer_id", folded("email").alias("_email"))
+    emails = _by_key(t.customers.where(F.col("email").isNotNull()).select(
+        "customer_id", folded("email").alias("_email")), "_email")
     shared = emails.groupBy("_email").agg(F.count(F.lit(1)).alias("rows")).where(
         F.col("rows") > 1)
     frames.append(

@@ -91,6 +91,19 @@ def test_emails_collide_by_case_and_accents_only(spark):
     assert rings == {0: 0, 1: 0, 2: 2, 3: 2, 9: 9, 10: 9}
 
 
+def test_keys_are_counted_in_all_shuffle_partitions(spark):
+    # Made-up rows, all there twice, so that every key shows in the task that counted it.
+    t = tables(spark, [customer(i, email=f"{i}@a.de") for i in range(200)] * 2,
+               [policy(i, 1) for i in range(200)] * 2, [claim(i, 1) for i in range(200)] * 2)
+    found = IG._duplicates(t).withColumn("task", F.spark_partition_id()).collect()
+    tasks = {}
+    for r in found:
+        tasks.setdefault((r["table_name"], r["column_name"]), set()).add(r["task"])
+    assert {key: len(ids) for key, ids in tasks.items()} == dict.fromkeys([
+        ("customers", "customer_id"), ("customers", "email"), ("policies", "policy_id"),
+        ("claims", "claim_id"), ("claims", "claim_id,claim_date")], 8)
+
+
 def test_executive_dashboard_approx_within_tolerance(spark):
     t = load_tables(spark, data_dir("sf0.01"))
     exact = {r["policy_type"]: r for r in R.executive_dashboard(t).collect()}
